@@ -20,6 +20,7 @@ from .sinks import series as series_sink
 from .sources import channels as channel_source
 from .sources import landed
 from .sources import tables as t
+from .streaming import running
 
 
 # --- sources ------------------------------------------------------------------
@@ -347,3 +348,39 @@ def export_reports_from_landed_lines(spark: SparkSession, tables_dir: str) -> Da
         _dim(spark, tables_dir),
     )
     return export.export_series_text(spark, series, f"{run}/reports")
+
+
+# --- streams ------------------------------------------------------------------------
+
+def stream_purchases_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return running.stream_purchases_by_day(spark, t.table_files_pattern(tables_dir, t.PURCHASE_LOG), new_run_dir(spark, "stream"))
+
+
+def stream_devices_online(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return running.stream_devices_online(spark, t.table_files_pattern(tables_dir, t.TUNE_LOG), new_run_dir(spark, "stream"))
+
+
+def stream_channel_tune_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return running.stream_channel_tune_counts(spark, t.table_files_pattern(tables_dir, t.TUNE_LOG), new_run_dir(spark, "stream"))
+
+
+def stream_channel_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return running.stream_channel_ranking(
+        spark, t.table_files_pattern(tables_dir, t.TUNE_LOG), _dim(spark, tables_dir), new_run_dir(spark, "stream")
+    )
+
+
+def stream_watch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return running.stream_watch_seconds(spark, t.table_files_pattern(tables_dir, t.WATCH_LOG), new_run_dir(spark, "stream"))
+
+
+def stream_channel_change_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return running.stream_channel_change_totals(spark, t.table_files_pattern(tables_dir, t.WATCH_LOG), new_run_dir(spark, "stream"))
+
+
+def stream_hourly_channel_tunes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return running.stream_hourly_channel_tunes(spark, t.table_files_pattern(tables_dir, t.TUNE_LOG), new_run_dir(spark, "stream"))
+
+
+def stream_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return running.stream_landed_files(spark, t.table_files_pattern(tables_dir, t.LOG_LINES), new_run_dir(spark, "stream"))

@@ -74,7 +74,12 @@ def report_devices_online(tunes: DataFrame) -> DataFrame:
 def report_channel_ranking(tunes: DataFrame, channels: DataFrame) -> DataFrame:
     """Listed channels by tune count, highest first, ties by channel id;
     labelled by channel name (two ids sharing a name stay two rows)."""
-    named = join_channel_names(channel_tune_counts(tunes), channels)
+    return rank_named_channels(channel_tune_counts(tunes), channels)
+
+
+def rank_named_channels(counts: DataFrame, channels: DataFrame) -> DataFrame:
+    """Series of listed channels from per-channel counts, highest first."""
+    named = join_channel_names(counts, channels)
     return _numbered(
         named,
         [F.col("tune_count").desc(), F.col("channel_id").asc()],

@@ -24,6 +24,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_files_pattern(tables_dir: str, name: str) -> str:
+    """A file pattern matching the table's Parquet file(s), for the file
+    stream source, which watches patterns and folders but not single files."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns else df
