@@ -75,8 +75,11 @@ def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFram
         part = spark.read.parquet(f"{out}/typed/{log}").agg(F.lit(log).alias("log_name"), F.count(F.lit(1)).alias("good"))
         counts = part if counts is None else counts.unionByName(part)
     bad = spark.read.parquet(f"{out}/quarantine").groupBy("log_name").agg(F.count(F.lit(1)).alias("quarantined"))
-    return counts.join(bad, "log_name", "left").select(
-        "log_name", F.col("good").cast("bigint"), F.coalesce("quarantined", F.lit(0)).cast("bigint").alias("quarantined")
+    present = staged.select("log_name").distinct()
+    return present.join(counts, "log_name", "left").join(bad, "log_name", "left").select(
+        "log_name",
+        F.coalesce("good", F.lit(0)).cast("bigint").alias("good"),
+        F.coalesce("quarantined", F.lit(0)).cast("bigint").alias("quarantined"),
     )
 
 

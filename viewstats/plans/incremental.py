@@ -123,17 +123,16 @@ class LandedFileLoader:
 
     def summary(self) -> DataFrame:
         """``(log_name, files, rows, quarantined)`` over committed batches."""
-        names = self.spark.createDataFrame([(n,) for n in LOG_NAMES], "log_name string")
         batches = self.committed_batches()
         if not batches:
-            return names.select("log_name", *[F.lit(0).cast("bigint").alias(c) for c in ("files", "rows", "quarantined")])
+            return self.spark.createDataFrame([], "log_name string, files bigint, rows bigint, quarantined bigint")
         files = self.loaded_files().groupBy("log_name").agg(F.count_distinct("file_name").alias("files"))
         rows = None
         for log in LOG_NAMES:
             part = self.typed(log).agg(F.lit(log).alias("log_name"), F.count(F.lit(1)).alias("rows"))
             rows = part if rows is None else rows.unionByName(part)
         quarantined = self.quarantine().groupBy("log_name").agg(F.count(F.lit(1)).alias("quarantined"))
-        out = names.join(files, "log_name", "left").join(rows, "log_name", "left").join(quarantined, "log_name", "left")
+        out = files.join(rows, "log_name", "left").join(quarantined, "log_name", "left")
         return out.select(
             "log_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("files", "rows", "quarantined")]
         )
