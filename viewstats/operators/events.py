@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DISTINCT_RSD = 0.005
+# log2 of the number of HLL buckets: about 0.4% relative standard error.
+SKETCH_LG_K = 16
 
 
 def dedupe_events(log: DataFrame) -> DataFrame:
@@ -49,8 +50,8 @@ def repeated_event_summary(log: DataFrame, log_name: str) -> DataFrame:
     )
 
 
-def approx_distinct_devices(*logs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_devices(*logs: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """One row: estimated distinct non-null ``device_id`` texts over all
     given logs together (an id in several logs counts once)."""
     ids = reduce(DataFrame.unionByName, [lg.select("device_id") for lg in logs])
-    return ids.agg(F.approx_count_distinct("device_id", rsd).cast("bigint").alias("devices"))
+    return ids.agg(F.hll_sketch_estimate(F.hll_sketch_agg("device_id", lg_k)).cast("bigint").alias("devices"))

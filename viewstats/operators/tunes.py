@@ -18,8 +18,10 @@ from .events import dedupe_events
 
 # Rank error of the approximate quantile sketches (1 / accuracy).
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.005
+# log2 of the number of HLL buckets in the distinct-count sketches: 2^16
+# buckets give a relative standard error of about 0.4%, and a sketch of at
+# most 32 KB whatever the number of devices.
+SKETCH_LG_K = 16
 
 
 def distinct_bucket_devices(tunes: DataFrame) -> DataFrame:
@@ -42,13 +44,14 @@ def devices_online(tunes: DataFrame) -> DataFrame:
     )
 
 
-def approx_devices_online(tunes: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """``(bucket, device_count)`` estimated with a HyperLogLog++ sketch per
-    bucket; the sketches merge map-side, so no device list is shuffled."""
+def approx_devices_online(tunes: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """``(bucket, device_count)`` estimated with an HLL sketch per bucket.
+    Sketches are built map-side and merged, so no device list is shuffled;
+    small buckets are counted exactly by the sketch's list mode."""
     return (
         tunes.where(F.col("bucket").isNotNull())
         .groupBy("bucket")
-        .agg(F.approx_count_distinct("device_id", rsd).alias("device_count"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("device_id", lg_k)).alias("device_count"))
     )
 
 
