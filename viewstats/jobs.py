@@ -333,12 +333,16 @@ def channel_ranking_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_reports_from_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven reports straight from landed lines: each file's earliest
-    delivery, malformed lines quarantined, the rest typed and reported."""
+    delivery, malformed lines quarantined, the rest typed and reported.
+
+    Besides the layout checks of ``validate_log_lines``, lines whose day or
+    hour labels the reports cannot order are quarantined as ``bad_label``,
+    so that damaged text sets a line aside instead of failing the export."""
     run = new_run_dir(spark, "landed-reports")
     lines = t.log_lines(spark, tables_dir)
     first = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
     deliveries = lines.join(first, ["file_name", "arrived_at"], "left_semi")
-    landed.classify_lines(deliveries).write.parquet(f"{run}/classified")
+    landed.classify_lines_for_reports(deliveries).write.parquet(f"{run}/classified")
     staged = spark.read.parquet(f"{run}/classified")
     staged.where(F.col("reason").isNotNull()).select(
         *landed.KEY_COLUMNS, "log_name", "line", "reason"
