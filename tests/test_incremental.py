@@ -52,11 +52,11 @@ def test_upsert_equals_dedupe(spark, odd_tables, tmp_path):
     log = t.tune_log(spark, odd_tables, *t.TUNE_COLUMNS)
     table = inc.VersionedTable(spark, str(tmp_path / "events"))
     batches = inc.arrival_batches(log, "month")
-    for b in batches[: len(batches) // 2]:
-        inc.upsert_events(spark, table, inc.arrival_batch(log, b, "month"), b)
+    for b, lo, hi in batches[: len(batches) // 2]:
+        inc.upsert_events(spark, table, inc.arrival_batch(log, lo, hi), b)
     # A restart takes every batch again; merged ones are skipped.
-    for b in batches:
-        inc.upsert_events(spark, table, inc.arrival_batch(log, b, "month"), b)
+    for b, lo, hi in batches:
+        inc.upsert_events(spark, table, inc.arrival_batch(log, lo, hi), b)
     assert same(table.current(), dedupe_events(log))
 
 
@@ -64,8 +64,8 @@ def test_daily_totals_merge_once(spark, odd_tables, tmp_path):
     log = t.purchase_log(spark, odd_tables, "purchased_at", "amount", "arrived_at")
     table = inc.VersionedTable(spark, str(tmp_path / "daily"))
     batches = inc.arrival_batches(log, "quarter")
-    for b in batches + batches[:2]:
-        inc.merge_daily_totals(spark, table, inc.arrival_batch(log, b, "quarter"), b)
+    for b, lo, hi in batches + batches[:2]:
+        inc.merge_daily_totals(spark, table, inc.arrival_batch(log, lo, hi), b)
     assert same(inc.daily_totals_view(table), purchases_by_day(log))
 
 

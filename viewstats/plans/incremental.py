@@ -190,15 +190,22 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(f"{self.root}/v={n:06d}.{batch_id}")
 
 
-def arrival_batches(log: DataFrame, unit: str = "quarter") -> list[str]:
-    """Batch ids (arrival periods truncated to ``unit``, as text) in order."""
-    key = F.date_format(F.date_trunc(unit, "arrived_at"), "yyyyMMddHHmmss")
-    return [r[0] for r in log.select(key.alias("k")).distinct().orderBy("k").collect()]
+def arrival_batches(log: DataFrame, unit: str = "quarter") -> list[tuple[str, object, object]]:
+    """Successive arrival periods of ``log`` truncated to ``unit``, as
+    ``(batch_id, start, end)``; the last period has no end.  Only the
+    distinct period starts (a few dozen values) reach the driver."""
+    starts = [r[0] for r in log.select(F.date_trunc(unit, "arrived_at").alias("k")).distinct().orderBy("k").collect()]
+    ends = starts[1:] + [None]
+    return [(s.strftime("%Y%m%d%H%M%S"), s, e) for s, e in zip(starts, ends)]
 
 
-def arrival_batch(log: DataFrame, batch_id: str, unit: str = "quarter") -> DataFrame:
-    key = F.date_format(F.date_trunc(unit, "arrived_at"), "yyyyMMddHHmmss")
-    return log.where(key == F.lit(batch_id))
+def arrival_batch(log: DataFrame, start, end) -> DataFrame:
+    """Rows of ``log`` that arrived in ``[start, end)``; plain range bounds
+    on ``arrived_at`` reach the Parquet scan as pushed filters."""
+    cond = F.col("arrived_at") >= F.lit(start)
+    if end is not None:
+        cond = cond & (F.col("arrived_at") < F.lit(end))
+    return log.where(cond)
 
 
 def upsert_events(spark: SparkSession, table: VersionedTable, batch: DataFrame, batch_id: str) -> bool:
@@ -217,8 +224,8 @@ def upsert_tune_events(spark: SparkSession, tunes: DataFrame, state_dir: str, un
     """Replay the tune log as arrival batches into an event table keyed by
     ``event_id`` and return the final table."""
     table = VersionedTable(spark, state_dir)
-    for b in arrival_batches(tunes, unit):
-        upsert_events(spark, table, arrival_batch(tunes, b, unit), b)
+    for batch_id, start, end in arrival_batches(tunes, unit):
+        upsert_events(spark, table, arrival_batch(tunes, start, end), batch_id)
     return table.current()
 
 
@@ -265,6 +272,6 @@ def merge_daily_purchase_totals(spark: SparkSession, purchases: DataFrame, state
     """Replay the purchase log as arrival batches into per-day totals and
     return the final table."""
     table = VersionedTable(spark, state_dir)
-    for b in arrival_batches(purchases, unit):
-        merge_daily_totals(spark, table, arrival_batch(purchases, b, unit), b)
+    for batch_id, start, end in arrival_batches(purchases, unit):
+        merge_daily_totals(spark, table, arrival_batch(purchases, start, end), batch_id)
     return daily_totals_view(table)
