@@ -304,6 +304,7 @@ def _all_series(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
         _tunes(spark, tables_dir, "bucket", "device_id", "channel_id"),
         _watch(spark, tables_dir, "bucket", "device_id", "duration_ms"),
         _dim(spark, tables_dir),
+        stage_dir=new_run_dir(spark, "report-inputs"),
     )
 
 
@@ -353,6 +354,7 @@ def export_reports_from_landed_lines(spark: SparkSession, tables_dir: str) -> Da
         landed.typed_tune_rows(good.where(F.col("log_name") == "tune")),
         landed.typed_watch_rows(good.where(F.col("log_name") == "watch")),
         _dim(spark, tables_dir),
+        stage_dir=f"{run}/report-inputs",
     )
     return export.export_series_text(spark, series, f"{run}/reports")
 

@@ -28,26 +28,95 @@ REPORT_NAMES = (
 )
 
 
+def report_inputs(purchases: DataFrame, tunes: DataFrame, watch: DataFrame) -> dict[str, DataFrame]:
+    """The three shared aggregates behind the seven reports, one scan of
+    each log:
+
+    * ``purchase_counts`` ``(grain, label, value)``: purchases per day,
+      quarter and year label from one ``Expand`` over the purchase rows;
+    * ``tune_counts`` ``(gid, bucket, device_id, channel_id, n)``: tune rows
+      per (bucket, device) and per channel from one ``Expand`` over the tune
+      rows (``gid`` 1 for the pairs, 6 for the channels);
+    * ``watch_counts`` ``(bucket, device_id, n, seconds)``: watch records and
+      whole seconds per (bucket, device).
+    """
+    day = reports.day_label("purchased_at")
+    labelled = purchases.where(F.col("purchased_at").isNotNull()).select(
+        day.alias("day"), reports.quarter_label(day).alias("quarter"), reports.year_label(day).alias("year")
+    )
+    by_grain = labelled.groupingSets([["day"], ["quarter"], ["year"]], "day", "quarter", "year").agg(
+        F.count(F.lit(1)).alias("value"), F.grouping_id().alias("gid")
+    )
+    purchase_counts = by_grain.select(
+        F.when(F.col("gid") == 3, "day").when(F.col("gid") == 5, "quarter").otherwise("year").alias("grain"),
+        F.coalesce("day", "quarter", "year").alias("label"),
+        "value",
+    )
+    tune_counts = tunes.groupingSets(
+        [["bucket", "device_id"], ["channel_id"]], "bucket", "device_id", "channel_id"
+    ).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
+    watch_counts = (
+        watch.where(F.col("bucket").isNotNull())
+        .select("bucket", "device_id", reports.truncating_div("duration_ms", 1000).alias("seconds"))
+        .groupBy("bucket", "device_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("seconds").alias("seconds"))
+    )
+    return {"purchase_counts": purchase_counts, "tune_counts": tune_counts, "watch_counts": watch_counts}
+
+
+def series_from_inputs(inputs: dict[str, DataFrame], channels: DataFrame) -> dict[str, DataFrame]:
+    """The seven series by output name, from ``report_inputs``."""
+    pc = inputs["purchase_counts"]
+
+    def purchases_at(grain: str) -> DataFrame:
+        return reports.in_period_order(pc.where(F.col("grain") == grain), "label", "value")
+
+    tc = inputs["tune_counts"]
+    pairs = tc.where((F.col("gid") == 1) & F.col("bucket").isNotNull())
+    online = pairs.groupBy("bucket").agg(F.count("device_id").alias("device_count"))
+    per_channel = tc.where((F.col("gid") == 6) & F.col("channel_id").isNotNull()).select(
+        "channel_id", F.col("n").alias("tune_count")
+    )
+    wc = inputs["watch_counts"]
+    per_bucket = wc.groupBy("bucket").agg(
+        F.sum("n").alias("record_count"),
+        F.count("device_id").alias("device_count"),
+        F.coalesce(F.sum("seconds"), F.lit(0)).alias("watch_seconds"),
+    )
+    series = {
+        "PurchaseResultByYear": purchases_at("year"),
+        "PurchaseResultBySeason": purchases_at("quarter"),
+        "PurchaseResultByDay": purchases_at("day"),
+        "ProgramWatchedResultChannelChange": reports.channel_changes_series(per_bucket),
+        "ProgramWatchedResultTime": reports.watch_hours_series(per_bucket),
+        "ChannelTuneResultChannelWatched": reports.rank_named_channels(per_channel, channels),
+        "ChannelTuneResultDeviceOnline": reports.in_period_order(online, "bucket", "device_count"),
+    }
+    return {name: series[name] for name in REPORT_NAMES}
+
+
 def build_report_series(
-    purchases: DataFrame, tunes: DataFrame, watch: DataFrame, channels: DataFrame
+    purchases: DataFrame,
+    tunes: DataFrame,
+    watch: DataFrame,
+    channels: DataFrame,
+    stage_dir: str | None = None,
 ) -> dict[str, DataFrame]:
     """The seven series by output name.
 
     ``purchases`` needs ``purchased_at``; ``tunes`` needs ``bucket``,
     ``device_id`` and ``channel_id``; ``watch`` needs ``bucket``,
     ``device_id`` and ``duration_ms``; ``channels`` is the dimension from
-    ``read_channel_dim``."""
-    dim = broadcast_if_small(channels)
-    builders: dict[str, Callable[[], DataFrame]] = {
-        "PurchaseResultByYear": lambda: reports.report_purchases_by_year(purchases),
-        "PurchaseResultBySeason": lambda: reports.report_purchases_by_quarter(purchases),
-        "PurchaseResultByDay": lambda: reports.report_purchases_by_day(purchases),
-        "ProgramWatchedResultChannelChange": lambda: reports.report_channel_changes(watch),
-        "ProgramWatchedResultTime": lambda: reports.report_watch_hours(watch),
-        "ChannelTuneResultChannelWatched": lambda: reports.report_channel_ranking(tunes, dim),
-        "ChannelTuneResultDeviceOnline": lambda: reports.report_devices_online(tunes),
-    }
-    return {name: builders[name]() for name in REPORT_NAMES}
+    ``read_channel_dim``.  With ``stage_dir`` the three shared aggregates are
+    written there once and every series reads them back, so each log is
+    scanned once for all seven reports."""
+    inputs = report_inputs(purchases, tunes, watch)
+    if stage_dir is not None:
+        spark = purchases.sparkSession
+        for name, df in inputs.items():
+            df.write.mode("overwrite").parquet(f"{stage_dir}/{name}")
+        inputs = {name: spark.read.parquet(f"{stage_dir}/{name}") for name in inputs}
+    return series_from_inputs(inputs, broadcast_if_small(channels))
 
 
 def export_series_text(spark: SparkSession, series: dict[str, DataFrame], out_dir: str) -> DataFrame:

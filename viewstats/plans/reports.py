@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.numbers import int_or_fail
+from ..functions.numbers import int_or_fail, truncating_div
 from ..functions.periods import day_label, period_order_key, quarter_label, year_label
+
+__all__ = ["day_label", "quarter_label", "year_label", "truncating_div"]
 from ..operators.tunes import channel_tune_counts, devices_online, join_channel_names
 from ..operators.viewing import channel_change_totals, watch_seconds
 
@@ -95,7 +97,12 @@ def _hour_label(bucket: str = "bucket"):
 def report_watch_hours(watch: DataFrame) -> DataFrame:
     """Whole hours watched per bucket text; integer labels ascending.  The
     per-record whole seconds are summed and then truncated to hours."""
-    per_bucket = watch_seconds(watch).withColumn("label", _hour_label())
+    return watch_hours_series(watch_seconds(watch))
+
+
+def watch_hours_series(per_bucket: DataFrame) -> DataFrame:
+    """Series from ``(bucket, watch_seconds)`` rows."""
+    per_bucket = per_bucket.withColumn("label", _hour_label())
     return _numbered(
         per_bucket,
         [F.col("label").asc(), F.col("bucket").asc()],
@@ -107,7 +114,12 @@ def report_watch_hours(watch: DataFrame) -> DataFrame:
 def report_channel_changes(watch: DataFrame) -> DataFrame:
     """Truncated mean of watch records per active device per bucket text;
     null where a bucket has no non-null device."""
-    totals = channel_change_totals(watch).withColumn("label", _hour_label())
+    return channel_changes_series(channel_change_totals(watch))
+
+
+def channel_changes_series(totals: DataFrame) -> DataFrame:
+    """Series from ``(bucket, record_count, device_count)`` rows."""
+    totals = totals.withColumn("label", _hour_label())
     return _numbered(
         totals,
         [F.col("label").asc(), F.col("bucket").asc()],
