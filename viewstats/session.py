@@ -60,3 +60,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 
 def local_join(*parts: str) -> str:
     return os.path.join(*parts)
+
+
+def cluster_settings(input_bytes: int, executor_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Suggested session settings for a run over ``input_bytes`` of logs on
+    ``executor_cores`` cores in total.
+
+    Shuffle partitions start from the input size over the target partition
+    size (at least two waves of tasks) and AQE coalesces them at runtime;
+    skew-join splitting and the RocksDB state store keep very active boxes
+    and large streaming state off the JVM heap.  Pass the result to
+    ``SparkSession.builder.config(map=...)``."""
+    partitions = max(2 * executor_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes, 512 << 20)),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
