@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 # log2 of the number of HLL buckets: about 0.4% relative standard error.
 SKETCH_LG_K = 16
@@ -17,11 +18,15 @@ SKETCH_LG_K = 16
 
 def dedupe_events(log: DataFrame) -> DataFrame:
     """One row per ``event_id``: the earliest-arriving copy, all columns
-    unchanged.  Planned as a hash aggregation with ``min_by``, so copies are
-    merged map-side before the shuffle on ``event_id``."""
-    others = [c for c in log.columns if c != "event_id"]
-    first = log.groupBy("event_id").agg(F.min_by(F.struct(*others), "arrived_at").alias("r"))
-    return first.select("event_id", *[F.col("r")[c].alias(c) for c in others]).select(*log.columns)
+    unchanged.  Rows equal in ``event_id`` and ``arrived_at`` are exact
+    copies, so which of them is kept does not matter.
+
+    Planned as one shuffle on ``event_id`` and a sort within partitions; the
+    ``row_number() = 1`` filter lets Spark keep only the first row per id
+    before the shuffle (window group limit).  Each id has a handful of
+    copies, so no partition is skewed by it."""
+    first = Window.partitionBy("event_id").orderBy("arrived_at")
+    return log.withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def repeated_event_summary(log: DataFrame, log_name: str) -> DataFrame:
