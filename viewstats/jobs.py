@@ -298,23 +298,26 @@ def report_channel_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.report_channel_changes(_watch(spark, tables_dir, "bucket", "device_id"))
 
 
-def _all_series(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def _all_series(spark: SparkSession, tables_dir: str, stage: bool) -> dict[str, DataFrame]:
     return export.build_report_series(
         t.purchase_log(spark, tables_dir, "purchased_at"),
         _tunes(spark, tables_dir, "bucket", "device_id", "channel_id"),
         _watch(spark, tables_dir, "bucket", "device_id", "duration_ms"),
         _dim(spark, tables_dir),
-        stage_dir=new_run_dir(spark, "report-inputs"),
+        stage_dir=new_run_dir(spark, "report-inputs") if stage else None,
     )
 
 
 def export_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the seven reports as text folders under a fresh run folder."""
-    return export.export_series_text(spark, _all_series(spark, tables_dir), new_run_dir(spark, "reports"))
+    return export.export_series_text(spark, _all_series(spark, tables_dir, stage=True), new_run_dir(spark, "reports"))
 
 
 def export_all_reports_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return export.export_series_json(_all_series(spark, tables_dir))
+    """The seven JSON arrays.  The shared aggregates are staged first:
+    within one plan Catalyst pushes each report's grain filter below the
+    aggregation, so the branches would not share a scan."""
+    return export.export_series_json(_all_series(spark, tables_dir, stage=True))
 
 
 def write_series_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,21 +123,27 @@ def export_series_text(spark: SparkSession, series: dict[str, DataFrame], out_di
     """Write every series as ``<out_dir>/<name>`` and return ``(report,
     lines)``.
 
-    All series are computed and staged first, in a run folder of their own,
-    so that a failing report stops the export before any earlier output is
-    replaced.  Each staged series is then written as its text folder."""
+    All series are computed in one job and staged in a run folder of their
+    own (partitioned by report), so that a failing report stops the export
+    before any earlier output is replaced.  Each staged series is then
+    written as its text folder; the line counts are read from the stage."""
     stage = new_run_dir(spark, "export-stage")
-    for name, df in series.items():
-        df.write.mode("errorifexists").parquet(f"{stage}/{name}")
-    counts = []
+    parts = [
+        df.select(F.lit(name).alias("report"), "position", F.col("label").cast("string").alias("label"), "value")
+        for name, df in series.items()
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    union.write.partitionBy("report").parquet(stage)
+    staged = spark.read.parquet(stage)
     for name in series:
-        staged = spark.read.parquet(f"{stage}/{name}")
-        write_series_text(staged, f"{out_dir.rstrip('/')}/{name}")
-        counts.append(staged.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("lines")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.select("report", F.col("lines").cast("bigint"))
+        write_series_text(staged.where(F.col("report") == name).drop("report"), f"{out_dir.rstrip('/')}/{name}")
+    names = spark.createDataFrame([(n,) for n in series], "report string")
+    counts = staged.groupBy("report").agg(F.count(F.lit(1)).alias("lines"))
+    return names.join(counts, "report", "left").select(
+        "report", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")
+    )
 
 
 def export_series_json(series: dict[str, DataFrame]) -> DataFrame:
