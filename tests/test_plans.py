@@ -17,7 +17,7 @@ PURE = [
     "top_devices_by_watch_time", "daily_viewing_summary", "approx_watch_duration_quantiles", "localize_event_times",
     "report_purchases_by_year", "report_purchases_by_quarter", "report_purchases_by_day", "report_devices_online",
     "report_channel_ranking", "report_watch_hours", "report_channel_changes", "series_to_json",
-    "channel_ranking_json", "export_all_reports_json",
+    "channel_ranking_json", "export_all_reports_json", "report_purchase_revenue_by_quarter", "channel_ranking_by_quarter",
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 

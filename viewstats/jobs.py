@@ -396,3 +396,13 @@ def stream_hourly_channel_tunes(spark: SparkSession, tables_dir: str) -> DataFra
 
 def stream_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running.stream_landed_files(spark, t.table_files_pattern(tables_dir, t.LOG_LINES), new_run_dir(spark, "stream"))
+
+
+# --- added reports ------------------------------------------------------------------
+
+def report_purchase_revenue_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.report_purchase_revenue_by_quarter(_purchases(spark, tables_dir))
+
+
+def channel_ranking_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tunes.channel_ranking_by_quarter(_tunes(spark, tables_dir, "bucket", "channel_id"), _small_dim(spark, tables_dir))

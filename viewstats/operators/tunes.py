@@ -206,3 +206,21 @@ def normalize_event_times(tunes: DataFrame) -> DataFrame:
     """``(event_id, event_time, epoch_ms)`` from compact local time at
     GMT+8; null or malformed text gives null."""
     return tunes.select("event_id", "event_time", compact_local_to_epoch_ms("event_time").alias("epoch_ms"))
+
+
+def channel_ranking_by_quarter(tunes: DataFrame, channels: DataFrame) -> DataFrame:
+    """Listed channels ranked by tune events within each quarter of the tune
+    buckets (``year-q`` labels as for purchases).  Counts per (quarter,
+    channel) are aggregated before the join and the per-quarter window, so
+    each window partition holds one row per channel."""
+    counts = (
+        tunes.where(F.col("bucket").isNotNull() & F.col("channel_id").isNotNull())
+        .select(quarter_label("bucket").alias("quarter"), "channel_id")
+        .groupBy("quarter", "channel_id")
+        .agg(F.count(F.lit(1)).alias("tune_count"))
+    )
+    named = counts.join(channels, "channel_id", "inner")
+    w = Window.partitionBy("quarter").orderBy(F.col("tune_count").desc(), F.col("channel_id").asc())
+    return named.select(
+        "quarter", F.row_number().over(w).cast("int").alias("rank"), "channel_id", "channel_name", "tune_count"
+    )

@@ -126,3 +126,17 @@ def channel_changes_series(totals: DataFrame) -> DataFrame:
         F.col("label"),
         F.expr("record_count div nullif(device_count, 0)"),
     )
+
+
+def report_purchase_revenue_by_quarter(purchases: DataFrame) -> DataFrame:
+    """Amount total per quarter label in period order, refunds included;
+    the measure the purchase aggregates carry but the count reports drop.
+    ``value`` is a double (null if a quarter has no non-null amount)."""
+    from ..operators.purchases import purchases_by_quarter
+
+    totals = purchases_by_quarter(purchases)
+    return totals.select(
+        F.row_number().over(Window.orderBy(period_order_key("quarter"))).cast("bigint").alias("position"),
+        F.col("quarter").alias("label"),
+        F.col("total_amount").alias("value"),
+    )
