@@ -8,7 +8,10 @@ from viewstats import jobs
 from viewstats.reference_sql import available, reference_sql
 
 STRICT_READERS = {"read_tune_lines", "read_watch_lines", "read_purchase_lines"}
-SLOW = {"ingest_landed_files", "upsert_tune_events", "merge_daily_purchase_totals", "export_all_reports"}
+SLOW = {
+    "ingest_landed_files", "upsert_tune_events", "merge_daily_purchase_totals", "export_all_reports",
+    "export_reports_from_landed_lines",
+}
 
 
 @pytest.mark.parametrize("name", [n for n in available() if hasattr(jobs, n)])
