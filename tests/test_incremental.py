@@ -50,7 +50,7 @@ def test_redelivered_files_are_skipped(spark, tmp_path):
 
 def test_upsert_equals_dedupe(spark, odd_tables, tmp_path):
     log = t.tune_log(spark, odd_tables, *t.TUNE_COLUMNS)
-    table = inc.VersionedTable(spark, str(tmp_path / "events"))
+    table = inc.EventTable(spark, str(tmp_path / "events"))
     batches = inc.arrival_batches(log, "month")
     for b, lo, hi in batches[: len(batches) // 2]:
         inc.upsert_events(spark, table, inc.arrival_batch(log, lo, hi), b)
@@ -74,3 +74,17 @@ def test_batch_size_does_not_matter(spark, small_tables, tmp_path, unit):
     log = t.purchase_log(spark, small_tables, "purchased_at", "amount", "arrived_at")
     got = inc.merge_daily_purchase_totals(spark, log, str(tmp_path / unit), unit)
     assert same(got, purchases_by_day(log))
+
+
+def test_upsert_out_of_order_replaces_rows(spark, tmp_path):
+    import datetime as dt
+
+    schema = "event_id bigint, bucket string, event_time string, device_id string, channel_id string, arrived_at timestamp"
+    late = [(1, "2013-1-1", "t", "d", "resent", dt.datetime(2013, 1, 5)), (2, "2013-1-1", "t", "d", "b", dt.datetime(2013, 1, 5))]
+    early = [(1, "2013-1-1", "t", "d", "first", dt.datetime(2013, 1, 1)), (3, "2013-1-1", "t", "d", "c", dt.datetime(2013, 1, 1))]
+    table = inc.EventTable(spark, str(tmp_path / "t"))
+    assert inc.upsert_events(spark, table, spark.createDataFrame(late, schema), "late")
+    assert inc.upsert_events(spark, table, spark.createDataFrame(early, schema), "early")
+    assert not inc.upsert_events(spark, table, spark.createDataFrame(early, schema), "early")
+    got = sorted((r["event_id"], r["channel_id"]) for r in table.current().collect())
+    assert got == [(1, "first"), (2, "b"), (3, "c")]

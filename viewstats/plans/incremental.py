@@ -9,6 +9,7 @@ that step into the same folder, and nothing is loaded or counted twice.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable
 
@@ -39,6 +40,28 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file from the driver: to a temporary name first,
+    then renamed into place, so readers see the whole file or none."""
+    fs, jpath = _fs(spark, path)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    out = fs.create(tmp, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    fs.delete(jpath, False)
+    if not fs.rename(tmp, jpath):
+        raise OSError(f"could not commit {path}")
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, f"{path}/{_SUCCESS}")
     return bool(fs.exists(jpath))
@@ -208,22 +231,106 @@ def arrival_batch(log: DataFrame, start, end) -> DataFrame:
     return log.where(cond)
 
 
-def upsert_events(spark: SparkSession, table: VersionedTable, batch: DataFrame, batch_id: str) -> bool:
+class EventTable:
+    """A table keyed by ``event_id`` that keeps each id's earliest-arrived
+    row, stored as parts that batches append to.
+
+    Layout under ``root``::
+
+        parts/p=<name>/   rows of one part; every id is in exactly one
+                          active part
+        versions/v=N.json manifest of version N: its active parts and the
+                          batches merged so far (written whole, then renamed)
+
+    Merging a batch reads only ``event_id``, ``arrived_at`` and the part
+    name of the current rows, joins them to the batch's deduplicated rows,
+    and writes one new part with the ids the table did not have.  An id the
+    batch holds an earlier copy of (only possible when batches are replayed
+    out of arrival order) is moved to the new part, and the few parts that
+    held such ids are rewritten without them.  So the cost of a batch is a
+    two-column scan and a join, not a rewrite of the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _versions(self) -> list[int]:
+        out = []
+        for name in list_children(self.spark, f"{self.root}/versions"):
+            m = re.fullmatch(r"v=(\d+)\.json", name)
+            if m:
+                out.append(int(m.group(1)))
+        return sorted(out)
+
+    def _manifest(self) -> tuple[int, list[str], set[str]]:
+        versions = self._versions()
+        if not versions:
+            return 0, [], set()
+        doc = json.loads(read_small_text(self.spark, f"{self.root}/versions/v={versions[-1]}.json"))
+        return versions[-1], sorted(doc["parts"]), set(doc["batches"])
+
+    def merged_batches(self) -> set[str]:
+        return self._manifest()[2]
+
+    def _read_parts(self, parts: list[str]) -> DataFrame:
+        paths = [f"{self.root}/parts/p={p}" for p in parts]
+        return self.spark.read.option("basePath", f"{self.root}/parts").parquet(*paths)
+
+    def current(self) -> DataFrame | None:
+        _, parts, _ = self._manifest()
+        return self._read_parts(parts).drop("p") if parts else None
+
+    def merge(self, batch: DataFrame, batch_id: str) -> bool:
+        """Merge one batch; a batch already merged is skipped.  Returns True
+        if a new version was committed."""
+        version, parts, batches = self._manifest()
+        if batch_id in batches:
+            return False
+        n = version + 1
+        cols = batch.columns
+        new_part = f"{n:06d}.{batch_id}"
+        candidates = dedupe_events(batch)
+        stage = f"{self.root}/stage/v={n}"
+        if parts:
+            held = self._read_parts(parts).select(
+                "event_id", F.col("arrived_at").alias("_held_at"), F.col("p").alias("_held_in")
+            )
+            candidates = candidates.join(held, "event_id", "left")
+        else:
+            candidates = candidates.select(
+                *cols, F.lit(None).cast("timestamp").alias("_held_at"), F.lit(None).cast("string").alias("_held_in")
+            )
+        candidates.write.mode("overwrite").parquet(stage)
+        staged = self.spark.read.parquet(stage)
+        wins = F.col("_held_at").isNull() | (F.col("arrived_at") < F.col("_held_at"))
+        staged.where(wins).select(*cols).write.mode("overwrite").parquet(f"{self.root}/parts/p={new_part}")
+        moved = staged.where(F.col("_held_at").isNotNull() & (F.col("arrived_at") < F.col("_held_at")))
+        touched = sorted(r[0] for r in moved.select("_held_in").distinct().collect())
+        active = [p for p in parts if p not in touched] + [new_part]
+        for old in touched:
+            rewritten = f"{old}~{n:06d}"
+            keep = self._read_parts([old]).drop("p").join(
+                moved.where(F.col("_held_in") == old).select("event_id"), "event_id", "left_anti"
+            )
+            keep.write.mode("overwrite").parquet(f"{self.root}/parts/p={rewritten}")
+            active.append(rewritten)
+        manifest = {"parts": sorted(active), "batches": sorted(batches | {batch_id})}
+        write_small_text(self.spark, f"{self.root}/versions/v={n}.json", json.dumps(manifest))
+        return True
+
+
+def upsert_events(spark: SparkSession, table: EventTable, batch: DataFrame, batch_id: str) -> bool:
     """Merge ``batch`` into the table keyed by ``event_id``: new ids are
     inserted, an existing id keeps its earliest-arrived row.  A batch
     already merged is skipped.  Returns True if a version was written."""
-    if batch_id in table.merged_batches():
-        return False
-    current = table.current()
-    merged = batch if current is None else current.unionByName(batch)
-    table.commit(dedupe_events(merged), batch_id)
-    return True
+    return table.merge(batch, batch_id)
 
 
 def upsert_tune_events(spark: SparkSession, tunes: DataFrame, state_dir: str, unit: str = "quarter") -> DataFrame:
     """Replay the tune log as arrival batches into an event table keyed by
     ``event_id`` and return the final table."""
-    table = VersionedTable(spark, state_dir)
+    table = EventTable(spark, state_dir)
     for batch_id, start, end in arrival_batches(tunes, unit):
         upsert_events(spark, table, arrival_batch(tunes, start, end), batch_id)
     return table.current()
