@@ -2,7 +2,9 @@
 
 Input columns: ``purchased_at`` (local time text) and ``amount`` (double).
 Every row counts, repeated rows included; rows without a purchase time are
-left out.  Amounts are summed exactly (see ``exact_sum``), refunds included.
+left out.  Amounts are summed as ``decimal(38,10)`` per day and then per
+quarter or year, so totals are exact and independent of row order; refunds
+are included.
 """
 
 from __future__ import annotations
@@ -10,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numbers import exact_sum
 from ..functions.periods import day_label, quarter_label, year_label
 from ..functions.times import dashed_local_to_epoch_ms
 
@@ -30,20 +31,36 @@ def derive_period_labels(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _with_labels(purchases: DataFrame, *grains: str) -> DataFrame:
-    base = purchases.where(F.col("purchased_at").isNotNull())
-    day = day_label("purchased_at")
-    cols = {"day": day, "quarter": quarter_label(day), "year": year_label(day)}
-    return base.select("amount", *[cols[g].alias(g) for g in grains])
+def daily_partials(purchases: DataFrame) -> DataFrame:
+    """``(day, purchase_count, amount_sum decimal)`` over rows with a
+    purchase time.  Quarters and years are derived from these per-day rows,
+    so label parsing runs once per distinct day instead of once per row,
+    and the totals stay exact because decimal sums add up."""
+    return (
+        purchases.where(F.col("purchased_at").isNotNull())
+        .select(day_label("purchased_at").alias("day"), F.col("amount").try_cast("decimal(38,10)").alias("amount"))
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("purchase_count"), F.sum("amount").alias("amount_sum"))
+    )
+
 
+def _label(grain: str):
+    return {"day": F.col("day"), "quarter": quarter_label("day"), "year": year_label("day")}[grain]
 
-def _measures() -> list:
-    return [F.count(F.lit(1)).alias("purchase_count"), exact_sum("amount").alias("total_amount")]
+
+def _final(df: DataFrame, key: str) -> DataFrame:
+    return df.select(key, F.col("purchase_count").cast("bigint"), F.col("amount_sum").cast("double").alias("total_amount"))
 
 
 def purchases_by(purchases: DataFrame, grain: str) -> DataFrame:
     """``(grain, purchase_count, total_amount)`` for one grain."""
-    return _with_labels(purchases, grain).groupBy(grain).agg(*_measures())
+    days = daily_partials(purchases)
+    if grain == "day":
+        return _final(days, "day")
+    coarse = days.select(_label(grain).alias(grain), "purchase_count", "amount_sum").groupBy(grain).agg(
+        F.sum("purchase_count").alias("purchase_count"), F.sum("amount_sum").alias("amount_sum")
+    )
+    return _final(coarse, grain)
 
 
 def purchases_by_day(purchases: DataFrame) -> DataFrame:
@@ -61,19 +78,22 @@ def purchases_by_year(purchases: DataFrame) -> DataFrame:
 def purchases_period_rollup(purchases: DataFrame) -> DataFrame:
     """All three grains from one scan, tagged by ``grain``; no grand total.
 
-    Planned as one ``Expand`` and one partial-plus-final aggregation, so the
-    log is read and shuffled once for the three grains."""
-    labelled = _with_labels(purchases, *GRAINS)
-    agg = labelled.groupingSets([["day"], ["quarter"], ["year"]], "day", "quarter", "year").agg(
-        *_measures(), F.grouping_id().alias("gid")
+    The log is aggregated once per day (one shuffle); the day rows then
+    expand into their quarter and year and are summed again, which touches
+    one row per distinct day."""
+    days = daily_partials(purchases).select(
+        "day", quarter_label("day").alias("quarter"), year_label("day").alias("year"), "purchase_count", "amount_sum"
+    )
+    agg = days.groupingSets([["day"], ["quarter"], ["year"]], "day", "quarter", "year").agg(
+        F.sum("purchase_count").alias("purchase_count"), F.sum("amount_sum").alias("amount_sum"), F.grouping_id().alias("gid")
     )
     # grouping_id bits are (day, quarter, year); a set bit means "rolled up".
     grain = F.when(F.col("gid") == 3, "day").when(F.col("gid") == 5, "quarter").otherwise("year")
     return agg.select(
         grain.alias("grain"),
         F.coalesce("day", "quarter", "year").alias("period"),
-        "purchase_count",
-        "total_amount",
+        F.col("purchase_count").cast("bigint"),
+        F.col("amount_sum").cast("double").alias("total_amount"),
     )
 
 

@@ -210,14 +210,19 @@ def normalize_event_times(tunes: DataFrame) -> DataFrame:
 
 def channel_ranking_by_quarter(tunes: DataFrame, channels: DataFrame) -> DataFrame:
     """Listed channels ranked by tune events within each quarter of the tune
-    buckets (``year-q`` labels as for purchases).  Counts per (quarter,
-    channel) are aggregated before the join and the per-quarter window, so
-    each window partition holds one row per channel."""
-    counts = (
+    buckets (``year-q`` labels as for purchases).  Counts per (bucket,
+    channel) come first, so quarter labels are parsed once per day and
+    channel; the join and the per-quarter window then see one row per
+    channel."""
+    per_bucket = (
         tunes.where(F.col("bucket").isNotNull() & F.col("channel_id").isNotNull())
-        .select(quarter_label("bucket").alias("quarter"), "channel_id")
+        .groupBy("bucket", "channel_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    counts = (
+        per_bucket.select(quarter_label("bucket").alias("quarter"), "channel_id", "n")
         .groupBy("quarter", "channel_id")
-        .agg(F.count(F.lit(1)).alias("tune_count"))
+        .agg(F.sum("n").alias("tune_count"))
     )
     named = counts.join(channels, "channel_id", "inner")
     w = Window.partitionBy("quarter").orderBy(F.col("tune_count").desc(), F.col("channel_id").asc())

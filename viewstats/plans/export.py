@@ -33,19 +33,23 @@ def report_inputs(purchases: DataFrame, tunes: DataFrame, watch: DataFrame) -> d
     each log:
 
     * ``purchase_counts`` ``(grain, label, value)``: purchases per day,
-      quarter and year label from one ``Expand`` over the purchase rows;
+      quarter and year label, from per-day counts expanded to the grains;
     * ``tune_counts`` ``(gid, bucket, device_id, channel_id, n)``: tune rows
       per (bucket, device) and per channel from one ``Expand`` over the tune
       rows (``gid`` 1 for the pairs, 6 for the channels);
     * ``watch_counts`` ``(bucket, device_id, n, seconds)``: watch records and
       whole seconds per (bucket, device).
     """
-    day = reports.day_label("purchased_at")
-    labelled = purchases.where(F.col("purchased_at").isNotNull()).select(
-        day.alias("day"), reports.quarter_label(day).alias("quarter"), reports.year_label(day).alias("year")
+    per_day = (
+        purchases.where(F.col("purchased_at").isNotNull())
+        .groupBy(reports.day_label("purchased_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    labelled = per_day.select(
+        "day", reports.quarter_label("day").alias("quarter"), reports.year_label("day").alias("year"), "n"
     )
     by_grain = labelled.groupingSets([["day"], ["quarter"], ["year"]], "day", "quarter", "year").agg(
-        F.count(F.lit(1)).alias("value"), F.grouping_id().alias("gid")
+        F.sum("n").alias("value"), F.grouping_id().alias("gid")
     )
     purchase_counts = by_grain.select(
         F.when(F.col("gid") == 3, "day").when(F.col("gid") == 5, "quarter").otherwise("year").alias("grain"),

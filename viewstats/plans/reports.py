@@ -44,13 +44,12 @@ def order_by_period_label(labels: DataFrame, label: str = "bucket") -> DataFrame
 
 
 def _purchase_counts(purchases: DataFrame, label) -> DataFrame:
-    day = day_label("purchased_at")
-    return (
+    per_day = (
         purchases.where(F.col("purchased_at").isNotNull())
-        .select(label(day).alias("label"))
-        .groupBy("label")
-        .agg(F.count(F.lit(1)).alias("value"))
+        .groupBy(day_label("purchased_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    return per_day.groupBy(label(F.col("day")).alias("label")).agg(F.sum("n").alias("value"))
 
 
 def report_purchases_by_day(purchases: DataFrame) -> DataFrame:
