@@ -66,16 +66,6 @@ def int_or_fail(text: Column | str, message: str) -> Column:
     return F.when(v.isNotNull(), v).otherwise(F.raise_error(F.lit(message)).cast("int"))
 
 
-def exact_sum(amount: Column | str) -> Column:
-    """Sum of doubles that does not depend on row order.
-
-    Each value is widened to ``decimal(38,10)`` (amounts carry at most a few
-    decimals), summed exactly and returned as a double.  A plain double sum
-    changes in its last digits with partitioning.
-    """
-    return F.sum(_col(amount).try_cast("decimal(38,10)")).cast("double")
-
-
 def truncating_div(column_name: str, divisor: int) -> Column:
     """Exact 64-bit integer division truncating toward zero (``-1999 div
     1000`` is ``-1``); null stays null."""

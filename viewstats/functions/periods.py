@@ -76,5 +76,5 @@ __all__ = [
     "quarter_label",
     "period_order_key",
     "period_order_columns",
-    "int_or_fail",
+    "trunc_div",
 ]

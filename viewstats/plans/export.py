@@ -6,12 +6,13 @@ with existing consumers of the export.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json import series_to_json
+from ..functions.numbers import truncating_div
+from ..functions.periods import day_label, quarter_label, year_label
 from ..session import broadcast_if_small, new_run_dir
 from ..sinks.series import write_series_text
 from . import reports
@@ -42,11 +43,11 @@ def report_inputs(purchases: DataFrame, tunes: DataFrame, watch: DataFrame) -> d
     """
     per_day = (
         purchases.where(F.col("purchased_at").isNotNull())
-        .groupBy(reports.day_label("purchased_at").alias("day"))
+        .groupBy(day_label("purchased_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     labelled = per_day.select(
-        "day", reports.quarter_label("day").alias("quarter"), reports.year_label("day").alias("year"), "n"
+        "day", quarter_label("day").alias("quarter"), year_label("day").alias("year"), "n"
     )
     by_grain = labelled.groupingSets([["day"], ["quarter"], ["year"]], "day", "quarter", "year").agg(
         F.sum("n").alias("value"), F.grouping_id().alias("gid")
@@ -61,7 +62,7 @@ def report_inputs(purchases: DataFrame, tunes: DataFrame, watch: DataFrame) -> d
     ).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
     watch_counts = (
         watch.where(F.col("bucket").isNotNull())
-        .select("bucket", "device_id", reports.truncating_div("duration_ms", 1000).alias("seconds"))
+        .select("bucket", "device_id", truncating_div("duration_ms", 1000).alias("seconds"))
         .groupBy("bucket", "device_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("seconds").alias("seconds"))
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,24 +43,12 @@ def state_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` exists on its Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Hint a broadcast join for ``df`` only after counting it: a side that
     has grown past ``max_rows`` is left to a shuffled join."""
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def local_join(*parts: str) -> str:
-    return os.path.join(*parts)
-
-
 def cluster_settings(input_bytes: int, executor_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Suggested session settings for a run over ``input_bytes`` of logs on
     ``executor_cores`` cores in total.
