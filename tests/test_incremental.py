@@ -23,8 +23,8 @@ def test_ingest_resumes_after_a_stop(spark, small_tables, tmp_path):
     loader.load(lines.where(F.col("arrived_at") <= F.lit(cutoffs[1])))
     # A stop half way through the next batch: its typed rows are written
     # but the manifest is not, so the batch is not committed.
-    batch = max(loader.committed_batches()) + 1
-    lines.limit(5).write.parquet(str(tmp_path / "stopped" / "typed" / "tune" / f"batch={batch}"))
+    number = len(loader.committed_batches()) + 1
+    lines.limit(5).write.parquet(str(tmp_path / "stopped" / "typed" / "tune" / f"batch={number}.0badc0de"))
     for c in cutoffs:
         loader.load(lines.where(F.col("arrived_at") <= F.lit(c)))
     loader.load(lines)

@@ -112,14 +112,14 @@ def build_report_series(
     ``purchases`` needs ``purchased_at``; ``tunes`` needs ``bucket``,
     ``device_id`` and ``channel_id``; ``watch`` needs ``bucket``,
     ``device_id`` and ``duration_ms``; ``channels`` is the dimension from
-    ``read_channel_dim``.  With ``stage_dir`` the three shared aggregates are
-    written there once and every series reads them back, so each log is
+    ``read_channel_dim``.  With ``stage_dir`` (a new folder) the three
+    shared aggregates are written there once and every series reads them back, so each log is
     scanned once for all seven reports."""
     inputs = report_inputs(purchases, tunes, watch)
     if stage_dir is not None:
         spark = purchases.sparkSession
         for name, df in inputs.items():
-            df.write.mode("overwrite").parquet(f"{stage_dir}/{name}")
+            df.write.parquet(f"{stage_dir}/{name}")
         inputs = {name: spark.read.parquet(f"{stage_dir}/{name}") for name in inputs}
     return series_from_inputs(inputs, broadcast_if_small(channels))
 

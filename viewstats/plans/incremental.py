@@ -1,16 +1,19 @@
 """Incremental loaders: landed files, event upserts and daily totals.
 
 State lives in folders under a state directory on a shared file system.
-Every step writes its output to a folder named for the step and then commits
-it; Spark's ``_SUCCESS`` marker, written when a job commits, is the commit
-record.  A step that stopped half way left no marker, so a restart redoes
-that step into the same folder, and nothing is loaded or counted twice.
+Every attempt at a step writes to a new folder of its own (the step's name
+plus a random attempt token) and then commits it; Spark's ``_SUCCESS``
+marker, written when a job commits, or a manifest renamed into place is the
+commit record.  A step that stopped half way left no commit, so readers
+ignore its folder and a restart redoes the step in a fresh folder; nothing
+is loaded or counted twice, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,11 @@ LOG_NAMES = ("tune", "watch", "purchase")
 _SUCCESS = "_SUCCESS"
 
 
+def attempt_token() -> str:
+    """A short random name part that makes each write attempt's folder new."""
+    return uuid.uuid4().hex[:8]
+
+
 # --- file system helpers (driver-side metadata only) -------------------------
 
 def _fs(spark: SparkSession, path: str):
@@ -44,13 +52,12 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file from the driver: to a temporary name first,
     then renamed into place, so readers see the whole file or none."""
     fs, jpath = _fs(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{attempt_token()}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    fs.delete(jpath, False)
-    if not fs.rename(tmp, jpath):
-        raise OSError(f"could not commit {path}")
+    if fs.exists(jpath) or not fs.rename(tmp, jpath):
+        raise OSError(f"could not commit {path}: it exists already")
 
 
 def read_small_text(spark: SparkSession, path: str) -> str:
@@ -74,29 +81,30 @@ class LandedFileLoader:
 
     Layout under ``state_dir``::
 
-        staged/batch=N       classified lines of batch N
-        typed/<log>/batch=N  typed rows per log
-        quarantine/batch=N   malformed lines with their reason
-        manifest/batch=N     loaded files (the commit record of batch N)
+        staged/batch=N.T       classified lines of batch N, attempt T
+        typed/<log>/batch=N.T  typed rows per log
+        quarantine/batch=N.T   malformed lines with their reason
+        manifest/batch=N.T     loaded files (the commit record of batch N)
 
     A batch is committed when its manifest folder is.  Readers only look at
-    committed batches.
+    the folders of committed attempts.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.root = state_dir.rstrip("/")
 
-    def committed_batches(self) -> list[int]:
+    def committed_batches(self) -> list[str]:
+        """Folder names (``batch=N.T``) of committed batches, in order."""
         out = []
         for name in list_children(self.spark, f"{self.root}/manifest"):
-            m = re.fullmatch(r"batch=(\d+)", name)
+            m = re.fullmatch(r"batch=(\d+)\.([0-9a-f]+)", name)
             if m and is_committed(self.spark, f"{self.root}/manifest/{name}"):
-                out.append(int(m.group(1)))
-        return sorted(out)
+                out.append((int(m.group(1)), name))
+        return [name for _, name in sorted(out)]
 
-    def _paths(self, part: str, batches: Iterable[int]) -> list[str]:
-        return [f"{self.root}/{part}/batch={b}" for b in batches]
+    def _paths(self, part: str, batches: Iterable[str]) -> list[str]:
+        return [f"{self.root}/{part}/{b}" for b in batches]
 
     def loaded_files(self) -> DataFrame | None:
         batches = self.committed_batches()
@@ -109,7 +117,8 @@ class LandedFileLoader:
 
         Returns the committed batch number, or None if nothing was new."""
         done = self.committed_batches()
-        batch = (max(done) + 1) if done else 1
+        number = int(re.match(r"batch=(\d+)", done[-1]).group(1)) + 1 if done else 1
+        batch = f"batch={number}.{attempt_token()}"
         first = lines.groupBy("file_name").agg(F.min("arrived_at").alias("first_arrival"))
         loaded = self.loaded_files()
         if loaded is not None:
@@ -117,24 +126,20 @@ class LandedFileLoader:
         deliveries = lines.join(
             first.withColumnRenamed("first_arrival", "arrived_at"), ["file_name", "arrived_at"], "left_semi"
         )
-        staged_path = f"{self.root}/staged/batch={batch}"
-        classify_lines(deliveries).write.mode("overwrite").parquet(staged_path)
+        staged_path = f"{self.root}/staged/{batch}"
+        classify_lines(deliveries).write.parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
         if staged.limit(1).count() == 0:
             return None
         good = staged.where(F.col("reason").isNull())
         for log in LOG_NAMES:
-            TYPED_ROWS[log](good.where(F.col("log_name") == log)).write.mode("overwrite").parquet(
-                f"{self.root}/typed/{log}/batch={batch}"
-            )
-        staged.where(F.col("reason").isNotNull()).select(*KEY_COLUMNS, "log_name", "line", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{self.root}/quarantine/batch={batch}")
-        manifest = staged.groupBy("file_name", "log_name", "arrived_at").agg(F.count(F.lit(1)).alias("lines"))
-        manifest.withColumn("batch", F.lit(batch)).write.mode("overwrite").parquet(
-            f"{self.root}/manifest/batch={batch}"
+            TYPED_ROWS[log](good.where(F.col("log_name") == log)).write.parquet(f"{self.root}/typed/{log}/{batch}")
+        staged.where(F.col("reason").isNotNull()).select(*KEY_COLUMNS, "log_name", "line", "reason").write.parquet(
+            f"{self.root}/quarantine/{batch}"
         )
-        return batch
+        manifest = staged.groupBy("file_name", "log_name", "arrived_at").agg(F.count(F.lit(1)).alias("lines"))
+        manifest.withColumn("batch", F.lit(number)).write.parquet(f"{self.root}/manifest/{batch}")
+        return number
 
     def typed(self, log: str) -> DataFrame | None:
         batches = self.committed_batches()
@@ -184,9 +189,9 @@ def ingest_landed_files(spark: SparkSession, lines: DataFrame, state_dir: str, r
 # --- versioned tables merged batch by batch ----------------------------------
 
 class VersionedTable:
-    """A table kept as numbered versions ``v=N.<batch>``; the newest
-    committed version is the table.  Each merged batch writes a new version,
-    so a stop during a write leaves the previous version intact."""
+    """A table kept as numbered versions ``v=N.<batch>.<attempt>``; the
+    newest committed version is the table.  Each merged batch writes a new
+    version, so a stop during a write leaves the previous version intact."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -195,7 +200,7 @@ class VersionedTable:
     def _versions(self) -> list[tuple[int, str, str]]:
         out = []
         for name in list_children(self.spark, self.root):
-            m = re.fullmatch(r"v=(\d+)\.(.+)", name)
+            m = re.fullmatch(r"v=(\d+)\.(.+)\.[0-9a-f]+", name)
             if m and is_committed(self.spark, f"{self.root}/{name}"):
                 out.append((int(m.group(1)), m.group(2), name))
         return sorted(out)
@@ -210,7 +215,7 @@ class VersionedTable:
     def commit(self, df: DataFrame, batch_id: str) -> None:
         versions = self._versions()
         n = versions[-1][0] + 1 if versions else 1
-        df.write.mode("overwrite").parquet(f"{self.root}/v={n:06d}.{batch_id}")
+        df.write.parquet(f"{self.root}/v={n:06d}.{batch_id}.{attempt_token()}")
 
 
 def arrival_batches(log: DataFrame, unit: str = "quarter") -> list[tuple[str, object, object]]:
@@ -288,10 +293,11 @@ class EventTable:
         if batch_id in batches:
             return False
         n = version + 1
+        token = attempt_token()
         cols = batch.columns
-        new_part = f"{n:06d}.{batch_id}"
+        new_part = f"{n:06d}.{batch_id}.{token}"
         candidates = dedupe_events(batch)
-        stage = f"{self.root}/stage/v={n}"
+        stage = f"{self.root}/stage/v={n}.{token}"
         if parts:
             held = self._read_parts(parts).select(
                 "event_id", F.col("arrived_at").alias("_held_at"), F.col("p").alias("_held_in")
@@ -301,19 +307,19 @@ class EventTable:
             candidates = candidates.select(
                 *cols, F.lit(None).cast("timestamp").alias("_held_at"), F.lit(None).cast("string").alias("_held_in")
             )
-        candidates.write.mode("overwrite").parquet(stage)
+        candidates.write.parquet(stage)
         staged = self.spark.read.parquet(stage)
         wins = F.col("_held_at").isNull() | (F.col("arrived_at") < F.col("_held_at"))
-        staged.where(wins).select(*cols).write.mode("overwrite").parquet(f"{self.root}/parts/p={new_part}")
+        staged.where(wins).select(*cols).write.parquet(f"{self.root}/parts/p={new_part}")
         moved = staged.where(F.col("_held_at").isNotNull() & (F.col("arrived_at") < F.col("_held_at")))
         touched = sorted(r[0] for r in moved.select("_held_in").distinct().collect())
         active = [p for p in parts if p not in touched] + [new_part]
         for old in touched:
-            rewritten = f"{old}~{n:06d}"
+            rewritten = f"{old}~{n:06d}.{token}"
             keep = self._read_parts([old]).drop("p").join(
                 moved.where(F.col("_held_in") == old).select("event_id"), "event_id", "left_anti"
             )
-            keep.write.mode("overwrite").parquet(f"{self.root}/parts/p={rewritten}")
+            keep.write.parquet(f"{self.root}/parts/p={rewritten}")
             active.append(rewritten)
         manifest = {"parts": sorted(active), "batches": sorted(batches | {batch_id})}
         write_small_text(self.spark, f"{self.root}/versions/v={n}.json", json.dumps(manifest))

@@ -6,10 +6,11 @@ saves progress in a checkpoint folder, so a restart resumes where the last
 committed micro-batch ended.  No watermark is set: a row that arrives weeks
 after others of its bucket still updates that bucket, and no row is dropped.
 
-Results are written per micro-batch with ``foreachBatch`` into a folder named
-for the batch; the newest committed folder is the current result.  Writing a
-new folder instead of replacing one keeps the previous result readable if a
-batch stops half way; a replayed batch rewrites the same folder.
+Results are written per micro-batch with ``foreachBatch`` into a new folder
+named for the batch and the attempt; the newest committed folder is the
+current result.  Writing a new folder instead of replacing one keeps the
+previous result readable if a batch stops half way; a replayed batch writes
+the same result into a folder of its own.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 
 from ..functions.numbers import truncating_div
 from ..functions.periods import day_label
-from ..plans.incremental import LandedFileLoader, is_committed, list_children
+from ..plans.incremental import LandedFileLoader, attempt_token, is_committed, list_children
 from ..plans.reports import rank_named_channels
 from ..session import broadcast_if_small
 
@@ -60,7 +61,7 @@ def run_until_caught_up(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         result = finish(batch) if finish else batch
-        result.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
+        result.write.parquet(f"{out_dir}/batch={batch_id:012d}.{attempt_token()}")
 
     query = (
         stream.writeStream.outputMode(output_mode)
