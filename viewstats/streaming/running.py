@@ -176,12 +176,16 @@ def stream_channel_ranking(
 ) -> DataFrame:
     """The named channel ranking kept current: running counts per channel
     id, joined in each micro-batch to the fixed channel dimension."""
-    dim = broadcast_if_small(channels.cache())
+    cached = channels.cache()
+    dim = broadcast_if_small(cached)
 
     def finish(counts: DataFrame) -> DataFrame:
         return rank_named_channels(counts, dim)
 
-    run_until_caught_up(channel_tune_counts(read_log_stream(spark, source, max_files)), state_dir, finish=finish)
+    try:
+        run_until_caught_up(channel_tune_counts(read_log_stream(spark, source, max_files)), state_dir, finish=finish)
+    finally:
+        cached.unpersist()
     return current_result(spark, state_dir, T.StructType.fromDDL("position bigint, label string, value bigint"))
 
 
