@@ -55,7 +55,7 @@ def test_rollup_scans_once(spark, small_tables):
     assert text.count("FileScan") == 1 and "Expand" in text
 
 
-def test_event_summary_shuffles_once_per_log(spark, small_tables):
+def test_event_summary_combines_before_shuffles(spark, small_tables):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         from viewstats.operators.events import repeated_event_summary
@@ -64,4 +64,8 @@ def test_event_summary_shuffles_once_per_log(spark, small_tables):
         text = plan(repeated_event_summary(t.tune_log(spark, small_tables), "tune"))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert text.count("Exchange hashpartitioning") == 1
+    # Whole rows are combined map-side before the first shuffle, and per id
+    # before the second.
+    assert text.count("Exchange hashpartitioning") == 2
+    first_exchange = text.index("Exchange hashpartitioning")
+    assert "HashAggregate" in text[first_exchange:] and "partial_count" in text[first_exchange:]

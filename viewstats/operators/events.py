@@ -34,11 +34,12 @@ def repeated_event_summary(log: DataFrame, log_name: str) -> DataFrame:
     more than one row) and ``exact_copies`` (rows minus distinct whole rows,
     nulls equal).
 
-    The log is hash-partitioned on ``event_id`` once; the whole-row grouping
-    and the per-id grouping both reuse that partitioning, so the plan has a
-    single shuffle."""
+    Whole rows are counted first with a map-side combine, so an event
+    copied a very large number of times shrinks to one row per task before
+    any shuffle; the per-id step then sees one row per distinct version of
+    each event."""
     cols = log.columns
-    variants = log.repartition("event_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("c"))
+    variants = log.groupBy(*cols).agg(F.count(F.lit(1)).alias("c"))
     per_id = variants.groupBy("event_id").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("v"))
     totals = per_id.agg(
         F.sum("n").alias("rows"),
