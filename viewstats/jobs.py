@@ -34,26 +34,32 @@ def _small_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_channel_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel id to name, one row per id; later lines of the list win."""
     return _dim(spark, tables_dir)
 
 
 def scan_positional_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed line with its comma-separated fields (no quoting, trailing empties dropped)."""
     return landed.scan_positional_log(t.log_lines(spark, tables_dir))
 
 
 def read_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed purchase rows from landed purchase lines; a damaged line fails the job."""
     return landed.read_purchase_lines(t.log_lines(spark, tables_dir))
 
 
 def read_tune_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed tune rows from landed tune lines; a damaged line fails the job."""
     return landed.read_tune_lines(t.log_lines(spark, tables_dir))
 
 
 def read_watch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed watch rows from landed watch lines; a damaged line fails the job."""
     return landed.read_watch_lines(t.log_lines(spark, tables_dir))
 
 
 def validate_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each damaged landed line with its log and reason."""
     return landed.validate_log_lines(t.log_lines(spark, tables_dir))
 
 
@@ -92,19 +98,23 @@ def ingest_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- repeated rows --------------------------------------------------------------
 
 def dedupe_tune_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tune log with one row per event id, the earliest-arrived copy."""
     return events.dedupe_events(t.tune_log(spark, tables_dir, *t.TUNE_COLUMNS))
 
 
 def dedupe_purchase_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchase log with one row per event id, the earliest-arrived copy."""
     return events.dedupe_events(t.purchase_log(spark, tables_dir, *t.PURCHASE_COLUMNS))
 
 
 def upsert_tune_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune events merged batch by batch in arrival order into a table keyed by event id."""
     log = t.tune_log(spark, tables_dir, *t.TUNE_COLUMNS)
     return incremental.upsert_tune_events(spark, log, new_run_dir(spark, "tune-events"))
 
 
 def repeated_event_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct events, repeated ids and exact copies per typed log."""
     parts = [
         events.repeated_event_summary(t.tune_log(spark, tables_dir, *t.TUNE_COLUMNS), "tune"),
         events.repeated_event_summary(t.watch_log(spark, tables_dir, *t.WATCH_COLUMNS), "watch"),
@@ -114,6 +124,7 @@ def repeated_event_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct device ids over all three logs together."""
     return events.approx_distinct_devices(
         t.tune_log(spark, tables_dir, "device_id"),
         t.watch_log(spark, tables_dir, "device_id"),
@@ -128,35 +139,43 @@ def _purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def derive_period_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase rows with their day, quarter and year text labels."""
     log = t.purchase_log(spark, tables_dir, "event_id", "amount", "arrived_at", "purchased_at")
     return purchases.derive_period_labels(log).select("event_id", "amount", "arrived_at", "day", "quarter", "year")
 
 
 def purchases_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase count and amount total per day label."""
     return purchases.purchases_by_day(_purchases(spark, tables_dir))
 
 
 def purchases_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase count and amount total per quarter label."""
     return purchases.purchases_by_quarter(_purchases(spark, tables_dir))
 
 
 def purchases_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase count and amount total per year label."""
     return purchases.purchases_by_year(_purchases(spark, tables_dir))
 
 
 def purchases_period_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase count and amount total at day, quarter and year grain, tagged by grain."""
     return purchases.purchases_period_rollup(_purchases(spark, tables_dir))
 
 
 def approx_purchase_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile purchase amount per year."""
     return purchases.approx_purchase_amount_quantiles(_purchases(spark, tables_dir))
 
 
 def normalize_purchase_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase local time text (dashed, GMT+8) as epoch milliseconds."""
     return purchases.normalize_purchase_times(t.purchase_log(spark, tables_dir, "event_id", "purchased_at"))
 
 
 def merge_daily_purchase_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day purchase totals kept current batch by batch in arrival order."""
     log = t.purchase_log(spark, tables_dir, "purchased_at", "amount", "arrived_at")
     return incremental.merge_daily_purchase_totals(spark, log, new_run_dir(spark, "daily-totals"))
 
@@ -168,60 +187,74 @@ def _tunes(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
 
 
 def distinct_bucket_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (tune bucket, device) pairs."""
     return tunes.distinct_bucket_devices(_tunes(spark, tables_dir, "bucket", "device_id"))
 
 
 def devices_online(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct devices with a tune event per bucket."""
     return tunes.devices_online(_tunes(spark, tables_dir, "bucket", "device_id"))
 
 
 def approx_devices_online(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct devices per tune bucket, from HLL sketches."""
     return tunes.approx_devices_online(_tunes(spark, tables_dir, "bucket", "device_id"))
 
 
 def devices_online_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct devices per day, quarter and year of the tune buckets."""
     return tunes.devices_online_rollup(_tunes(spark, tables_dir, "bucket", "device_id"))
 
 
 def device_active_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device: distinct buckets, tune count, first and last bucket in period order."""
     return tunes.device_active_days(_tunes(spark, tables_dir, "bucket", "device_id"))
 
 
 def channel_tune_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune events per channel id, unknown ids included."""
     return tunes.channel_tune_counts(_tunes(spark, tables_dir, "channel_id"))
 
 
 def join_channel_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune counts of listed channels with their names."""
     counts = tunes.channel_tune_counts(_tunes(spark, tables_dir, "channel_id"))
     return tunes.join_channel_names(counts, _small_dim(spark, tables_dir))
 
 
 def unknown_channel_tunes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune counts of channel ids the list does not know."""
     counts = tunes.channel_tune_counts(_tunes(spark, tables_dir, "channel_id"))
     return tunes.unknown_channel_tunes(counts, _small_dim(spark, tables_dir))
 
 
 def order_by_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel ids ranked by tune count, then id."""
     return tunes.order_by_weight(tunes.channel_tune_counts(_tunes(spark, tables_dir, "channel_id")))
 
 
 def order_by_period_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct tune buckets numbered in period order."""
     return reports.order_by_period_label(_tunes(spark, tables_dir, "bucket"), "bucket")
 
 
 def top_channels_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most-tuned listed channels of each tune bucket."""
     return tunes.top_channels_per_bucket(_tunes(spark, tables_dir, "bucket", "channel_id"), _small_dim(spark, tables_dir))
 
 
 def channel_switches_per_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune events that move a device to a new channel, and active devices, per bucket."""
     return tunes.channel_switches_per_bucket(_tunes(spark, tables_dir, *t.TUNE_COLUMNS))
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival delay percentiles and maximum per local event day."""
     return tunes.arrival_lag_quantiles(_tunes(spark, tables_dir, "event_time", "arrived_at"))
 
 
 def normalize_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune event time text (compact, GMT+8) as epoch milliseconds."""
     return tunes.normalize_event_times(_tunes(spark, tables_dir, "event_id", "event_time"))
 
 
@@ -232,69 +265,85 @@ def _watch(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
 
 
 def derive_watch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch records with the duration truncated to whole seconds."""
     return viewing.derive_watch_seconds(_watch(spark, tables_dir, "event_id", "bucket", "device_id", "duration_ms"))
 
 
 def watch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole seconds watched per watch bucket."""
     return viewing.watch_seconds(_watch(spark, tables_dir, "bucket", "duration_ms"))
 
 
 def watch_records_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch records per (bucket, device)."""
     return viewing.watch_records_per_device(_watch(spark, tables_dir, "bucket", "device_id"))
 
 
 def channel_change_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch records and distinct devices per watch bucket."""
     return viewing.channel_change_totals(_watch(spark, tables_dir, "bucket", "device_id"))
 
 
 def watch_seconds_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch records and whole seconds per device."""
     return viewing.watch_seconds_per_device(_watch(spark, tables_dir, "device_id", "duration_ms"))
 
 
 def top_devices_by_watch_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred devices with the most whole seconds watched."""
     per_device = viewing.watch_seconds_per_device(_watch(spark, tables_dir, "device_id", "duration_ms"))
     return viewing.top_devices_by_watch_time(per_device)
 
 
 def daily_viewing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, devices and whole seconds per local day of the viewing start."""
     return viewing.daily_viewing_summary(_watch(spark, tables_dir, "start_ms", "device_id", "duration_ms"))
 
 
 def approx_watch_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile duration per watch bucket."""
     return viewing.approx_watch_duration_quantiles(_watch(spark, tables_dir, "bucket", "duration_ms"))
 
 
 def localize_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch start instants as GMT+8 local time text, dashed and compact."""
     return viewing.localize_event_times(_watch(spark, tables_dir, "event_id", "start_ms"))
 
 
 # --- reports ------------------------------------------------------------------------
 
 def report_purchases_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases per year as an ordered series."""
     return reports.report_purchases_by_year(t.purchase_log(spark, tables_dir, "purchased_at"))
 
 
 def report_purchases_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases per quarter as an ordered series."""
     return reports.report_purchases_by_quarter(t.purchase_log(spark, tables_dir, "purchased_at"))
 
 
 def report_purchases_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases per day label as an ordered series."""
     return reports.report_purchases_by_day(t.purchase_log(spark, tables_dir, "purchased_at"))
 
 
 def report_devices_online(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct devices per tune bucket as an ordered series."""
     return reports.report_devices_online(_tunes(spark, tables_dir, "bucket", "device_id"))
 
 
 def report_channel_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed channels by tune count, labelled by name."""
     return reports.report_channel_ranking(_tunes(spark, tables_dir, "channel_id"), _small_dim(spark, tables_dir))
 
 
 def report_watch_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole hours watched per watch bucket, integer labels ascending."""
     return reports.report_watch_hours(_watch(spark, tables_dir, "bucket", "duration_ms"))
 
 
 def report_channel_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch records per active device per watch bucket, truncated."""
     return reports.report_channel_changes(_watch(spark, tables_dir, "bucket", "device_id"))
 
 
@@ -328,10 +377,12 @@ def write_series_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The watch-hours series as one ordered JSON array."""
     return _series_to_json(report_watch_hours(spark, tables_dir))
 
 
 def channel_ranking_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The channel ranking as one ordered JSON array."""
     return _series_to_json(report_channel_ranking(spark, tables_dir))
 
 
@@ -365,44 +416,54 @@ def export_reports_from_landed_lines(spark: SparkSession, tables_dir: str) -> Da
 # --- streams ------------------------------------------------------------------------
 
 def stream_purchases_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase totals per day kept by a stream over the purchase log."""
     return running.stream_purchases_by_day(spark, t.table_files_pattern(tables_dir, t.PURCHASE_LOG), new_run_dir(spark, "stream"))
 
 
 def stream_devices_online(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct devices per bucket kept by a stream over the tune log."""
     return running.stream_devices_online(spark, t.table_files_pattern(tables_dir, t.TUNE_LOG), new_run_dir(spark, "stream"))
 
 
 def stream_channel_tune_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune counts per channel id kept by a stream over the tune log."""
     return running.stream_channel_tune_counts(spark, t.table_files_pattern(tables_dir, t.TUNE_LOG), new_run_dir(spark, "stream"))
 
 
 def stream_channel_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The named channel ranking kept by a stream over the tune log."""
     return running.stream_channel_ranking(
         spark, t.table_files_pattern(tables_dir, t.TUNE_LOG), _dim(spark, tables_dir), new_run_dir(spark, "stream")
     )
 
 
 def stream_watch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole seconds per watch bucket kept by a stream over the watch log."""
     return running.stream_watch_seconds(spark, t.table_files_pattern(tables_dir, t.WATCH_LOG), new_run_dir(spark, "stream"))
 
 
 def stream_channel_change_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and distinct devices per watch bucket kept by streams."""
     return running.stream_channel_change_totals(spark, t.table_files_pattern(tables_dir, t.WATCH_LOG), new_run_dir(spark, "stream"))
 
 
 def stream_hourly_channel_tunes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune events per channel and local event hour kept by a stream."""
     return running.stream_hourly_channel_tunes(spark, t.table_files_pattern(tables_dir, t.TUNE_LOG), new_run_dir(spark, "stream"))
 
 
 def stream_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files loaded once each by a stream, with a quarantine."""
     return running.stream_landed_files(spark, t.table_files_pattern(tables_dir, t.LOG_LINES), new_run_dir(spark, "stream"))
 
 
 # --- added reports ------------------------------------------------------------------
 
 def report_purchase_revenue_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount total per quarter as an ordered series."""
     return reports.report_purchase_revenue_by_quarter(_purchases(spark, tables_dir))
 
 
 def channel_ranking_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed channels ranked by tune events within each quarter."""
     return tunes.channel_ranking_by_quarter(_tunes(spark, tables_dir, "bucket", "channel_id"), _small_dim(spark, tables_dir))
