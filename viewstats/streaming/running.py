@@ -30,10 +30,17 @@ from ..session import broadcast_if_small
 BatchFn = Callable[[DataFrame], DataFrame]
 
 
-def read_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet files at ``source``.  The
-    schema is taken from the files already there (a metadata read)."""
-    schema = spark.read.parquet(source).schema
+def read_log_stream(
+    spark: SparkSession,
+    source: str,
+    max_files_per_trigger: int | None = None,
+    schema: T.StructType | str | None = None,
+) -> DataFrame:
+    """A streaming DataFrame over the Parquet files at ``source`` (a folder
+    or a file pattern).  Without ``schema`` it is taken from the files
+    already there (a metadata read); pass it for a landing folder that may
+    still be empty."""
+    schema = schema or spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
