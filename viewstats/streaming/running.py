@@ -61,9 +61,10 @@ def run_until_caught_up(
 ) -> None:
     """Run ``stream`` over everything available now, then stop.
 
-    Each micro-batch's output (after ``finish``) is written to
-    ``<state_dir>/<name>/batch=<id>``; progress is checkpointed in
-    ``<state_dir>/checkpoint-<name>``."""
+    Each micro-batch's output (after ``finish``) is written to a new folder
+    ``<state_dir>/<name>/batch=<id>.<attempt>``; progress is checkpointed in
+    ``<state_dir>/checkpoint-<name>``.  Older result folders are superseded,
+    not removed; a retention policy on the state folder can expire them."""
     out_dir = f"{state_dir}/{name}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
