@@ -70,14 +70,9 @@ def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFram
     classified = landed.classify_lines(t.log_lines(spark, tables_dir))
     classified.write.parquet(f"{out}/classified")
     staged = spark.read.parquet(f"{out}/classified")
-    good = staged.where(F.col("reason").isNull())
-    for log in incremental.LOG_NAMES:
-        landed.TYPED_ROWS[log](good.where(F.col("log_name") == log)).write.parquet(f"{out}/typed/{log}")
-    staged.where(F.col("reason").isNotNull()).select(
-        *landed.KEY_COLUMNS, "log_name", "line", "reason"
-    ).write.parquet(f"{out}/quarantine")
+    landed.write_split(staged, lambda log: f"{out}/typed/{log}", f"{out}/quarantine")
     counts = None
-    for log in incremental.LOG_NAMES:
+    for log in landed.LOG_NAMES:
         part = spark.read.parquet(f"{out}/typed/{log}").agg(F.lit(log).alias("log_name"), F.count(F.lit(1)).alias("good"))
         counts = part if counts is None else counts.unionByName(part)
     bad = spark.read.parquet(f"{out}/quarantine").groupBy("log_name").agg(F.count(F.lit(1)).alias("quarantined"))
@@ -399,9 +394,7 @@ def export_reports_from_landed_lines(spark: SparkSession, tables_dir: str) -> Da
     deliveries = lines.join(first, ["file_name", "arrived_at"], "left_semi")
     landed.classify_lines_for_reports(deliveries).write.parquet(f"{run}/classified")
     staged = spark.read.parquet(f"{run}/classified")
-    staged.where(F.col("reason").isNotNull()).select(
-        *landed.KEY_COLUMNS, "log_name", "line", "reason"
-    ).write.parquet(f"{run}/quarantine")
+    landed.quarantined_lines(staged).write.parquet(f"{run}/quarantine")
     good = staged.where(F.col("reason").isNull())
     series = export.build_report_series(
         landed.typed_purchase_rows(good.where(F.col("log_name") == "purchase")),

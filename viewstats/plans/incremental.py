@@ -21,9 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.periods import day_label
 from ..operators.events import dedupe_events
-from ..sources.landed import KEY_COLUMNS, TYPED_ROWS, classify_lines
-
-LOG_NAMES = ("tune", "watch", "purchase")
+from ..sources.landed import LOG_NAMES, classify_lines, write_split
 _SUCCESS = "_SUCCESS"
 
 
@@ -131,12 +129,7 @@ class LandedFileLoader:
         staged = self.spark.read.parquet(staged_path)
         if staged.limit(1).count() == 0:
             return None
-        good = staged.where(F.col("reason").isNull())
-        for log in LOG_NAMES:
-            TYPED_ROWS[log](good.where(F.col("log_name") == log)).write.parquet(f"{self.root}/typed/{log}/{batch}")
-        staged.where(F.col("reason").isNotNull()).select(*KEY_COLUMNS, "log_name", "line", "reason").write.parquet(
-            f"{self.root}/quarantine/{batch}"
-        )
+        write_split(staged, lambda log: f"{self.root}/typed/{log}/{batch}", f"{self.root}/quarantine/{batch}")
         manifest = staged.groupBy("file_name", "log_name", "arrived_at").agg(F.count(F.lit(1)).alias("lines"))
         manifest.withColumn("batch", F.lit(number)).write.parquet(f"{self.root}/manifest/{batch}")
         return number
