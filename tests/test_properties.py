@@ -55,3 +55,61 @@ def test_period_order_matches_rule(spark, labels):
     df = spark.createDataFrame([(s,) for s in labels], "s string")
     got = [r["s"] for r in df.orderBy(period_order_key("s")).collect()]
     assert got == sorted(labels, key=key)
+
+
+def parse_decimal(text: str):
+    """Optional sign, digits with optional fraction (or a bare fraction),
+    optional exponent, surrounding blanks allowed; None otherwise."""
+    core = text.strip("".join(chr(c) for c in range(0x21)))
+    i = 0
+    if i < len(core) and core[i] in "+-":
+        i += 1
+    start = i
+    while i < len(core) and core[i].isdigit():
+        i += 1
+    whole = i - start
+    frac = 0
+    if i < len(core) and core[i] == ".":
+        i += 1
+        f0 = i
+        while i < len(core) and core[i].isdigit():
+            i += 1
+        frac = i - f0
+    if whole == 0 and frac == 0:
+        return None
+    if i < len(core) and core[i] in "eE":
+        i += 1
+        if i < len(core) and core[i] in "+-":
+            i += 1
+        e0 = i
+        while i < len(core) and core[i].isdigit():
+            i += 1
+        if i == e0:
+            return None
+    if i != len(core):
+        return None
+    return float(core)
+
+
+def parse_long(text: str):
+    body = text[1:] if text[:1] in ("+", "-") else text
+    if not body or not all(c in "0123456789" for c in body):
+        return None
+    value = int(text)
+    return value if -(2**63) <= value < 2**63 else None
+
+
+NUMBER = st.text(alphabet=["0", "7", "9", ".", "e", "+", "-", " ", "\r", "x"], max_size=8) | st.integers(
+    min_value=-(2**64), max_value=2**64
+).map(str)
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(NUMBER, min_size=1, max_size=30))
+def test_number_checks_match_grammar(spark, values):
+    from viewstats.functions.numbers import double_or_null, long_or_null
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r["i"]: (r["d"], r["l"]) for r in df.select("i", double_or_null("v").alias("d"), long_or_null("v").alias("l")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == (parse_decimal(v), parse_long(v)), v
