@@ -1,6 +1,6 @@
 """Command line: run an export, a loader or any query over a tables folder.
 
-    spark-submit -m viewstats export-reports --tables DIR --out DIR
+    python -m viewstats export-reports --tables DIR --out DIR
     python -m viewstats query report_channel_ranking --tables DIR --show 20
 
 ``export-reports`` writes the seven ``label,value`` report folders under
