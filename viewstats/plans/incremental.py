@@ -127,7 +127,7 @@ class LandedFileLoader:
         staged_path = f"{self.root}/staged/{batch}"
         classify_lines(deliveries).write.parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
-        if staged.limit(1).count() == 0:
+        if staged.isEmpty():
             return None
         write_split(staged, lambda log: f"{self.root}/typed/{log}/{batch}", f"{self.root}/quarantine/{batch}")
         manifest = staged.groupBy("file_name", "log_name", "arrived_at").agg(F.count(F.lit(1)).alias("lines"))
