@@ -54,3 +54,13 @@ def test_cluster_settings_scale_with_input():
     big = cluster_settings(100 << 40, 8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 128
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+
+
+def test_command_line_export(spark, small_tables, tmp_path, capsys):
+    from viewstats.__main__ import main
+    from viewstats.plans.export import REPORT_NAMES
+
+    main(["export-reports", "--tables", small_tables, "--out", str(tmp_path / "reports")])
+    written = sorted(p.name for p in (tmp_path / "reports").iterdir())
+    assert written == sorted(REPORT_NAMES)
+    assert "PurchaseResultByYear" in capsys.readouterr().out
