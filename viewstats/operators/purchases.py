@@ -97,12 +97,13 @@ def purchases_period_rollup(purchases: DataFrame) -> DataFrame:
     )
 
 
-def approx_purchase_amount_quantiles(purchases: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_purchase_amount_quantiles(purchases: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile amount per year label.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so a year with
     a very large number of rows is summarised map-side before the shuffle;
-    the rank error is at most ``1 / accuracy``."""
+    the rank error is at most ``1 / accuracy`` (0.001 by default, a tenth of
+    what the report needs), which keeps each sketch small."""
     rows = purchases.where(F.col("purchased_at").isNotNull() & F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     return (

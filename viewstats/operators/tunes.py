@@ -16,8 +16,9 @@ from ..functions.periods import period_order_key, quarter_label, year_label
 from ..functions.times import compact_local_to_epoch_ms
 from .events import dedupe_events
 
-# Rank error of the approximate quantile sketches (1 / accuracy).
-QUANTILE_ACCURACY = 10_000
+# Rank error of the arrival-lag quantile sketches is 1 / accuracy = 0.0005,
+# a tenth of the 0.005 the sizing use needs; sketches stay small per day.
+QUANTILE_ACCURACY = 2_000
 # log2 of the number of HLL buckets in the distinct-count sketches: 2^16
 # buckets give a relative standard error of about 0.4%, and a sketch of at
 # most 32 KB whatever the number of devices.

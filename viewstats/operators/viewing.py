@@ -15,7 +15,9 @@ from pyspark.sql.window import Window
 from ..functions.numbers import truncating_div
 from ..functions.times import epoch_ms_to_compact_local, epoch_ms_to_dashed_local, local_date_text
 
-QUANTILE_ACCURACY = 10_000
+# Rank error of the duration quantile sketches is 1 / accuracy = 0.001, a
+# tenth of the 0.01 a percentile dashboard needs.
+QUANTILE_ACCURACY = 1_000
 
 
 def derive_watch_seconds(watch: DataFrame) -> DataFrame:
