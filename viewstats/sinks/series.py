@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def series_lines(series: DataFrame) -> DataFrame:
@@ -33,12 +32,7 @@ def write_series_text(series: DataFrame, path: str) -> None:
 
 def read_series_text(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, line)`` of a folder written by ``write_series_text``."""
-    whole = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("f"), F.posexplode(F.split("value", "\n")).alias("pos", "line")
-    )
-    last = F.max("pos").over(Window.partitionBy("f"))
-    return (
-        whole.withColumn("last", last)
-        .where(F.col("pos") < F.col("last"))
-        .select((F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-    )
+    whole = spark.read.text(path, wholetext=True).select(F.split("value", "\n").alias("pieces"))
+    lines = whole.select(F.size("pieces").alias("n"), F.posexplode("pieces").alias("pos", "line"))
+    # Every line ends with a newline, so the last piece is always empty.
+    return lines.where(F.col("pos") < F.col("n") - 1).select((F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

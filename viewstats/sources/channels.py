@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..functions.text import require, split_keep_inner, strip_control
 
@@ -34,11 +33,8 @@ def read_channel_text(spark, path: str) -> DataFrame:
     The file is small (one row per channel), so it is read whole and its
     lines numbered in file order; the empty piece after a final newline is
     not a line."""
-    text = spark.read.text(path, wholetext=True)
-    lines = text.select(F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
-    last = F.max("pos").over(Window.partitionBy())
-    return (
-        lines.withColumn("last", last)
-        .where(~((F.col("pos") == F.col("last")) & (F.col("line") == "")))
-        .select((F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    text = spark.read.text(path, wholetext=True).select(F.split(F.col("value"), "\n").alias("pieces"))
+    lines = text.select(F.size("pieces").alias("n"), F.posexplode("pieces").alias("pos", "line"))
+    return lines.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == ""))).select(
+        (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
