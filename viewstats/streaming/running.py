@@ -204,7 +204,13 @@ def stream_landed_files(spark: SparkSession, source: str, state_dir: str, max_fi
     loader = LandedFileLoader(spark, f"{state_dir}/tables")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        loader.load(batch)
+        # The loader reads the micro-batch twice (earliest deliveries, then
+        # their lines); keep it for the duration of the batch.
+        batch.persist()
+        try:
+            loader.load(batch)
+        finally:
+            batch.unpersist()
 
     query = (
         read_log_stream(spark, source, max_files)
