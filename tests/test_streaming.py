@@ -110,3 +110,29 @@ def test_landed_files(spark, odd_tables, tmp_path):
     got, again = stream_in_two_runs(spark, lines, tmp_path, lambda s, st: running.stream_landed_files(spark, s, st, 1))
     batch = incremental.ingest_landed_files(spark, lines, str(tmp_path / "batch"))
     assert same(got, batch) and same(again, got)
+
+
+def test_landed_text_files(spark, tmp_path):
+    from viewstats.sources.landed import lines_of_whole_files
+
+    # Made-up landed files with one damaged line per log; a second watch
+    # file lands after the first run and the restart picks up only it.
+    root = tmp_path / "landing"
+    files = {
+        "tune/20130101/a.csv": "r1,2013-1-1,20130101000000000,d1,101\nr2,2013-1-1,20130101000000000,d2,\n",
+        "watch/20130101/b.csv": "r1,7,0,d1,p,1000\nr2,7,0,d1,p,1.5\n",
+    }
+    for name, text in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(text, encoding="utf-8")
+    state = str(tmp_path / "state")
+    first = {r["log_name"]: tuple(r)[1:] for r in running.stream_landed_text(spark, str(root), state, 1).collect()}
+    assert first == {"tune": (1, 1, 1), "watch": (1, 1, 1)}
+    (root / "watch" / "20130102").mkdir()
+    (root / "watch" / "20130102" / "b.csv").write_text("r9,8,0,d9,p,5\n", encoding="utf-8")
+    again = {r["log_name"]: tuple(r)[1:] for r in running.stream_landed_text(spark, str(root), state, 1).collect()}
+    assert again == {"tune": (1, 1, 1), "watch": (2, 2, 1)}
+    batch = lines_of_whole_files(spark.read.option("recursiveFileLookup", "true").text(str(root), wholetext=True), str(root))
+    assert sorted(r["file_name"] for r in batch.select("file_name").distinct().collect()) == [
+        "tune/20130101/a.csv", "watch/20130101/b.csv", "watch/20130102/b.csv"
+    ]

@@ -26,6 +26,7 @@ from ..functions.periods import day_label
 from ..plans.incremental import LandedFileLoader, attempt_token, is_committed, list_children
 from ..plans.reports import rank_named_channels
 from ..session import broadcast_if_small
+from ..sources.landed import landed_text_stream
 
 BatchFn = Callable[[DataFrame], DataFrame]
 
@@ -221,3 +222,27 @@ def stream_landed_files(spark: SparkSession, source: str, state_dir: str, max_fi
     )
     query.awaitTermination()
     return loader.summary()
+
+
+def stream_landed_text(spark: SparkSession, root: str, state_dir: str, max_files: int | None = None) -> DataFrame:
+    """Landed text files under ``root`` (``<log>/<day>/<name>.csv``), read as
+    a stream of new files and loaded once per file name like
+    ``stream_landed_files``; returns the loader's summary."""
+    loader = LandedFileLoader(spark, f"{state_dir}/tables")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            loader.load(batch)
+        finally:
+            batch.unpersist()
+
+    query = (
+        landed_text_stream(spark, root, max_files)
+        .writeStream.option("checkpointLocation", f"{state_dir}/checkpoint-landed-text")
+        .foreachBatch(load)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return loader.summary()
