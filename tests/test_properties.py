@@ -5,7 +5,6 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from viewstats.functions.periods import period_order_key
 from viewstats.functions.text import split_keep_inner, strip_control
