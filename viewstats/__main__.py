@@ -6,7 +6,8 @@
 ``export-reports`` writes the seven ``label,value`` report folders under
 ``--out`` (replacing earlier output of the same names); ``export-landed``
 does the same from the raw landed lines; ``ingest`` loads newly landed files
-into the state folder ``--state`` and can be run again as files arrive;
+(from the ``log_lines`` table or a ``--landing`` folder of text files) into
+the state folder ``--state`` and can be run again as files arrive;
 ``query`` runs one query and prints its first rows.
 """
 
@@ -21,6 +22,7 @@ from . import jobs
 from .plans import export, incremental
 from .session import new_run_dir
 from .sources import tables as t
+from .sources.landed import lines_of_whole_files
 
 
 def _query_names() -> list[str]:
@@ -38,7 +40,9 @@ def main(argv: list[str] | None = None) -> None:
     landed = sub.add_parser("export-landed", help="write the seven reports from landed lines")
     landed.add_argument("--tables", required=True)
     ing = sub.add_parser("ingest", help="load newly landed files into a state folder")
-    ing.add_argument("--tables", required=True)
+    source = ing.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding the log_lines table")
+    source.add_argument("--landing", help="folder of landed <log>/<day>/<name>.csv files")
     ing.add_argument("--state", required=True)
     q = sub.add_parser("query", help="run one query and show rows")
     q.add_argument("name", choices=_query_names())
@@ -59,7 +63,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "export-landed":
         jobs.export_reports_from_landed_lines(spark, args.tables).show(truncate=False)
     elif args.command == "ingest":
-        incremental.ingest_landed_files(spark, t.log_lines(spark, args.tables), args.state).show(truncate=False)
+        if args.landing:
+            files = spark.read.option("recursiveFileLookup", "true").text(args.landing, wholetext=True)
+            lines = lines_of_whole_files(files, args.landing)
+        else:
+            lines = t.log_lines(spark, args.tables)
+        incremental.ingest_landed_files(spark, lines, args.state).show(truncate=False)
     else:
         getattr(jobs, args.name)(spark, args.tables).show(args.show, truncate=False)
 
