@@ -37,13 +37,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def state_dir(spark: SparkSession, job: str) -> str:
-    """A stable folder under the work root for a job that keeps state across
-    runs (loaders, merges, streams)."""
-    return f"{work_root(spark)}/{job}"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Hint a broadcast join for ``df`` only after counting it: a side that
     has grown past ``max_rows`` is left to a shuffled join."""
     return F.broadcast(df) if df.count() <= max_rows else df
