@@ -18,6 +18,7 @@ PURE = [
     "report_purchases_by_year", "report_purchases_by_quarter", "report_purchases_by_day", "report_devices_online",
     "report_channel_ranking", "report_watch_hours", "report_channel_changes", "series_to_json",
     "channel_ranking_json", "export_all_reports_json", "report_purchase_revenue_by_quarter", "channel_ranking_by_quarter",
+    "programme_popularity", "purchases_by_product",
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 

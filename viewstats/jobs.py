@@ -460,3 +460,13 @@ def report_purchase_revenue_by_quarter(spark: SparkSession, tables_dir: str) ->
 def channel_ranking_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed channels ranked by tune events within each quarter."""
     return tunes.channel_ranking_by_quarter(_tunes(spark, tables_dir, "bucket", "channel_id"), _small_dim(spark, tables_dir))
+
+
+def programme_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch records, devices and whole seconds and hours per programme."""
+    return viewing.programme_popularity(_watch(spark, tables_dir, "program_id", "device_id", "duration_ms"))
+
+
+def purchases_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase count, buying devices and amount total per product code."""
+    return purchases.purchases_by_product(t.purchase_log(spark, tables_dir, "product_code", "device_id", "amount"))

@@ -118,3 +118,20 @@ def normalize_purchase_times(purchases: DataFrame) -> DataFrame:
     """``(event_id, purchased_at, epoch_ms)``: dashed local time at GMT+8 to
     epoch milliseconds; text not in the exact zero-padded layout gives null."""
     return purchases.select("event_id", "purchased_at", dashed_local_to_epoch_ms("purchased_at").alias("epoch_ms"))
+
+
+def purchases_by_product(purchases: DataFrame) -> DataFrame:
+    """Per product code: purchase count (repeated rows included), distinct
+    buying devices and the exact amount total (refunds included, null when
+    no amount is known).  A very popular product is combined map-side before
+    the shuffle on the product code."""
+    return (
+        purchases.where(F.col("product_code").isNotNull())
+        .select("product_code", "device_id", F.col("amount").try_cast("decimal(38,10)").alias("amount"))
+        .groupBy("product_code")
+        .agg(
+            F.count(F.lit(1)).alias("purchase_count"),
+            F.count_distinct("device_id").alias("devices"),
+            F.sum("amount").cast("double").alias("total_amount"),
+        )
+    )

@@ -121,3 +121,20 @@ def localize_event_times(watch: DataFrame) -> DataFrame:
         epoch_ms_to_dashed_local("start_ms").alias("local_time"),
         epoch_ms_to_compact_local("start_ms").alias("compact_time"),
     )
+
+
+def programme_popularity(watch: DataFrame) -> DataFrame:
+    """Per programme code: watch records, distinct devices (non-null ids),
+    whole seconds watched (per-record truncation) and those seconds as whole
+    hours.  Rows without a programme code are left out."""
+    per_programme = (
+        watch.where(F.col("program_id").isNotNull())
+        .select("program_id", "device_id", truncating_div("duration_ms", 1000).alias("seconds"))
+        .groupBy("program_id")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_distinct("device_id").alias("devices"),
+            F.coalesce(F.sum("seconds"), F.lit(0)).cast("bigint").alias("watch_seconds"),
+        )
+    )
+    return per_programme.withColumn("watch_hours", F.expr("watch_seconds div 3600"))
