@@ -15,6 +15,7 @@ Layout:
 * ``plans``      the seven reports, exports and incremental loaders.
 * ``sinks``      series writers (text folders, JSON arrays).
 * ``streaming``  Structured Streaming versions of the running aggregates.
+* ``folders``    committed folders and small manifests on the work file system.
 * ``jobs``       one entry point per query, taking a session and the folder
   that holds the tables.
 """

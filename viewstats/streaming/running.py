@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 
 from ..functions.numbers import truncating_div
 from ..functions.periods import day_label
-from ..plans.incremental import LandedFileLoader, attempt_token, is_committed, list_children
+from ..folders import attempt_token, is_committed, list_children
+from ..plans.incremental import LandedFileLoader
 from ..plans.reports import rank_named_channels
 from ..session import broadcast_if_small
 from ..sources.landed import landed_text_stream
