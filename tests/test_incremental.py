@@ -37,6 +37,8 @@ def test_redelivered_files_are_skipped(spark, tmp_path):
     import datetime as dt
 
     early, late = dt.datetime(2013, 1, 1), dt.datetime(2013, 1, 9)
+    # Made-up deliveries: x.csv lands twice, and the later copy carries a
+    # damaged line that must not be loaded.
     rows = [
         ("tune/x.csv", "tune", 1, "r,2013-1-1,t,d1,5", early),
         ("tune/x.csv", "tune", 1, "r,2013-1-1,t,d1,5", late),
@@ -80,6 +82,8 @@ def test_upsert_out_of_order_replaces_rows(spark, tmp_path):
     import datetime as dt
 
     schema = "event_id bigint, bucket string, event_time string, device_id string, channel_id string, arrived_at timestamp"
+    # Made-up events: the batch holding the earlier copy of event 1 is merged
+    # after the batch holding its resend.
     late = [(1, "2013-1-1", "t", "d", "resent", dt.datetime(2013, 1, 5)), (2, "2013-1-1", "t", "d", "b", dt.datetime(2013, 1, 5))]
     early = [(1, "2013-1-1", "t", "d", "first", dt.datetime(2013, 1, 1)), (3, "2013-1-1", "t", "d", "c", dt.datetime(2013, 1, 1))]
     table = inc.EventTable(spark, str(tmp_path / "t"))
