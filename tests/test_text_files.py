@@ -64,3 +64,36 @@ def test_command_line_export(spark, small_tables, tmp_path, capsys):
     written = sorted(p.name for p in (tmp_path / "reports").iterdir())
     assert written == sorted(REPORT_NAMES)
     assert "PurchaseResultByYear" in capsys.readouterr().out
+
+
+class _StubContext:
+    """Stands in for a cluster SparkContext without a checkpoint folder."""
+
+    master = "yarn"
+
+    def getCheckpointDir(self):
+        return None
+
+    def getConf(self):
+        return {}
+
+
+class _StubSession:
+    sparkContext = _StubContext()
+
+
+def test_cluster_session_needs_shared_work_folder():
+    import pytest
+
+    from viewstats.session import work_root
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_root(_StubSession())
+
+
+def test_work_folder_follows_session_setting(spark):
+    from viewstats.session import new_run_dir, work_root
+
+    root = work_root(spark)
+    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    assert new_run_dir(spark, "x").startswith(root + "/x/run-")
