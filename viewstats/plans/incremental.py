@@ -213,12 +213,12 @@ class EventTable:
                 out.append(int(m.group(1)))
         return sorted(out)
 
-    def _manifest(self) -> tuple[int, list[str], set[str]]:
+    def _manifest(self) -> tuple[int, list[str], set[str], int | None]:
         versions = self._versions()
         if not versions:
-            return 0, [], set()
+            return 0, [], set(), None
         doc = json.loads(read_small_text(self.spark, f"{self.root}/versions/v={versions[-1]}.json"))
-        return versions[-1], sorted(doc["parts"]), set(doc["batches"])
+        return versions[-1], sorted(doc["parts"]), set(doc["batches"]), doc.get("latest_arrival_us")
 
     def merged_batches(self) -> set[str]:
         return self._manifest()[2]
@@ -228,31 +228,53 @@ class EventTable:
         return self.spark.read.option("basePath", f"{self.root}/parts").parquet(*paths)
 
     def current(self) -> DataFrame | None:
-        _, parts, _ = self._manifest()
+        parts = self._manifest()[1]
         return self._read_parts(parts).drop("p") if parts else None
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge one batch; a batch already merged is skipped.  Returns True
-        if a new version was committed."""
-        version, parts, batches = self._manifest()
+        if a new version was committed.
+
+        The manifest records the latest arrival in the table.  A batch that
+        arrived no earlier than that (the usual case, batches taken in
+        arrival order) cannot beat any held row, so only ids the table lacks
+        are appended, with one anti-join against the held ids.  Otherwise the
+        general path also moves ids the batch holds earlier copies of."""
+        version, parts, batches, latest = self._manifest()
         if batch_id in batches:
             return False
         n = version + 1
         token = attempt_token()
         cols = batch.columns
         new_part = f"{n:06d}.{batch_id}.{token}"
+        bounds = batch.agg(
+            F.unix_micros(F.min("arrived_at")).alias("lo"), F.unix_micros(F.max("arrived_at")).alias("hi")
+        ).first()
+        known = [v for v in (latest, bounds["hi"]) if v is not None]
+        newest = max(known) if known else None
         candidates = dedupe_events(batch)
-        stage = f"{self.root}/stage/v={n}.{token}"
-        if parts:
-            held = self._read_parts(parts).select(
-                "event_id", F.col("arrived_at").alias("_held_at"), F.col("p").alias("_held_in")
-            )
-            candidates = candidates.join(held, "event_id", "left")
+        active = list(parts)
+        if not parts or bounds["lo"] is None or (latest is not None and bounds["lo"] >= latest):
+            if parts:
+                held_ids = self._read_parts(parts).select("event_id")
+                candidates = candidates.join(held_ids, "event_id", "left_anti")
+            candidates.select(*cols).write.parquet(f"{self.root}/parts/p={new_part}")
+            active.append(new_part)
         else:
-            candidates = candidates.select(
-                *cols, F.lit(None).cast("timestamp").alias("_held_at"), F.lit(None).cast("string").alias("_held_in")
-            )
-        candidates.write.parquet(stage)
+            active = self._merge_out_of_order(candidates, cols, parts, n, token, new_part)
+        manifest = {"parts": sorted(active), "batches": sorted(batches | {batch_id}), "latest_arrival_us": newest}
+        write_small_text(self.spark, f"{self.root}/versions/v={n}.json", json.dumps(manifest))
+        return True
+
+    def _merge_out_of_order(
+        self, candidates: DataFrame, cols: list[str], parts: list[str], n: int, token: str, new_part: str
+    ) -> list[str]:
+        """General merge: the batch may hold earlier copies of held ids."""
+        held = self._read_parts(parts).select(
+            "event_id", F.col("arrived_at").alias("_held_at"), F.col("p").alias("_held_in")
+        )
+        stage = f"{self.root}/stage/v={n}.{token}"
+        candidates.join(held, "event_id", "left").write.parquet(stage)
         staged = self.spark.read.parquet(stage)
         wins = F.col("_held_at").isNull() | (F.col("arrived_at") < F.col("_held_at"))
         staged.where(wins).select(*cols).write.parquet(f"{self.root}/parts/p={new_part}")
@@ -266,9 +288,7 @@ class EventTable:
             )
             keep.write.parquet(f"{self.root}/parts/p={rewritten}")
             active.append(rewritten)
-        manifest = {"parts": sorted(active), "batches": sorted(batches | {batch_id})}
-        write_small_text(self.spark, f"{self.root}/versions/v={n}.json", json.dumps(manifest))
-        return True
+        return active
 
 
 def upsert_events(spark: SparkSession, table: EventTable, batch: DataFrame, batch_id: str) -> bool:
