@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.json import series_to_json
 from ..functions.numbers import truncating_div
 from ..functions.periods import day_label, quarter_label, year_label
-from ..session import broadcast_if_small, new_run_dir
+from ..session import broadcast_if_small, new_run_dir, run_jobs
 from ..sinks.series import write_series_text
 from . import reports
 
@@ -118,8 +118,7 @@ def build_report_series(
     inputs = report_inputs(purchases, tunes, watch)
     if stage_dir is not None:
         spark = purchases.sparkSession
-        for name, df in inputs.items():
-            df.write.parquet(f"{stage_dir}/{name}")
+        run_jobs([(lambda df=df, name=name: df.write.parquet(f"{stage_dir}/{name}")) for name, df in inputs.items()])
         inputs = {name: spark.read.parquet(f"{stage_dir}/{name}") for name in inputs}
     return series_from_inputs(inputs, broadcast_if_small(channels))
 
@@ -142,8 +141,14 @@ def export_series_text(spark: SparkSession, series: dict[str, DataFrame], out_di
         union = union.unionByName(p)
     union.write.partitionBy("report").parquet(stage)
     staged = spark.read.parquet(stage)
-    for name in series:
-        write_series_text(staged.where(F.col("report") == name).drop("report"), f"{out_dir.rstrip('/')}/{name}")
+    run_jobs(
+        [
+            (lambda name=name: write_series_text(
+                staged.where(F.col("report") == name).drop("report"), f"{out_dir.rstrip('/')}/{name}"
+            ))
+            for name in series
+        ]
+    )
     names = spark.createDataFrame([(n,) for n in series], "report string")
     counts = staged.groupBy("report").agg(F.count(F.lit(1)).alias("lines"))
     return names.join(counts, "report", "left").select(

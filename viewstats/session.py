@@ -64,3 +64,17 @@ def cluster_settings(input_bytes: int, executor_cores: int, target_partition_byt
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
+
+
+def run_jobs(actions: list, max_workers: int = 8) -> list:
+    """Run independent Spark actions (zero-argument callables that each
+    write or collect one result) from a small pool of driver threads, so
+    Spark can schedule their tasks side by side.  Returns their results in
+    order; the first failure is raised after all actions finished."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+    return [f.result() for f in futures]
