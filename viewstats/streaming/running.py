@@ -61,7 +61,20 @@ def run_until_caught_up(
     finish: BatchFn | None = None,
     name: str = "result",
 ) -> None:
-    """Run ``stream`` over everything available now, then stop.
+    """Run ``stream`` over everything available now, then stop (see
+    ``start_until_caught_up``)."""
+    start_until_caught_up(stream, state_dir, output_mode, finish, name).awaitTermination()
+
+
+def start_until_caught_up(
+    stream: DataFrame,
+    state_dir: str,
+    output_mode: str = "complete",
+    finish: BatchFn | None = None,
+    name: str = "result",
+):
+    """Start ``stream`` over everything available now; it stops by itself
+    once caught up.  Returns the running query.
 
     Each micro-batch's output (after ``finish``) is written to a new folder
     ``<state_dir>/<name>/batch=<id>.<attempt>``; progress is checkpointed in
@@ -73,14 +86,13 @@ def run_until_caught_up(
         result = finish(batch) if finish else batch
         result.write.parquet(f"{out_dir}/batch={batch_id:012d}.{attempt_token()}")
 
-    query = (
+    return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{state_dir}/checkpoint-{name}")
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
 
 
 def current_result(spark: SparkSession, state_dir: str, schema: T.StructType, name: str = "result") -> DataFrame:
@@ -171,9 +183,14 @@ def stream_hourly_channel_tunes(spark: SparkSession, source: str, state_dir: str
 def stream_channel_change_totals(spark: SparkSession, source: str, state_dir: str, max_files: int | None = None) -> DataFrame:
     """Records and distinct devices per bucket.  A streaming query holds one
     aggregation, so the two measures run as two queries over the same
-    source and are joined on their (small) per-bucket results."""
-    run_until_caught_up(watch_record_counts(read_log_stream(spark, source, max_files)), state_dir, name="records")
-    run_until_caught_up(devices_online(read_log_stream(spark, source, max_files)), state_dir, name="devices")
+    source, side by side, and are joined on their (small) per-bucket
+    results."""
+    queries = [
+        start_until_caught_up(watch_record_counts(read_log_stream(spark, source, max_files)), state_dir, name="records"),
+        start_until_caught_up(devices_online(read_log_stream(spark, source, max_files)), state_dir, name="devices"),
+    ]
+    for query in queries:
+        query.awaitTermination()
     records = current_result(spark, state_dir, T.StructType.fromDDL("bucket string, record_count bigint"), "records")
     devices = current_result(spark, state_dir, T.StructType.fromDDL("bucket string, device_count bigint"), "devices")
     return records.join(devices, "bucket", "left").select(
