@@ -50,7 +50,7 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as piece numbers: doc_id, lang, source, pieces, n_pieces."""
-    encoded = docs.select("doc_id", "lang", "source", pieces.encode_text(spark, jobs.vocabulary(), F.col("text")).alias("pieces"))
+    encoded = docs.select("doc_id", "lang", "source", pieces.encode_text(spark, jobs.vocabulary(), F.col("text"))["pieces"].alias("pieces"))
     return encoded.withColumn("n_pieces", F.size("pieces"))
 
 

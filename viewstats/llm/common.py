@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,19 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_pieces(texts: pd.Series, room: int = 1 << 21) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of about ``room`` characters; a longer text makes its own."""
+    piece, size = [], 0
+    for text in texts:
+        piece.append(text)
+        size += len(text or "")
+        if size >= room:
+            yield piece
+            piece, size = [], 0
+    if piece:
+        yield piece
+
+
 def tokens(text: str) -> list[str]:
     """The lower-case words of ``text`` without punctuation around them."""
     words = [w.strip(_PUNCTUATION) for w in text.lower().split()]

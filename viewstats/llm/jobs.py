@@ -98,10 +98,8 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``restored`` says whether decoding the pieces gives the text again; a null text counts as empty.
     """
-    model = vocabulary()
-    encoded = table(spark, tables_dir, "documents").select("doc_id", "text", pieces.encode_text(spark, model, F.col("text")).alias("pieces"))
-    restored = pieces.decode_pieces(spark, model, F.col("pieces")) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), restored.alias("restored"))
+    encoded = table(spark, tables_dir, "documents").select("doc_id", pieces.encode_text(spark, vocabulary(), F.col("text")).alias("e"))
+    return encoded.select("doc_id", "e.pieces", F.size("e.pieces").alias("n_pieces"), "e.restored")
 
 
 def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:

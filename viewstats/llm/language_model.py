@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import saved, word_hashes
+from .common import in_pieces, saved, word_hashes
 
 # Bytes of context.  Fewer than eight, as a context and its next byte form one 64-bit number.
 ORDER = 4
@@ -46,19 +46,6 @@ def text_grams(text: str | None) -> np.ndarray:
     return grams
 
 
-def in_pieces(texts: pd.Series, room: int = 1 << 21) -> Iterator[list[str | None]]:
-    """The texts in order, in lists of about ``room`` characters; a longer text makes its own."""
-    piece, size = [], 0
-    for text in texts:
-        piece.append(text)
-        size += len(text or "")
-        if size >= room:
-            yield piece
-            piece, size = [], 0
-    if piece:
-        yield piece
-
-
 def counted(documents: DataFrame) -> DataFrame:
     """Counts over all texts: ``kind`` (0 words, 1 bytes in context), ``entry``, ``n``."""
 

@@ -26,6 +26,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from .common import in_pieces
+
 SPACE = "▁"
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
@@ -46,13 +48,20 @@ class PieceTransducer:
         self.spelled_bytes = [
             bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode() for p in spec.pieces]
         self.unknown = next(i for i, p in enumerate(spec.pieces) if p.type == UNKNOWN)
-        self.beginnings = {p[:i] for p in self.ids for i in range(1, len(p) + 1)}
+        self.longest = max(map(len, self.ids), default=1)
+        # States of the transducer: letter to next state; "" holds the piece that ends there.
+        self.start: dict = {}
+        for piece in self.ids:
+            state = self.start
+            for letter in piece:
+                state = state.setdefault(letter, {})
+            state[""] = piece
         # The text may be cut where no piece reaches across: before a run of
         # marks, and between letters and other signs if no piece mixes them.
         mixed = any(re.search(r"[^\W\d_][^\w▁]|[^\w▁][^\W\d_]", p) for p in self.ids)
         self.parts = re.compile(r"▁*[^▁]+|▁+" if mixed else r"▁*(?:[\w]+|[^\w▁]+)|▁+")
-        self.apart = lru_cache(1 << 18)(self.stay_apart)
-        self.cut = lru_cache(1 << 19)(self.shortest_path)
+        self.apart = lru_cache(1 << 17)(self.stay_apart)
+        self.cut = lru_cache(1 << 18)(self.shortest_path)
 
     def normalise(self, text: str) -> str:
         text = text.replace(" ", SPACE)
@@ -60,12 +69,17 @@ class PieceTransducer:
 
     def merged(self, text: str) -> list[str]:
         """The pieces left when the best neighbours are merged until none can be."""
+        weight = self.weights.get
         parts = list(text)
-        while len(parts) > 1:
-            weight, i = min((self.weights.get(parts[i] + parts[i + 1], np.inf), i) for i in range(len(parts) - 1))
-            if weight == np.inf:
-                break
+        joined = [weight(a + b, np.inf) for a, b in zip(parts, parts[1:])]
+        while joined and (least := min(joined)) < np.inf:
+            i = joined.index(least)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del joined[i]
+            if i:
+                joined[i - 1] = weight(parts[i - 1] + parts[i], np.inf)
+            if i < len(joined):
+                joined[i] = weight(parts[i] + parts[i + 1], np.inf)
         return parts
 
     def stay_apart(self, left: str, right: str) -> bool:
@@ -75,11 +89,13 @@ class PieceTransducer:
     def arcs(self, text: str, start: int) -> list[str]:
         """Pieces that the text offers from ``start`` on, the longest last; an unknown character stands alone."""
         found = []
-        end = start + 1
-        while end <= len(text) and (piece := text[start:end]) in self.beginnings:
-            if piece in self.ids:
-                found.append(piece)
-            end += 1
+        state = self.start
+        for letter in text[start:start + self.longest]:
+            state = state.get(letter)
+            if state is None:
+                break
+            if "" in state:
+                found.append(state[""])
         return found if found and len(found[0]) == 1 else [text[start], *found]
 
     def shortest_path(self, text: str) -> tuple[int, ...]:
@@ -151,14 +167,21 @@ def read_model(path: str) -> bytes:
 
 
 def encode_text(spark: SparkSession, model: bytes, text: Column) -> Column:
-    """The piece numbers of every whole text, as array<int>; none for a null or empty text."""
+    """struct(pieces array<int>, restored boolean) for every whole text; a null text counts as empty.
+
+    ``restored`` says whether decoding the pieces gives the text again, which
+    fails only if the text itself holds the mark that stands for a space.
+    """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("pieces array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         transducer = compiled(shared.value)
         for texts in batches:
-            yield pd.Series([np.array(transducer.encode(t), np.int32) for t in texts], dtype=object)
+            for some in in_pieces(texts):
+                ids = [transducer.encode(t) for t in some]
+                restored = [transducer.decode(i) == (t or "") for i, t in zip(ids, some)]
+                yield pd.DataFrame({"pieces": pd.Series([np.array(i, np.int32) for i in ids], dtype=object), "restored": restored})
 
     return encode(text)
 
