@@ -26,5 +26,5 @@ UNION ALL SELECT 'PurchaseResultBySeason', count(DISTINCT quarter) FROM purchase
 UNION ALL SELECT 'PurchaseResultByDay', count(DISTINCT day) FROM purchases
 UNION ALL SELECT 'ProgramWatchedResultChannelChange', count(DISTINCT f[2]) FROM usable WHERE log_name = 'watch'
 UNION ALL SELECT 'ProgramWatchedResultTime', count(DISTINCT f[2]) FROM usable WHERE log_name = 'watch'
-UNION ALL SELECT 'ChannelTuneResultChannelWatched', count(DISTINCT f[5]) FROM usable WHERE log_name = 'tune' AND f[5] IN (SELECT channel_id FROM dim)
+UNION ALL SELECT 'ChannelTuneResultChannelWatched', count(DISTINCT f[5]) FROM good WHERE log_name = 'tune' AND f[5] IN (SELECT channel_id FROM dim)
 UNION ALL SELECT 'ChannelTuneResultDeviceOnline', count(DISTINCT f[2]) FROM usable WHERE log_name = 'tune'

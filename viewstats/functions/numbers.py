@@ -70,3 +70,25 @@ def truncating_div(column_name: str, divisor: int) -> Column:
     """Exact 64-bit integer division truncating toward zero (``-1999 div
     1000`` is ``-1``); null stays null."""
     return F.expr(f"`{column_name}` div {int(divisor)}")
+
+
+def amount_sums(amount: Column | str) -> list[Column]:
+    """Aggregates ``amount_sum`` and ``amount_rest`` that add up any doubles.
+
+    Usual amounts are summed as decimals, exactly and in any order.  What a
+    ``decimal(28,10)`` cannot hold (1e18 and more, NaN, infinities) is summed
+    as doubles beside them, so that no amount is lost."""
+    value = _col(amount)
+    usual = value.try_cast("decimal(28,10)")
+    return [F.sum(usual).alias("amount_sum"), F.sum(F.when(usual.isNull(), value)).alias("amount_rest")]
+
+
+def sum_amount_sums() -> list[Column]:
+    """Aggregates that add up rows of ``amount_sums`` again."""
+    return [F.sum("amount_sum").cast("decimal(38,10)").alias("amount_sum"), F.sum("amount_rest").alias("amount_rest")]
+
+
+def total_amount() -> Column:
+    """The total of ``amount_sum`` and ``amount_rest`` as a double; null if no amount is known."""
+    usual, rest = F.col("amount_sum").cast("double"), F.col("amount_rest")
+    return F.when(usual.isNotNull() & rest.isNotNull(), usual + rest).otherwise(F.coalesce(usual, rest))

@@ -387,7 +387,8 @@ def export_reports_from_landed_lines(spark: SparkSession, tables_dir: str) -> Da
 
     Besides the layout checks of ``validate_log_lines``, lines whose day or
     hour labels the reports cannot order are quarantined as ``bad_label``,
-    so that damaged text sets a line aside instead of failing the export."""
+    so that damaged text sets a line aside instead of failing the export.
+    The channel ranking needs no label and counts such tune lines."""
     run = new_run_dir(spark, "landed-reports")
     lines = t.log_lines(spark, tables_dir)
     first = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
@@ -398,7 +399,7 @@ def export_reports_from_landed_lines(spark: SparkSession, tables_dir: str) -> Da
     good = staged.where(F.col("reason").isNull())
     series = export.build_report_series(
         landed.typed_purchase_rows(good.where(F.col("log_name") == "purchase")),
-        landed.typed_tune_rows(good.where(F.col("log_name") == "tune")),
+        landed.tune_rows_for_reports(staged),
         landed.typed_watch_rows(good.where(F.col("log_name") == "watch")),
         _dim(spark, tables_dir),
         stage_dir=f"{run}/report-inputs",

@@ -58,6 +58,7 @@ def repeated_event_summary(log: DataFrame, log_name: str) -> DataFrame:
 
 def approx_distinct_devices(*logs: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """One row: estimated distinct non-null ``device_id`` texts over all
-    given logs together (an id in several logs counts once)."""
+    given logs together (an id in several logs counts once).  Sketches pass over empty text, so
+    each id gets a letter before it."""
     ids = reduce(DataFrame.unionByName, [lg.select("device_id") for lg in logs])
-    return ids.agg(F.hll_sketch_estimate(F.hll_sketch_agg("device_id", lg_k)).cast("bigint").alias("devices"))
+    return ids.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("d"), "device_id"), lg_k)).cast("bigint").alias("devices"))

@@ -2,9 +2,9 @@
 
 Input columns: ``purchased_at`` (local time text) and ``amount`` (double).
 Every row counts, repeated rows included; rows without a purchase time are
-left out.  Amounts are summed as ``decimal(38,10)`` per day and then per
-quarter or year, so totals are exact and independent of row order; refunds
-are included.
+left out.  Amounts are summed as decimals per day and then per quarter or
+year, so totals are exact and independent of row order; amounts beyond any
+decimal are added as doubles.  Refunds are included.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numbers import amount_sums, sum_amount_sums, total_amount
 from ..functions.periods import day_label, quarter_label, year_label
 from ..functions.times import dashed_local_to_epoch_ms
 
@@ -32,15 +33,15 @@ def derive_period_labels(purchases: DataFrame) -> DataFrame:
 
 
 def daily_partials(purchases: DataFrame) -> DataFrame:
-    """``(day, purchase_count, amount_sum decimal)`` over rows with a
+    """``(day, purchase_count, amount_sum, amount_rest)`` over rows with a
     purchase time.  Quarters and years are derived from these per-day rows,
     so label parsing runs once per distinct day instead of once per row,
     and the totals stay exact because decimal sums add up."""
     return (
         purchases.where(F.col("purchased_at").isNotNull())
-        .select(day_label("purchased_at").alias("day"), F.col("amount").try_cast("decimal(38,10)").alias("amount"))
+        .select(day_label("purchased_at").alias("day"), "amount")
         .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("purchase_count"), F.sum("amount").alias("amount_sum"))
+        .agg(F.count(F.lit(1)).alias("purchase_count"), *amount_sums("amount"))
     )
 
 
@@ -49,7 +50,7 @@ def _label(grain: str):
 
 
 def _final(df: DataFrame, key: str) -> DataFrame:
-    return df.select(key, F.col("purchase_count").cast("bigint"), F.col("amount_sum").cast("double").alias("total_amount"))
+    return df.select(key, F.col("purchase_count").cast("bigint"), total_amount().alias("total_amount"))
 
 
 def purchases_by(purchases: DataFrame, grain: str) -> DataFrame:
@@ -57,8 +58,8 @@ def purchases_by(purchases: DataFrame, grain: str) -> DataFrame:
     days = daily_partials(purchases)
     if grain == "day":
         return _final(days, "day")
-    coarse = days.select(_label(grain).alias(grain), "purchase_count", "amount_sum").groupBy(grain).agg(
-        F.sum("purchase_count").alias("purchase_count"), F.sum("amount_sum").alias("amount_sum")
+    coarse = days.select(_label(grain).alias(grain), "purchase_count", "amount_sum", "amount_rest").groupBy(grain).agg(
+        F.sum("purchase_count").alias("purchase_count"), *sum_amount_sums()
     )
     return _final(coarse, grain)
 
@@ -82,10 +83,10 @@ def purchases_period_rollup(purchases: DataFrame) -> DataFrame:
     expand into their quarter and year and are summed again, which touches
     one row per distinct day."""
     days = daily_partials(purchases).select(
-        "day", quarter_label("day").alias("quarter"), year_label("day").alias("year"), "purchase_count", "amount_sum"
+        "day", quarter_label("day").alias("quarter"), year_label("day").alias("year"), "purchase_count", "amount_sum", "amount_rest"
     )
     agg = days.groupingSets([["day"], ["quarter"], ["year"]], "day", "quarter", "year").agg(
-        F.sum("purchase_count").alias("purchase_count"), F.sum("amount_sum").alias("amount_sum"), F.grouping_id().alias("gid")
+        F.sum("purchase_count").alias("purchase_count"), *sum_amount_sums(), F.grouping_id().alias("gid")
     )
     # grouping_id bits are (day, quarter, year); a set bit means "rolled up".
     grain = F.when(F.col("gid") == 3, "day").when(F.col("gid") == 5, "quarter").otherwise("year")
@@ -93,7 +94,7 @@ def purchases_period_rollup(purchases: DataFrame) -> DataFrame:
         grain.alias("grain"),
         F.coalesce("day", "quarter", "year").alias("period"),
         F.col("purchase_count").cast("bigint"),
-        F.col("amount_sum").cast("double").alias("total_amount"),
+        total_amount().alias("total_amount"),
     )
 
 
@@ -127,11 +128,12 @@ def purchases_by_product(purchases: DataFrame) -> DataFrame:
     the shuffle on the product code."""
     return (
         purchases.where(F.col("product_code").isNotNull())
-        .select("product_code", "device_id", F.col("amount").try_cast("decimal(38,10)").alias("amount"))
+        .select("product_code", "device_id", "amount")
         .groupBy("product_code")
         .agg(
             F.count(F.lit(1)).alias("purchase_count"),
             F.count_distinct("device_id").alias("devices"),
-            F.sum("amount").cast("double").alias("total_amount"),
+            *amount_sums("amount"),
         )
+        .select("product_code", "purchase_count", "devices", total_amount().alias("total_amount"))
     )

@@ -48,11 +48,12 @@ def devices_online(tunes: DataFrame) -> DataFrame:
 def approx_devices_online(tunes: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """``(bucket, device_count)`` estimated with an HLL sketch per bucket.
     Sketches are built map-side and merged, so no device list is shuffled;
-    small buckets are counted exactly by the sketch's list mode."""
+    small buckets are counted exactly by the sketch's list mode.  Sketches pass over
+    empty text, so each id gets a letter before it."""
     return (
         tunes.where(F.col("bucket").isNotNull())
         .groupBy("bucket")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("device_id", lg_k)).alias("device_count"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("d"), "device_id"), lg_k)).alias("device_count"))
     )
 
 

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..folders import attempt_token, is_committed, list_children, read_small_text, write_small_text
-from ..functions.periods import day_label
+from ..functions.numbers import sum_amount_sums, total_amount
 from ..operators.events import dedupe_events
+from ..operators.purchases import daily_partials, purchases_by_day
 from ..sources.landed import LOG_NAMES, classify_lines, write_split
 
 
@@ -63,8 +64,10 @@ class LandedFileLoader:
         return self.spark.read.parquet(*self._paths("manifest", batches))
 
     def load(self, lines: DataFrame) -> int | None:
-        """Load the files of ``lines`` (``log_lines`` rows) not loaded yet.
+        """Load the lines of ``lines`` (``log_lines`` rows) not loaded yet.
 
+        Of a file delivered again only the first delivery counts, but that may
+        come in several portions; lines of it that were not seen before are loaded.
         Returns the committed batch number, or None if nothing was new."""
         done = self.committed_batches()
         number = int(re.match(r"batch=(\d+)", done[-1]).group(1)) + 1 if done else 1
@@ -72,10 +75,15 @@ class LandedFileLoader:
         first = lines.groupBy("file_name").agg(F.min("arrived_at").alias("first_arrival"))
         loaded = self.loaded_files()
         if loaded is not None:
-            first = first.join(loaded.select("file_name"), "file_name", "left_anti")
+            known = loaded.groupBy("file_name").agg(F.min("arrived_at").alias("known_arrival"))
+            first = first.join(known, "file_name", "left").select(
+                "file_name", F.coalesce("known_arrival", "first_arrival").alias("first_arrival"))
         deliveries = lines.join(
             first.withColumnRenamed("first_arrival", "arrived_at"), ["file_name", "arrived_at"], "left_semi"
         )
+        if loaded is not None:
+            held = self.spark.read.parquet(*self._paths("staged", done)).select("file_name", "line_no")
+            deliveries = deliveries.join(held, ["file_name", "line_no"], "left_anti")
         staged_path = f"{self.root}/staged/{batch}"
         classify_lines(deliveries).write.parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
@@ -172,6 +180,11 @@ def arrival_batches(log: DataFrame, unit: str = "quarter") -> list[tuple[str, ob
     return [(s.strftime("%Y%m%d%H%M%S"), s, e) for s, e in zip(starts, ends)]
 
 
+def still_open(batches: list[tuple[str, object, object]], merged: set[str]) -> list[tuple[str, object, object]]:
+    """The batches from the newest merged one on; earlier periods are over."""
+    return [b for b in batches if not merged or b[0] >= max(merged)]
+
+
 def arrival_batch(log: DataFrame, start, end) -> DataFrame:
     """Rows of ``log`` that arrived in ``[start, end)``; plain range bounds
     on ``arrived_at`` reach the Parquet scan as pushed filters."""
@@ -232,8 +245,10 @@ class EventTable:
         return self._read_parts(parts).drop("p") if parts else None
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge one batch; a batch already merged is skipped.  Returns True
-        if a new version was committed.
+        """Merge one batch.  Returns True if a new version was committed.
+
+        A batch that was merged before may have grown since; only rows that
+        the table lacks, or holds a later copy of, make a new version.
 
         The manifest records the latest arrival in the table.  A batch that
         arrived no earlier than that (the usual case, batches taken in
@@ -241,8 +256,6 @@ class EventTable:
         are appended, with one anti-join against the held ids.  Otherwise the
         general path also moves ids the batch holds earlier copies of."""
         version, parts, batches, latest = self._manifest()
-        if batch_id in batches:
-            return False
         n = version + 1
         token = attempt_token()
         cols = batch.columns
@@ -254,22 +267,27 @@ class EventTable:
         newest = max(known) if known else None
         candidates = dedupe_events(batch)
         active = list(parts)
-        if not parts or bounds["lo"] is None or (latest is not None and bounds["lo"] >= latest):
+        if batch_id in batches:
+            active = self._merge_out_of_order(candidates, cols, parts, n, token, new_part)
+            if active is None:
+                return False
+        elif not parts or bounds["lo"] is None or (latest is not None and bounds["lo"] >= latest):
             if parts:
                 held_ids = self._read_parts(parts).select("event_id")
                 candidates = candidates.join(held_ids, "event_id", "left_anti")
             candidates.select(*cols).write.parquet(f"{self.root}/parts/p={new_part}")
             active.append(new_part)
         else:
-            active = self._merge_out_of_order(candidates, cols, parts, n, token, new_part)
+            active = self._merge_out_of_order(candidates, cols, parts, n, token, new_part) or parts
         manifest = {"parts": sorted(active), "batches": sorted(batches | {batch_id}), "latest_arrival_us": newest}
         write_small_text(self.spark, f"{self.root}/versions/v={n}.json", json.dumps(manifest))
         return True
 
     def _merge_out_of_order(
         self, candidates: DataFrame, cols: list[str], parts: list[str], n: int, token: str, new_part: str
-    ) -> list[str]:
-        """General merge: the batch may hold earlier copies of held ids."""
+    ) -> list[str] | None:
+        """General merge: the batch may hold earlier copies of held ids.
+        Returns the active parts, or None if the table holds all of it already."""
         held = self._read_parts(parts).select(
             "event_id", F.col("arrived_at").alias("_held_at"), F.col("p").alias("_held_in")
         )
@@ -277,6 +295,8 @@ class EventTable:
         candidates.join(held, "event_id", "left").write.parquet(stage)
         staged = self.spark.read.parquet(stage)
         wins = F.col("_held_at").isNull() | (F.col("arrived_at") < F.col("_held_at"))
+        if staged.where(wins).isEmpty():
+            return None
         staged.where(wins).select(*cols).write.parquet(f"{self.root}/parts/p={new_part}")
         moved = staged.where(F.col("_held_at").isNotNull() & (F.col("arrived_at") < F.col("_held_at")))
         touched = sorted(r[0] for r in moved.select("_held_in").distinct().collect())
@@ -293,63 +313,49 @@ class EventTable:
 
 def upsert_events(spark: SparkSession, table: EventTable, batch: DataFrame, batch_id: str) -> bool:
     """Merge ``batch`` into the table keyed by ``event_id``: new ids are
-    inserted, an existing id keeps its earliest-arrived row.  A batch
-    already merged is skipped.  Returns True if a version was written."""
+    inserted, an existing id keeps its earliest-arrived row.  Returns True if
+    a version was written, False if the table held all of the batch."""
     return table.merge(batch, batch_id)
 
 
 def upsert_tune_events(spark: SparkSession, tunes: DataFrame, state_dir: str, unit: str = "quarter") -> DataFrame:
     """Replay the tune log as arrival batches into an event table keyed by
-    ``event_id`` and return the final table."""
+    ``event_id`` and return the final table.  The newest merged period may
+    have grown since the last call, so it is always taken again."""
     table = EventTable(spark, state_dir)
-    for batch_id, start, end in arrival_batches(tunes, unit):
+    for batch_id, start, end in still_open(arrival_batches(tunes, unit), table.merged_batches()):
         upsert_events(spark, table, arrival_batch(tunes, start, end), batch_id)
-    return table.current()
-
-
-def _daily_partials(purchases: DataFrame) -> DataFrame:
-    return (
-        purchases.where(F.col("purchased_at").isNotNull())
-        .select(day_label("purchased_at").alias("day"), F.col("amount").try_cast("decimal(38,10)").alias("amount"))
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("purchase_count"), F.sum("amount").alias("amount_sum"))
-    )
+    current = table.current()
+    return tunes.limit(0) if current is None else current
 
 
 def merge_daily_totals(spark: SparkSession, table: VersionedTable, batch: DataFrame, batch_id: str) -> bool:
-    """Add one batch of purchase rows to the per-day totals table; a batch
-    already merged is not added again."""
-    if batch_id in table.merged_batches():
-        return False
-    delta = _daily_partials(batch)
+    """Put one batch of purchase rows into the per-day totals.  The table
+    keeps the totals of every batch apart, and a batch taken again replaces
+    its own, so it may have grown and still counts once."""
+    merged = daily_partials(batch).withColumn("batch", F.lit(batch_id))
     current = table.current()
-    if current is None:
-        merged = delta
-    else:
-        both = current.alias("c").join(delta.alias("d"), "day", "full_outer")
-        amount = F.when(
-            F.col("c.amount_sum").isNull() & F.col("d.amount_sum").isNull(), F.lit(None).cast("decimal(38,10)")
-        ).otherwise(F.coalesce("c.amount_sum", F.lit(0)) + F.coalesce("d.amount_sum", F.lit(0)))
-        merged = both.select(
-            "day",
-            (F.coalesce("c.purchase_count", F.lit(0)) + F.coalesce("d.purchase_count", F.lit(0))).alias("purchase_count"),
-            amount.cast("decimal(38,10)").alias("amount_sum"),
-        )
+    if current is not None:
+        merged = merged.unionByName(current.where(F.col("batch") != batch_id))
     table.commit(merged, batch_id)
     return True
 
 
-def daily_totals_view(table: VersionedTable) -> DataFrame:
-    """``(day, purchase_count, total_amount)`` of the current version."""
-    return table.current().select(
-        "day", F.col("purchase_count").cast("bigint"), F.col("amount_sum").cast("double").alias("total_amount")
-    )
+def daily_totals_view(table: VersionedTable) -> DataFrame | None:
+    """``(day, purchase_count, total_amount)`` of the current version, or None before the first merge."""
+    current = table.current()
+    if current is None:
+        return None
+    days = current.groupBy("day").agg(F.sum("purchase_count").alias("purchase_count"), *sum_amount_sums())
+    return days.select("day", "purchase_count", total_amount().alias("total_amount"))
 
 
 def merge_daily_purchase_totals(spark: SparkSession, purchases: DataFrame, state_dir: str, unit: str = "quarter") -> DataFrame:
     """Replay the purchase log as arrival batches into per-day totals and
-    return the final table."""
+    return the final table.  The newest merged period may have grown since
+    the last call, so it is always taken again."""
     table = VersionedTable(spark, state_dir)
-    for batch_id, start, end in arrival_batches(purchases, unit):
+    for batch_id, start, end in still_open(arrival_batches(purchases, unit), table.merged_batches()):
         merge_daily_totals(spark, table, arrival_batch(purchases, start, end), batch_id)
-    return daily_totals_view(table)
+    view = daily_totals_view(table)
+    return purchases_by_day(purchases.limit(0)) if view is None else view

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.numbers import truncating_div
-from ..functions.periods import day_label
 from ..folders import attempt_token, is_committed, list_children
+from ..functions.numbers import total_amount, truncating_div
+from ..operators.purchases import daily_partials
 from ..plans.incremental import LandedFileLoader
 from ..plans.reports import rank_named_channels
 from ..session import broadcast_if_small
@@ -104,12 +104,7 @@ def current_result(spark: SparkSession, state_dir: str, schema: T.StructType, na
 # --- the running aggregates ------------------------------------------------------
 
 def purchases_by_day(stream: DataFrame) -> DataFrame:
-    return (
-        stream.where(F.col("purchased_at").isNotNull())
-        .select(day_label("purchased_at").alias("day"), F.col("amount").try_cast("decimal(38,10)").alias("amount"))
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("purchase_count"), F.sum("amount").cast("double").alias("total_amount"))
-    )
+    return daily_partials(stream).select("day", "purchase_count", total_amount().alias("total_amount"))
 
 
 def channel_tune_counts(stream: DataFrame) -> DataFrame:
