@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import saved
@@ -11,9 +11,10 @@ from .common import saved
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node of ``edges`` (columns ``a`` and ``b``).
 
-    In each round every node joins the neighbour that comes first in an order
-    drawn anew for the round, and the graph shrinks to the joined nodes; long
-    chains shrink by a constant factor.  ``component`` is one of the nodes.
+    In each round every node joins its neighbour of most links, or itself, and
+    the graph shrinks to the joined nodes.  A star is done in one round; ties
+    are broken by lot, so that long chains shrink by a constant factor.
+    ``component`` is one of the nodes.
     Each round is written to the session's work folder.
     """
     edges = saved(edges.where("a != b").select("a", "b").distinct(), "component-edges")
@@ -22,11 +23,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         turn += 1
 
-        def rank(c: str) -> Column:
-            return F.struct(F.xxhash64(F.lit(turn), c).alias("order"), F.col(c).alias("node"))
-
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        joined = saved(both.groupBy("a").agg(F.min(F.least(rank("a"), rank("b")))["node"].alias("to")), "component-joined")
+        degree = both.groupBy("a").agg(F.count("*").alias("links"))
+        rank = F.struct(-F.col("links"), F.xxhash64(F.lit(turn), "b"), F.col("b").alias("node"))
+        near = both.unionAll(degree.select("a", F.col("a").alias("b"))).join(degree.withColumnRenamed("a", "b"), "b")
+        joined = saved(near.groupBy("a").agg(F.min(rank)["node"].alias("to")), "component-joined")
         labels = saved(
             labels.join(joined.withColumnRenamed("a", "component"), "component", "left")
             .select("node", F.coalesce("to", "component").alias("component")), "component-labels")
