@@ -70,3 +70,13 @@ def test_event_summary_combines_before_shuffles(spark, small_tables):
     assert text.count("Exchange hashpartitioning") == 2
     first_exchange = text.index("Exchange hashpartitioning")
     assert "HashAggregate" in text[first_exchange:] and "partial_count" in text[first_exchange:]
+
+
+def test_switches_read_the_log_once(spark, small_tables):
+    plan = jobs.channel_switches_per_bucket(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
+def test_active_days_use_hash_aggregates(spark, small_tables):
+    plan = jobs.device_active_days(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan

@@ -113,7 +113,7 @@ def test_landed_files(spark, odd_tables, tmp_path):
 
 
 def test_landed_text_files(spark, tmp_path):
-    from viewstats.sources.landed import lines_of_whole_files
+    from viewstats.sources.landed import read_landed_text
 
     # Made-up landed files with one damaged line per log; a second watch
     # file lands after the first run and the restart picks up only it.
@@ -132,7 +132,7 @@ def test_landed_text_files(spark, tmp_path):
     (root / "watch" / "20130102" / "b.csv").write_text("r9,8,0,d9,p,5\n", encoding="utf-8")
     again = {r["log_name"]: tuple(r)[1:] for r in running.stream_landed_text(spark, str(root), state, 1).collect()}
     assert again == {"tune": (1, 1, 1), "watch": (2, 2, 1)}
-    batch = lines_of_whole_files(spark.read.option("recursiveFileLookup", "true").text(str(root), wholetext=True), str(root))
+    batch = read_landed_text(spark, str(root))
     assert sorted(r["file_name"] for r in batch.select("file_name").distinct().collect()) == [
         "tune/20130101/a.csv", "watch/20130101/b.csv", "watch/20130102/b.csv"
     ]

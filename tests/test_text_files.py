@@ -97,3 +97,49 @@ def test_work_folder_follows_session_setting(spark):
     root = work_root(spark)
     assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
     assert new_run_dir(spark, "x").startswith(root + "/x/run-")
+
+
+def test_lines_are_numbered_across_blocks(spark, tmp_path):
+    lines = [f"r{i},2013-1-1,x,d{i % 7},5" for i in range(3000)]
+    (tmp_path / "a.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        got = read_log_text(spark, str(tmp_path), "tune")
+        assert [r["line"] for r in got.orderBy("line_no").collect()] == lines
+        assert got.agg(F.min("line_no"), F.max("line_no")).first()[:] == (1, 3000)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_command_line_export_from_text_logs(spark, tmp_path):
+    from viewstats.__main__ import main
+    from viewstats.plans.export import REPORT_NAMES
+
+    # Made-up logs: each holds a damaged line, and some day labels are unusable.
+    def purchase(day):
+        return f"r,1,buy,d1,p,5.0,CNY,7,card,ok,north,{day} 10:00:00.000"
+
+    logs = {
+        "tune.csv": ["r1,2013-1-1,t,d1,5", "r2,oops,t,d2,5", "r3,2013-1-1,t,d2,6\r", "r4"],
+        "watch.csv": ["r1,7,0,d1,p,7200000", "r2,x,0,d1,p,7200000", "r3,7,0,d1,p,1.5"],
+        "purchase.csv": [purchase("2013-3-7"), purchase("2013-3-x"), purchase("2013-y-1"), "r"],
+        "channels.tsv": ["5\tNews", "6\tFilm\r"],
+    }
+    landing, out = tmp_path / "landing", tmp_path / "reports"
+    landing.mkdir()
+    for name, lines in logs.items():
+        (landing / name).write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
+    for _ in range(2):
+        main(["export-landed", "--landing", str(landing), "--out", str(out)])
+        assert sorted(p.name for p in out.iterdir()) == sorted(REPORT_NAMES)
+        text = {n: [r["line"] for r in read_series_text(spark, str(out / n)).collect()] for n in REPORT_NAMES}
+        assert text == {
+            "PurchaseResultByYear": ["2013,3"],
+            "PurchaseResultBySeason": ["2013-1,2"],
+            "PurchaseResultByDay": ["2013-3-7,1"],
+            "ProgramWatchedResultChannelChange": ["7,1"],
+            "ProgramWatchedResultTime": ["7,2"],
+            "ChannelTuneResultChannelWatched": ["News,2", "Film,1"],
+            "ChannelTuneResultDeviceOnline": ["2013-1-1,2"],
+        }

@@ -5,7 +5,9 @@
 
 ``export-reports`` writes the seven ``label,value`` report folders under
 ``--out`` (replacing earlier output of the same names); ``export-landed``
-does the same from the raw landed lines; ``ingest`` loads newly landed files
+does the same from raw lines, those of the ``log_lines`` table or of the text
+files in a ``--landing`` folder (``tune.csv``, ``watch.csv``, ``purchase.csv``,
+``channels.tsv``); ``ingest`` loads newly landed files
 (from the ``log_lines`` table or a ``--landing`` folder of text files) into
 the state folder ``--state`` and can be run again as files arrive;
 ``query`` runs one query and prints its first rows.
@@ -19,10 +21,10 @@ import inspect
 from pyspark.sql import SparkSession
 
 from . import jobs
-from .plans import export, incremental
+from .plans import export, incremental, landed_reports
 from .session import new_run_dir
 from .sources import tables as t
-from .sources.landed import lines_of_whole_files
+from .sources.landed import first_deliveries, read_landed_text
 
 
 def _query_names() -> list[str]:
@@ -38,7 +40,10 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--tables", required=True)
     rep.add_argument("--out", required=True)
     landed = sub.add_parser("export-landed", help="write the seven reports from landed lines")
-    landed.add_argument("--tables", required=True)
+    raw = landed.add_mutually_exclusive_group(required=True)
+    raw.add_argument("--tables", help="folder holding the log_lines and channel_list tables")
+    raw.add_argument("--landing", help="folder of raw text logs and the channel file")
+    landed.add_argument("--out", required=True)
     ing = sub.add_parser("ingest", help="load newly landed files into a state folder")
     source = ing.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder holding the log_lines table")
@@ -61,11 +66,16 @@ def main(argv: list[str] | None = None) -> None:
         )
         export.export_series_text(spark, series, args.out).show(truncate=False)
     elif args.command == "export-landed":
-        jobs.export_reports_from_landed_lines(spark, args.tables).show(truncate=False)
+        if args.landing:
+            written = landed_reports.export_reports_from_text_logs(spark, args.landing, args.out)
+            written.groupBy("report").count().show(truncate=False)
+        else:
+            lines = first_deliveries(t.log_lines(spark, args.tables))
+            channels = jobs.read_channel_dim(spark, args.tables)
+            landed_reports.export_reports_from_lines(spark, lines, channels, args.out).show(truncate=False)
     elif args.command == "ingest":
         if args.landing:
-            files = spark.read.option("recursiveFileLookup", "true").text(args.landing, wholetext=True)
-            lines = lines_of_whole_files(files, args.landing)
+            lines = read_landed_text(spark, args.landing)
         else:
             lines = t.log_lines(spark, args.tables)
         incremental.ingest_landed_files(spark, lines, args.state).show(truncate=False)

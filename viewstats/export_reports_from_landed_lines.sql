@@ -11,19 +11,19 @@ good AS (
 usable AS (
   SELECT * FROM good WHERE
     (log_name = 'tune' AND list_bool_and(list_transform(string_split(f[2], '-'), lambda p: TRY_CAST(p AS BIGINT) IS NOT NULL AND regexp_full_match(p, '[+-]?[0-9]+'))))
-    OR (log_name = 'watch' AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL)
-    OR (log_name = 'purchase' AND list_bool_and(list_transform(string_split(day, '-'), lambda p: TRY_CAST(p AS BIGINT) IS NOT NULL AND regexp_full_match(p, '[+-]?[0-9]+'))) AND regexp_full_match(split_part(day, '-', 2), '[+-]?[0-9]+')
-        AND TRY_CAST(split_part(day, '-', 2) AS INTEGER) IS NOT NULL)),
-purchases AS (SELECT day, split_part(day, '-', 1) AS year,
-                     split_part(day, '-', 1) || '-' || ((split_part(day, '-', 2)::INT - 1) // 3 + 1)::VARCHAR AS quarter
-              FROM usable WHERE log_name = 'purchase'),
+    OR (log_name = 'watch' AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL)),
+purchases AS (SELECT day, split_part(day, '-', 1) AS year, split_part(day, '-', 2) AS month,
+                     regexp_full_match(year, '[+-]?[0-9]+') AND TRY_CAST(year AS BIGINT) IS NOT NULL AS year_ok,
+                     regexp_full_match(month, '[+-]?[0-9]+') AND TRY_CAST(month AS INTEGER) IS NOT NULL AS month_ok,
+                     list_bool_and(list_transform(string_split(day, '-'), lambda p: TRY_CAST(p AS BIGINT) IS NOT NULL AND regexp_full_match(p, '[+-]?[0-9]+'))) AS day_ok
+              FROM good WHERE log_name = 'purchase'),
 dim AS (
   SELECT f[1] AS channel_id, arg_max(f[2], line_no) AS channel_name
   FROM (SELECT line_no, string_split(regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), chr(9)) AS f FROM channel_list)
   GROUP BY 1)
-SELECT 'PurchaseResultByYear' AS report, count(DISTINCT year) AS lines FROM purchases
-UNION ALL SELECT 'PurchaseResultBySeason', count(DISTINCT quarter) FROM purchases
-UNION ALL SELECT 'PurchaseResultByDay', count(DISTINCT day) FROM purchases
+SELECT 'PurchaseResultByYear' AS report, count(DISTINCT year) AS lines FROM purchases WHERE year_ok
+UNION ALL SELECT 'PurchaseResultBySeason', count(DISTINCT year || '-' || ((TRY_CAST(month AS INTEGER) - 1) // 3 + 1)::VARCHAR) FROM purchases WHERE year_ok AND month_ok
+UNION ALL SELECT 'PurchaseResultByDay', count(DISTINCT day) FROM purchases WHERE day_ok
 UNION ALL SELECT 'ProgramWatchedResultChannelChange', count(DISTINCT f[2]) FROM usable WHERE log_name = 'watch'
 UNION ALL SELECT 'ProgramWatchedResultTime', count(DISTINCT f[2]) FROM usable WHERE log_name = 'watch'
 UNION ALL SELECT 'ChannelTuneResultChannelWatched', count(DISTINCT f[5]) FROM good WHERE log_name = 'tune' AND f[5] IN (SELECT channel_id FROM dim)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .numbers import int_or_fail, long_or_fail
+from .numbers import int_or_fail, int_or_null, is_long_text, long_or_fail
 from .text import split_keep_inner
 
 
@@ -44,6 +44,20 @@ def quarter_label(day: Column | str) -> Column:
     )
 
 
+def readable_label(label: Column | str) -> Column:
+    """The label, or null if one of its dash-separated parts is no integer."""
+    lab = _col(label)
+    parts = split_keep_inner(lab, "-")
+    return F.when((F.size(parts) > 0) & F.forall(parts, is_long_text), lab)
+
+
+def readable_quarter_label(day: Column | str) -> Column:
+    """``quarter_label``, or null if the year or the month is no integer."""
+    d = _col(day)
+    month = int_or_null(F.get(split_keep_inner(d, "-"), 1))
+    return quarter_label(F.when(readable_label(year_label(d)).isNotNull() & month.isNotNull(), d))
+
+
 def trunc_div(num: Column, den: int) -> Column:
     """Integer division of a 32-bit value truncating toward zero (-1 div 3 is
     0), as SQL's ``div``."""
@@ -74,6 +88,8 @@ __all__ = [
     "day_label",
     "year_label",
     "quarter_label",
+    "readable_label",
+    "readable_quarter_label",
     "period_order_key",
     "period_order_columns",
     "trunc_div",

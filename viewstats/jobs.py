@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .functions.json import series_to_json as _series_to_json
 from .operators import events, purchases, tunes, viewing
-from .plans import export, incremental, reports
+from .plans import export, incremental, landed_reports, reports
 from .session import broadcast_if_small, new_run_dir
 from .sinks import series as series_sink
 from .sources import channels as channel_source
@@ -383,28 +383,9 @@ def channel_ranking_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_reports_from_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven reports straight from landed lines: each file's earliest
-    delivery, malformed lines quarantined, the rest typed and reported.
-
-    Besides the layout checks of ``validate_log_lines``, lines whose day or
-    hour labels the reports cannot order are quarantined as ``bad_label``,
-    so that damaged text sets a line aside instead of failing the export.
-    The channel ranking needs no label and counts such tune lines."""
-    run = new_run_dir(spark, "landed-reports")
-    lines = t.log_lines(spark, tables_dir)
-    first = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-    deliveries = lines.join(first, ["file_name", "arrived_at"], "left_semi")
-    landed.classify_lines_for_reports(deliveries).write.parquet(f"{run}/classified")
-    staged = spark.read.parquet(f"{run}/classified")
-    landed.quarantined_lines(staged).write.parquet(f"{run}/quarantine")
-    good = staged.where(F.col("reason").isNull())
-    series = export.build_report_series(
-        landed.typed_purchase_rows(good.where(F.col("log_name") == "purchase")),
-        landed.tune_rows_for_reports(staged),
-        landed.typed_watch_rows(good.where(F.col("log_name") == "watch")),
-        _dim(spark, tables_dir),
-        stage_dir=f"{run}/report-inputs",
-    )
-    return export.export_series_text(spark, series, f"{run}/reports")
+    delivery, malformed lines quarantined, the rest typed and reported."""
+    lines = landed.first_deliveries(t.log_lines(spark, tables_dir))
+    return landed_reports.export_reports_from_lines(spark, lines, _dim(spark, tables_dir), new_run_dir(spark, "reports"))
 
 
 # --- streams ------------------------------------------------------------------------

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.periods import period_order_key, quarter_label, year_label
+from ..functions.periods import period_order_columns, quarter_label, year_label
 from ..functions.times import compact_local_to_epoch_ms
+from ..session import broadcast_if_small
 from .events import dedupe_events
 
 # Rank error of the arrival-lag quantile sketches is 1 / accuracy = 0.0005,
@@ -93,14 +94,11 @@ def devices_online_rollup(tunes: DataFrame) -> DataFrame:
 
     Distinct pairs are formed first; each pair then expands into its three
     period labels and is counted once per period, so a device online on many
-    days of a quarter counts once for the quarter."""
+    days of a quarter counts once for the quarter.  Labels are parsed once per
+    bucket, not per pair."""
     pairs = distinct_bucket_devices(tunes)
-    labelled = pairs.select(
-        "device_id",
-        F.col("bucket").alias("day"),
-        quarter_label("bucket").alias("quarter"),
-        year_label("bucket").alias("year"),
-    )
+    periods = _buckets(tunes).select("bucket", quarter_label("bucket").alias("quarter"), year_label("bucket").alias("year"))
+    labelled = pairs.join(broadcast_if_small(periods), "bucket").withColumnRenamed("bucket", "day")
     agg = labelled.groupingSets([["day"], ["quarter"], ["year"]], "day", "quarter", "year").agg(
         F.count_distinct("device_id").alias("device_count"), F.grouping_id().alias("gid")
     )
@@ -111,21 +109,33 @@ def devices_online_rollup(tunes: DataFrame) -> DataFrame:
     )
 
 
+def _buckets(tunes: DataFrame) -> DataFrame:
+    """The distinct buckets in which a known device was online."""
+    return tunes.where(F.col("bucket").isNotNull() & F.col("device_id").isNotNull()).select("bucket").distinct()
+
+
 def device_active_days(tunes: DataFrame) -> DataFrame:
     """Per device: distinct buckets, tune count and first and last bucket in
     period order.  Counts per (device, bucket) come first, so the per-device
-    step sees at most one row per bucket even for a very busy box."""
+    step sees at most one row per bucket even for a very busy box.  Buckets are
+    numbered in period order once, and devices compare the numbers."""
     per_bucket = (
         tunes.where(F.col("bucket").isNotNull() & F.col("device_id").isNotNull())
         .groupBy("device_id", "bucket")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    key = period_order_key("bucket")
-    return per_bucket.groupBy("device_id").agg(
+    in_order = Window.orderBy(*period_order_columns("bucket"))
+    places = broadcast_if_small(_buckets(tunes).select("bucket", F.row_number().over(in_order).alias("place")))
+    devices = per_bucket.join(places, "bucket").groupBy("device_id").agg(
         F.count(F.lit(1)).alias("active_buckets"),
         F.sum("n").alias("tunes"),
-        F.min(key)["label"].alias("first_bucket"),
-        F.max(key)["label"].alias("last_bucket"),
+        F.min("place").alias("first"),
+        F.max("place").alias("last"),
+    )
+    first = places.select(F.col("place").alias("first"), F.col("bucket").alias("first_bucket"))
+    last = places.select(F.col("place").alias("last"), F.col("bucket").alias("last_bucket"))
+    return devices.join(first, "first").join(last, "last").select(
+        "device_id", "active_buckets", "tunes", "first_bucket", "last_bucket"
     )
 
 
@@ -154,35 +164,34 @@ def channel_switches_per_bucket(tunes: DataFrame) -> DataFrame:
 
     Events are first reduced to one per ``event_id`` (earliest arrival).  A
     device's events are ordered by ``event_time`` then ``event_id``.  To keep
-    one busy box from landing in a single task, the previous event is found
-    in two levels: inside each (device, local hour) chunk with ``lag``, and
-    for the first event of a chunk from the last channel of the device's
-    previous chunk.  Chunks are ordered by the hour prefix of the event
-    time, which is consistent with the text order of the full time.
+    one busy box from landing in a single task, switches are first counted
+    inside each (device, local hour) chunk, which leaves one row per chunk and
+    bucket.  A device's rows then meet in time order, and the first event of
+    each chunk is compared with the last one before it.  Chunks are named by the
+    hour prefix of the event time, which agrees with the text order of the full
+    time.
     """
     kept = dedupe_events(tunes).where(
         F.col("event_time").isNotNull() & F.col("device_id").isNotNull() & F.col("channel_id").isNotNull()
-    ).select("event_id", "bucket", "event_time", "device_id", "channel_id", F.substring("event_time", 1, 10).alias("chunk"))
+    ).select("bucket", "device_id", F.substring("event_time", 1, 10).alias("chunk"),
+             F.struct("event_time", "event_id", "channel_id").alias("event"))
 
-    in_chunk = Window.partitionBy("device_id", "chunk").orderBy("event_time", "event_id")
-    events = kept.withColumn("prev_in_chunk", F.lag("channel_id").over(in_chunk))
-
-    chunk_last = events.groupBy("device_id", "chunk").agg(
-        F.max_by("channel_id", F.struct("event_time", "event_id")).alias("last_channel")
-    )
-    by_device = Window.partitionBy("device_id").orderBy("chunk")
-    chunk_prev = chunk_last.select(
-        "device_id", "chunk", F.lag("last_channel").over(by_device).alias("prev_chunk_channel")
+    in_chunk = Window.partitionBy("device_id", "chunk").orderBy("event")
+    moved = F.lag("event.channel_id").over(in_chunk) != F.col("event.channel_id")
+    chunks = kept.withColumn("moved", moved).groupBy("device_id", "chunk", "bucket").agg(
+        F.count_if("moved").alias("moves"), F.min("event").alias("first"), F.max("event").alias("last")
     )
 
-    prev = F.coalesce("prev_in_chunk", "prev_chunk_channel")
-    switched = events.join(chunk_prev, ["device_id", "chunk"], "left").select(
-        "bucket", "device_id", (prev.isNotNull() & (prev != F.col("channel_id"))).cast("int").alias("switch")
-    )
+    by_device = Window.partitionBy("device_id").orderBy("first")
+    before = F.max("last").over(by_device.rowsBetween(Window.unboundedPreceding, -1))
+    opens = ~F.lag("chunk").over(by_device).eqNullSafe(F.col("chunk"))
+    linked = chunks.select("bucket", "device_id", "moves", "first", before.alias("before"), opens.alias("opens"))
+    crossing = F.col("opens") & F.coalesce(F.col("before.channel_id") != F.col("first.channel_id"), F.lit(False))
     return (
-        switched.where(F.col("bucket").isNotNull())
+        linked.where(F.col("bucket").isNotNull())
         .groupBy("bucket")
-        .agg(F.sum("switch").cast("bigint").alias("switches"), F.count_distinct("device_id").alias("devices"))
+        .agg(F.sum(F.col("moves") + crossing.cast("int")).cast("bigint").alias("switches"),
+             F.count_distinct("device_id").alias("devices"))
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json import series_to_json
 from ..functions.numbers import truncating_div
-from ..functions.periods import day_label, quarter_label, year_label
+from ..functions.periods import day_label, quarter_label, readable_label, readable_quarter_label, year_label
 from ..session import broadcast_if_small, new_run_dir, run_jobs
 from ..sinks.series import write_series_text
 from . import reports
@@ -29,7 +29,7 @@ REPORT_NAMES = (
 )
 
 
-def report_inputs(purchases: DataFrame, tunes: DataFrame, watch: DataFrame) -> dict[str, DataFrame]:
+def report_inputs(purchases: DataFrame, tunes: DataFrame, watch: DataFrame, skip_unreadable: bool = False) -> dict[str, DataFrame]:
     """The three shared aggregates behind the seven reports, one scan of
     each log:
 
@@ -40,15 +40,19 @@ def report_inputs(purchases: DataFrame, tunes: DataFrame, watch: DataFrame) -> d
       rows (``gid`` 1 for the pairs, 6 for the channels);
     * ``watch_counts`` ``(bucket, device_id, n, seconds)``: watch records and
       whole seconds per (bucket, device).
+
+    A purchase whose period label cannot be read fails the job; with
+    ``skip_unreadable`` it is left out of that grain only.
     """
     per_day = (
         purchases.where(F.col("purchased_at").isNotNull())
         .groupBy(day_label("purchased_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    labelled = per_day.select(
-        "day", quarter_label("day").alias("quarter"), year_label("day").alias("year"), "n"
-    )
+    day, quarter, year = F.col("day"), quarter_label("day"), year_label("day")
+    if skip_unreadable:
+        day, quarter, year = readable_label(day), readable_quarter_label("day"), readable_label(year)
+    labelled = per_day.select(day.alias("day"), quarter.alias("quarter"), year.alias("year"), "n")
     by_grain = labelled.groupingSets([["day"], ["quarter"], ["year"]], "day", "quarter", "year").agg(
         F.sum("n").alias("value"), F.grouping_id().alias("gid")
     )
@@ -56,7 +60,7 @@ def report_inputs(purchases: DataFrame, tunes: DataFrame, watch: DataFrame) -> d
         F.when(F.col("gid") == 3, "day").when(F.col("gid") == 5, "quarter").otherwise("year").alias("grain"),
         F.coalesce("day", "quarter", "year").alias("label"),
         "value",
-    )
+    ).where(F.col("label").isNotNull())
     tune_counts = tunes.groupingSets(
         [["bucket", "device_id"], ["channel_id"]], "bucket", "device_id", "channel_id"
     ).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
@@ -106,6 +110,7 @@ def build_report_series(
     watch: DataFrame,
     channels: DataFrame,
     stage_dir: str | None = None,
+    skip_unreadable: bool = False,
 ) -> dict[str, DataFrame]:
     """The seven series by output name.
 
@@ -115,7 +120,7 @@ def build_report_series(
     ``read_channel_dim``.  With ``stage_dir`` (a new folder) the three
     shared aggregates are written there once and every series reads them back, so each log is
     scanned once for all seven reports."""
-    inputs = report_inputs(purchases, tunes, watch)
+    inputs = report_inputs(purchases, tunes, watch, skip_unreadable)
     if stage_dir is not None:
         spark = purchases.sparkSession
         run_jobs([(lambda df=df, name=name: df.write.parquet(f"{stage_dir}/{name}")) for name, df in inputs.items()])

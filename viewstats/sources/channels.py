@@ -31,9 +31,9 @@ def read_channel_text(spark, path: str) -> DataFrame:
     """Read a channel list text file into ``(line_no, line)`` rows.
 
     The file is small (one row per channel), so it is read whole and its
-    lines numbered in file order; the empty piece after a final newline is
+    lines (ended by ``\\n``, ``\\r`` or both) numbered in file order; the empty piece after a final newline is
     not a line."""
-    text = spark.read.text(path, wholetext=True).select(F.split(F.col("value"), "\n").alias("pieces"))
+    text = spark.read.text(path, wholetext=True).select(F.split(F.col("value"), "\r\n|\n|\r").alias("pieces"))
     lines = text.select(F.size("pieces").alias("n"), F.posexplode("pieces").alias("pos", "line"))
     return lines.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == ""))).select(
         (F.col("pos") + 1).cast("int").alias("line_no"), "line"

@@ -27,7 +27,7 @@ from ..operators.purchases import daily_partials
 from ..plans.incremental import LandedFileLoader
 from ..plans.reports import rank_named_channels
 from ..session import broadcast_if_small
-from ..sources.landed import landed_text_stream
+from ..sources.landed import landed_text_stream, numbered_lines
 
 BatchFn = Callable[[DataFrame], DataFrame]
 
@@ -131,8 +131,8 @@ def watch_seconds(stream: DataFrame) -> DataFrame:
     )
 
 
-def watch_record_counts(stream: DataFrame) -> DataFrame:
-    return stream.where(F.col("bucket").isNotNull()).groupBy("bucket").agg(F.count(F.lit(1)).alias("record_count"))
+def watch_records_per_device(stream: DataFrame) -> DataFrame:
+    return stream.where(F.col("bucket").isNotNull()).groupBy("bucket", "device_id").agg(F.count(F.lit(1)).alias("n"))
 
 
 def hourly_channel_tunes(stream: DataFrame) -> DataFrame:
@@ -176,21 +176,15 @@ def stream_hourly_channel_tunes(spark: SparkSession, source: str, state_dir: str
 
 
 def stream_channel_change_totals(spark: SparkSession, source: str, state_dir: str, max_files: int | None = None) -> DataFrame:
-    """Records and distinct devices per bucket.  A streaming query holds one
-    aggregation, so the two measures run as two queries over the same
-    source, side by side, and are joined on their (small) per-bucket
-    results."""
-    queries = [
-        start_until_caught_up(watch_record_counts(read_log_stream(spark, source, max_files)), state_dir, name="records"),
-        start_until_caught_up(devices_online(read_log_stream(spark, source, max_files)), state_dir, name="devices"),
-    ]
-    for query in queries:
-        query.awaitTermination()
-    records = current_result(spark, state_dir, T.StructType.fromDDL("bucket string, record_count bigint"), "records")
-    devices = current_result(spark, state_dir, T.StructType.fromDDL("bucket string, device_count bigint"), "devices")
-    return records.join(devices, "bucket", "left").select(
-        "bucket", "record_count", F.coalesce("device_count", F.lit(0)).alias("device_count")
-    )
+    """Records and distinct devices per bucket.  The stream counts records per
+    (bucket, device); each micro-batch adds them up, so both measures always
+    describe the same input."""
+
+    def per_bucket(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("bucket").agg(F.sum("n").alias("record_count"), F.count("device_id").alias("device_count"))
+
+    run_until_caught_up(watch_records_per_device(read_log_stream(spark, source, max_files)), state_dir, finish=per_bucket)
+    return current_result(spark, state_dir, T.StructType.fromDDL("bucket string, record_count bigint, device_count bigint"))
 
 
 def stream_channel_ranking(
@@ -246,7 +240,7 @@ def stream_landed_text(spark: SparkSession, root: str, state_dir: str, max_files
     def load(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            loader.load(batch)
+            loader.load(numbered_lines(batch, root))
         finally:
             batch.unpersist()
 
