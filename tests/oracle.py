@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("tune_log", "watch_log", "purchase_log", "channel_list", "log_lines")
+TABLES = ("tune_log", "watch_log", "purchase_log", "channel_list", "log_lines", "currency_rates")
 
 
 def _spark_rows(df: DataFrame) -> list[tuple]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.json import series_to_json as _series_to_json
-from .operators import events, purchases, tunes, viewing
+from .operators import audience, events, purchases, tunes, viewing
 from .plans import export, incremental, landed_reports, reports
 from .session import broadcast_if_small, new_run_dir
 from .sinks import series as series_sink
@@ -452,3 +452,26 @@ def programme_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purchases_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase count, buying devices and amount total per product code."""
     return purchases.purchases_by_product(t.purchase_log(spark, tables_dir, "product_code", "device_id", "amount"))
+
+
+def device_tune_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune sessions per device and day: their number, total and longest length."""
+    return audience.device_tune_sessions(_tunes(spark, tables_dir, "device_id", "event_time"))
+
+
+def peak_concurrent_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most devices watching at one instant of each day, and when."""
+    return audience.peak_concurrent_viewers(_watch(spark, tables_dir, "start_ms", "device_id", "duration_ms"))
+
+
+def device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices by first active month that are still active in each later month."""
+    return audience.device_retention(
+        _tunes(spark, tables_dir, "device_id", "event_time"), _watch(spark, tables_dir, "device_id", "start_ms"))
+
+
+def daily_revenue_in_cny(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase revenue per day, converted at the rates of the day."""
+    return purchases.daily_revenue_in_cny(
+        t.purchase_log(spark, tables_dir, "event_id", "amount", "currency", "purchased_at", "arrived_at"),
+        t.read_table(spark, tables_dir, t.CURRENCY_RATES))

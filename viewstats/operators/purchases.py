@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.numbers import amount_sums, sum_amount_sums, total_amount
 from ..functions.periods import day_label, quarter_label, year_label
 from ..functions.times import dashed_local_to_epoch_ms
+from .events import dedupe_events
 
 GRAINS = ("day", "quarter", "year")
 
@@ -137,3 +139,32 @@ def purchases_by_product(purchases: DataFrame) -> DataFrame:
         )
         .select("product_code", "purchase_count", "devices", total_amount().alias("total_amount"))
     )
+
+
+def daily_revenue_in_cny(purchases: DataFrame, rates: DataFrame) -> DataFrame:
+    """``(day, purchases, revenue_cny, unconverted)`` per calendar day.
+
+    Each purchase counts once and is converted at its currency's latest quote
+    of that day or before; of several quotes for a day the highest ``quote_id``
+    holds.  Purchases without such a quote are counted as unconverted.  Amounts
+    are summed per day and currency first, so the quotes meet only those sums."""
+    text = day_label("purchased_at")
+    day = F.when(text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), text.try_cast("date"))
+    code = F.upper(F.trim("currency"))
+    sums = (
+        dedupe_events(purchases).where(F.col("amount").isNotNull() & day.isNotNull())
+        .groupBy(day.alias("day"), code.alias("currency"))
+        .agg(F.count(F.lit(1)).alias("n"), *amount_sums("amount"))
+    )
+    quotes = rates.groupBy(F.col("rate_day").cast("date").alias("day"), code.alias("currency")).agg(
+        F.max_by("cny_per_unit", "quote_id").alias("quote")
+    )
+    so_far = Window.partitionBy("currency").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    rate = F.when(F.col("currency") == "CNY", 1.0).otherwise(F.last("quote", ignorenulls=True).over(so_far))
+    priced = sums.join(quotes, ["day", "currency"], "full").withColumn("rate", rate).where(F.col("n").isNotNull())
+    known = F.col("rate").isNotNull()
+    return priced.groupBy(F.col("day").cast("string").alias("day")).agg(
+        F.sum(F.when(known, F.col("n")).otherwise(0)).alias("purchases"),
+        F.coalesce(F.sum(total_amount() * F.col("rate")), F.lit(0.0)).alias("revenue_cny"),
+        F.sum(F.when(known, 0).otherwise(F.col("n"))).alias("unconverted"),
+    )

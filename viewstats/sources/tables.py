@@ -13,6 +13,7 @@ WATCH_LOG = "watch_log"
 PURCHASE_LOG = "purchase_log"
 CHANNEL_LIST = "channel_list"
 LOG_LINES = "log_lines"
+CURRENCY_RATES = "currency_rates"
 
 TUNE_COLUMNS = ["event_id", "bucket", "event_time", "device_id", "channel_id", "arrived_at"]
 WATCH_COLUMNS = ["event_id", "bucket", "start_ms", "device_id", "program_id", "duration_ms", "arrived_at"]
