@@ -164,6 +164,19 @@ def test_language_model_matches_its_definition(spark):
         assert (10 ** model.log10_probability(np.arange(start, start + 256, dtype=np.uint64))).sum() == pytest.approx(1)
 
 
+def test_rare_byte_runs_count_in_the_score_of_a_text(spark):
+    texts = [(i, prose(i, 40)) for i in range(30)] + ODD
+    docs = documents(spark, texts)
+    learn = F.coalesce(F.col("doc_id") < 20, F.lit(False))
+    grams = np.concatenate([language_model.text_grams(t) for i, t in texts if i is not None and i < 20])
+    model = language_model.ByteModel([
+        (g, n.astype(float)) for g, n in (np.unique(grams & np.uint64((1 << 8 * (k + 1)) - 1), return_counts=True) for k in range(language_model.ORDER + 1))])
+    expected = sorted(model.log10_probability(language_model.text_grams(t)).sum() for _, t in texts)
+    for entries in (4, 200, 1 << 21):
+        got = language_model.score_texts(spark, docs, learn, entries=entries).collect()
+        assert sorted(r.score for r in got) == pytest.approx(expected)
+
+
 def test_main_text_leaves_the_furniture():
     page = """<html><head><title>t</title><style>p{}</style></head><body><header><h1>Site</h1></header><nav><a href="/">Home</a></nav>
     <div class="cookie-notice">We use cookies.</div><article><h1>A &amp; B</h1><p>First part,<br>with two   lines. It goes on.<p>Yes.</article>

@@ -6,10 +6,10 @@ followed it is looked for in the next shorter context, at the price of an
 escape, and bytes that the longer context would have offered are excluded
 there.  Beside it stands a plain model of single words.
 
-Both models rest on counts over all training texts, made and summed on the
-executors.  What is broadcast has a fixed bound: an entry must make up at least
-one ``entries``-th of all counts, and there can be at most ``entries`` of those.  Rarer
-words are looked up by a join.
+Both models rest on all counts over all training texts, made and summed on the
+executors.  What is broadcast, the common words and byte runs, has a fixed
+bound of ``entries`` each.  Rarer ones are looked up by a join, so the bound
+changes no score.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from .common import in_pieces, saved, word_hashes
 
 # Bytes of context.  Fewer than eight, as a context and its next byte form one 64-bit number.
 ORDER = 4
+# Contexts with the same last bytes, this many, are kept together; all shorter contexts are few.
+SHARED = 2
 # Stands before the first and after the last byte of a text; no UTF-8 text has it.
 EDGE = 0xFF
 END_TOKEN = word_hashes(["\n"]).view(np.int64)[0]
@@ -46,27 +48,70 @@ def text_grams(text: str | None) -> np.ndarray:
     return grams
 
 
-def counted(documents: DataFrame) -> DataFrame:
-    """Counts over all texts: ``kind`` (0 words, 1 bytes in context), ``entry``, ``n``."""
+def counted(documents: DataFrame, learn: Column) -> DataFrame:
+    """Counts over all texts: ``kind`` (0 words, 1 bytes in context), ``entry``, ``n`` (in training texts), ``met`` (in all).
+
+    Words that no training text holds are left out; bytes in context are all there.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for kind, numbers in ((0, text_tokens), (1, text_grams)):
-                for piece in in_pieces(batch["text"]):
-                    code, entry = pd.factorize(np.concatenate([numbers(t) for t in piece]))
-                    yield pd.DataFrame({"kind": kind, "entry": entry.view(np.int64), "n": np.bincount(code)})
+            for learned, texts in batch.groupby("learn")["text"]:
+                for kind, numbers in ((0, text_tokens), (1, text_grams)):
+                    for piece in in_pieces(texts):
+                        code, entry = pd.factorize(np.concatenate([numbers(t) for t in piece]))
+                        met = np.bincount(code)
+                        yield pd.DataFrame({"kind": kind, "entry": entry.view(np.int64), "n": met * int(learned), "met": met})
+
+    rows = documents.select("text", F.coalesce(learn, F.lit(False)).alias("learn"))
+    parts = rows.mapInPandas(count, "kind int, entry bigint, n bigint, met bigint")
+    return parts.groupBy("kind", "entry").agg(F.sum("n").alias("n"), F.sum("met").alias("met")).where("kind = 1 or n > 0")
+
+
+def known_contexts(grams: np.ndarray, n: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted numbers of ``length`` bytes of context and the next byte that occur in training, and how often."""
+    grams, n = grams[n > 0], n[n > 0]
+    keys, of = np.unique(grams & np.uint64((1 << 8 * (length + 1)) - 1), return_inverse=True)
+    return keys, np.bincount(of, n, len(keys))
 
-    parts = documents.select("text").mapInPandas(count, "kind int, entry bigint, n bigint")
-    return parts.groupBy("kind", "entry").agg(F.sum("n").alias("n"))
 
+def gram_scores(spark: SparkSession, counts: DataFrame) -> DataFrame:
+    """``entry``, ``met`` and ``value``, the log10 probability of the last byte, for all bytes in context of ``counts``.
 
-def known_contexts(counts: DataFrame, least: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For contexts of 0 to ``ORDER`` bytes, the numbers of context and next byte that occur ``least`` times, and how often."""
-    shorter = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("k"), F.col("entry").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("key")) for k in range(ORDER + 1)]))
-    sums = counts.select(shorter.alias("s"), "n").groupBy("s.k", "s.key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    found = sums.toPandas().sort_values(["k", "key"])
-    return [(f["key"].to_numpy().view(np.uint64), f["n"].to_numpy(float)) for f in (found[found["k"] == k] for k in range(ORDER + 1))]
+    A byte escapes only to contexts that end like its own.  So each group of
+    contexts with the same last ``SHARED`` bytes needs no counts but its own and
+    those of the shorter contexts, of which there are at most 256 ** ``SHARED``.
+    """
+    ending = F.col("entry").bitwiseAND(F.lit((1 << 8 * SHARED) - 1)).alias("entry")
+    ends = counts.groupBy(ending).agg(F.sum("n").alias("n")).toPandas()
+    ends = ends["entry"].to_numpy(np.int64).view(np.uint64), ends["n"].to_numpy(float)
+    shorter = spark.sparkContext.broadcast([known_contexts(*ends, k) for k in range(SHARED)])
+
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        grams, n = rows["entry"].to_numpy().view(np.uint64), rows["n"].to_numpy(float)
+        model = ByteModel(shorter.value + [known_contexts(grams, n, k) for k in range(SHARED, ORDER + 1)])
+        return pd.DataFrame({"entry": rows["entry"], "met": rows["met"], "value": model.log10_probability(grams)})
+
+    groups = max(64, counts.count() >> 17)
+    context = F.shiftright("entry", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    return counts.groupBy(F.pmod(F.xxhash64(context), F.lit(groups))).applyInPandas(score, "entry bigint, met bigint, value double")
+
+
+def is_common(scores: DataFrame, entries: int) -> Column:
+    """Whether a row of ``scores`` is among the most frequent, which are at most ``entries``.
+
+    They end where they cover 99.9 % of all occurrences, as few lookups are left then.
+    """
+    digits = F.length(F.bin("met"))
+    sizes = scores.groupBy(digits.alias("digits")).agg(F.count("*").alias("rows"), F.sum("met").alias("met")).orderBy(F.desc("digits")).collect()
+    least, rows, left = 65, 0, sum(r.met for r in sizes)
+    enough = left / 1000
+    for r in sizes:
+        rows += r.rows
+        if rows > entries or left <= enough:
+            break
+        least, left = r.digits, left - r.met
+    return digits >= least
 
 
 class ByteModel:
@@ -85,13 +130,6 @@ class ByteModel:
                 gone = np.array([np.bincount(of, low["n"][i], len(contexts)), kinds])
             self.levels.append({"keys": keys, "n": n, "of": of, "contexts": contexts, "total": total, "kinds": kinds, "gone": gone})
 
-    def text_scores(self, texts: list[str | None]) -> np.ndarray:
-        """The log10 probability of each text: the sum over its bytes and its end."""
-        grams = [text_grams(t) for t in texts]
-        code, distinct = pd.factorize(np.concatenate(grams))
-        starts = np.cumsum([0] + [len(g) for g in grams[:-1]])
-        return np.add.reduceat(self.log10_probability(distinct)[code], starts)
-
     def log10_probability(self, grams: np.ndarray) -> np.ndarray:
         """The log10 probability of the last byte of each number, given the bytes before it."""
         result = np.zeros(len(grams))
@@ -118,6 +156,12 @@ class ByteModel:
         return result
 
 
+def look_up(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are in the sorted ``known``, and where."""
+    at = np.minimum(np.searchsorted(known, wanted), max(0, len(known) - 1))
+    return known[at] == wanted if len(known) else np.zeros(len(wanted), bool), at
+
+
 def score_texts(spark: SparkSession, documents: DataFrame, learn: Column, entries: int = 1 << 21) -> DataFrame:
     """Scores of every whole text under models learned from the rows for which ``learn`` holds.
 
@@ -127,46 +171,57 @@ def score_texts(spark: SparkSession, documents: DataFrame, learn: Column, entrie
     bytes).  A null text counts as empty.  Repeated rows each get their score.
     With no training rows every token and byte is unseen.
     """
-    counts = saved(counted(documents.where(learn)), "language-counts")
+    counts = saved(counted(documents, learn), "language-counts")
     sums = {r.kind: r for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("size")).collect()}
     tokens, words = (sums[0].n, sums[0].size) if 0 in sums else (0, 0)
-    size = sums[1].n if 1 in sums else 0
     base = float(np.log10(tokens + words + 1))
 
     common = counts.where((F.col("kind") == 0) & (F.col("n") * entries >= tokens)).select("entry", "n").toPandas().sort_values("entry")
-    model = ByteModel(known_contexts(counts.where("kind = 1"), size / entries))
-    shared = spark.sparkContext.broadcast((common["entry"].to_numpy(), common["n"].to_numpy(), model.levels))
+    grams = saved(gram_scores(spark, counts.where("kind = 1")), "language-contexts")
+    usual = is_common(grams, entries)
+    near = grams.where(usual).select("entry", "value").toPandas().sort_values("entry")
+    shared = spark.sparkContext.broadcast(
+        (common["entry"].to_numpy(), common["n"].to_numpy(), near["entry"].to_numpy(np.int64).view(np.uint64), near["value"].to_numpy(float)))
 
-    @F.pandas_udf("n_tokens bigint, n_known bigint, logs double, score double, rare array<bigint>")
+    @F.pandas_udf("n_tokens bigint, n_known bigint, logs double, score double, words array<bigint>, grams array<bigint>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known, n, levels = shared.value
-        model = ByteModel([])
-        model.levels = levels
+        known, n, runs, values = shared.value
         for texts in batches:
-            scores = [model.text_scores(piece) for piece in in_pieces(texts)]
             rows = []
-            for text in texts:
-                own = text_tokens(text)
-                at = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
-                hit = known[at] == own if len(known) else np.zeros(len(own), bool)
-                rows.append((len(own), int(hit.sum()), float(np.log10(n[at[hit]] + 1.0).sum()), own[~hit]))
-            frame = pd.DataFrame(rows, columns=["n_tokens", "n_known", "logs", "rare"])
-            frame.insert(3, "score", np.concatenate(scores) if scores else [])
-            yield frame
-
-    # A row of its own for each document, and one for each of its rare words.
+            for piece in in_pieces(texts):
+                of_texts = [text_grams(t) for t in piece]
+                code, distinct = pd.factorize(np.concatenate(of_texts))
+                found, at = look_up(runs, distinct)
+                value = np.zeros(len(distinct))
+                value[found] = values[at[found]]
+                ends = np.cumsum([len(g) for g in of_texts])
+                for text, own_grams, codes in zip(piece, of_texts, np.split(code, ends[:-1])):
+                    own = text_tokens(text)
+                    hit, at = look_up(known, own)
+                    rows.append((len(own), int(hit.sum()), float(np.log10(n[at[hit]] + 1.0).sum()), float(value[codes].sum()),
+                                 own[~hit], own_grams[~found[codes]].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "logs", "score", "words", "grams"])
+
+    # A row of its own for each document (kind 2), and one for each of its rare words and byte runs.
     row = F.monotonically_increasing_id().alias("row")
     scored = documents.select(row, "doc_id", score(F.col("text")).alias("s"))
-    own = F.struct(F.col("row").alias("entry"), F.lit(True).alias("own"))
-    each = F.explode(F.concat(F.array(own), F.transform("s.rare", lambda w: F.struct(w.alias("entry"), F.lit(False).alias("own")))))
+
+    def part(kind: int, entry: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), entry.alias("entry"))
+
+    each = F.explode(F.concat(F.array(part(2, F.col("row"))), F.transform("s.words", lambda w: part(0, w)), F.transform("s.grams", lambda g: part(1, g))))
     parts = scored.select("row", "doc_id", "s.n_tokens", "s.n_known", "s.logs", "s.score", each.alias("part")).select(
-        "row", "doc_id", "part.*", *[F.when(F.col("part.own"), F.col(c)).alias(c) for c in ("n_tokens", "n_known", "logs", "score")])
-    rare = counts.where((F.col("kind") == 0) & (F.col("n") * entries < tokens)).select("entry", F.col("n").alias("times"))
-    met = ~F.col("own") & F.col("times").isNotNull()
-    joined = parts.join(rare, "entry", "left").groupBy("row", "doc_id").agg(
+        "row", "doc_id", "part.*", *[F.when(F.col("part.kind") == 2, F.col(c)).alias(c) for c in ("n_tokens", "n_known", "logs", "score")])
+    rare = counts.where((F.col("kind") == 0) & (F.col("n") * entries < tokens)).select("kind", "entry", F.log10(F.col("n") + 1).alias("value"))
+    rare = rare.unionAll(grams.where(~usual).select(F.lit(1).alias("kind"), "entry", "value"))
+
+    def added(kind: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("value"))), F.lit(0.0))
+
+    joined = parts.join(rare, ["kind", "entry"], "left").groupBy("row", "doc_id").agg(
         F.max("n_tokens").alias("n_tokens"),
-        (F.max("n_known") + F.count_if(met)).alias("n_known"),
-        (F.max("logs") + F.coalesce(F.sum(F.when(met, F.log10(F.col("times") + 1))), F.lit(0.0))).alias("logs"),
-        F.max("score").alias("score"))
+        (F.max("n_known") + F.count_if((F.col("kind") == 0) & F.col("value").isNotNull())).alias("n_known"),
+        (F.max("logs") + added(0)).alias("logs"),
+        (F.max("score") + added(1)).alias("score"))
     return joined.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                          (F.col("logs") - F.col("n_tokens") * base).alias("base_score"), "score")
