@@ -134,6 +134,20 @@ def test_benchmark_passages_are_found_with_changed_words(spark):
     assert decontamination.mark_contamination(spark, docs, bench.limit(0)).where("size(matches) > 0").count() == 0
 
 
+def test_equal_ends_beyond_a_changed_word_belong_to_the_overlap():
+    item = [f"w{i}" for i in range(15)]
+    index = decontamination.SeedIndex([(1, " ".join(item))])
+    for place in range(1, 14):
+        copy = [*item[:place], "other", *item[place + 1:]]
+        assert decontamination.find_matches("before it " + " ".join(copy) + " after", index, 13, 0.8) == [(1, 2, 15, 14)]
+    for seed in range(200):
+        rng = random.Random(seed)
+        equal = np.array([rng.random() < 0.75 for _ in range(rng.randrange(1, 30))])
+        stretches = [j - i for j in range(len(equal) + 1) for i in range(j) if equal[i] and equal[j - 1] and 5 * equal[i:j].sum() >= 4 * (j - i)]
+        start, length, same = decontamination.best_overlap(equal, 0.8)
+        assert (length, same) == (max(stretches, default=0), equal[start:start + length].sum())
+
+
 def test_pieces_match_the_library_and_restore_the_text():
     import sentencepiece
 

@@ -64,12 +64,20 @@ class SeedIndex:
 
 
 def best_overlap(equal: np.ndarray, similarity: float) -> tuple[int, int, int]:
-    """The stretch with the most equal words beyond ``similarity`` of its length: start, length, equal words."""
-    gain = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - similarity, -similarity))])
-    low = np.minimum.accumulate(gain)
-    end = int(np.argmax(gain - low))
-    start = int(np.argmin(gain[:end + 1]))
-    return start, end - start, int(equal[start:end].sum())
+    """The longest stretch from one equal word to another in which the share of equal words is at least ``similarity``.
+
+    Returns its start, length and equal words.
+    """
+    places = np.flatnonzero(equal)
+    if not len(places):
+        return 0, 0, 0
+    # Equal words beyond the share asked for, up to the start and the end of each equal word.
+    before = np.arange(len(places)) - similarity * places
+    after = before + 1 - similarity
+    first = np.searchsorted(-np.minimum.accumulate(before), -after - 1e-9)
+    length = places + 1 - places[first]
+    last = int(np.argmax(length))
+    return int(places[first[last]]), int(length[last]), int(last + 1 - first[last])
 
 
 def find_matches(text: str | None, index: SeedIndex, min_words: int, similarity: float) -> list[tuple[int, int, int, int]]:
