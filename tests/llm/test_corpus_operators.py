@@ -199,6 +199,15 @@ def test_main_text_leaves_the_furniture():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p>") == ""
 
 
+def test_lists_and_tables_stay_without_an_article():
+    shown = [prose(i, 80) for i in range(5)], [prose(i, 8) for i in range(10, 20)], [prose(i, 3) for i in range(20, 32)]
+    paragraphs, items, cells = ("".join(f"<{tag}>{t}</{tag}>" for t in texts) for tag, texts in zip(("p", "li", "td"), shown))
+    for tag in ("main", "div", "section", "article"):
+        for text in (paragraphs, f"<div>{paragraphs}</div>"):
+            page = f"<html><body><nav><a href='/'>Home</a></nav><{tag}>{text}<ul>{items}</ul><table><tr>{cells}</tr></table></{tag}></body></html>"
+            assert html_text.main_text(page).split("\n\n") == sum(shown, [])
+
+
 def test_urls_are_judged_by_the_longest_rule_then_by_patterns(spark):
     urls = {"http://a.b.net/x": "block", "https://WWW.example.NET/en/1?q": "allow", "http://xexample.net/en/": "block", "http://example.com/de/1": "block",
             "http://x.org/fr/#a": "allow", "http://free-bets.example.com/en/": "block", "http://freebets.example.com/en/": "allow", "no url": "allow", None: "allow"}

@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import pandas as pd
 from pyspark.sql import Column
@@ -102,10 +103,27 @@ def blocks(page: str) -> list[tuple[str, str, int, int, bool]]:
     return found
 
 
-def family(path: str) -> str:
-    """The path whose members are smoothed together: the article around it, else its parent."""
-    before, article, _ = path.partition("/article")
-    return before + article if article else path.rpartition("/")[0]
+def families(found: list[tuple[str, str, int, int, bool]]) -> dict[str, str]:
+    """For every path, the one whose members are smoothed together with it.
+
+    That is the article around it.  On a page whose text is mostly outside
+    articles, it is the element around all text that is not mostly links.
+    All other paths are smoothed with their siblings.
+    """
+    sizes: dict[str, list[int]] = {}
+    for path, text, linked, *_ in found:
+        of = sizes.setdefault(path, [0, 0])
+        of[0] += len(text)
+        of[1] += linked
+    articles = sum(size for path, (size, _) in sizes.items() if "/article" in path)
+    stated = articles > sum(size for size, _ in sizes.values()) / 2
+    plain = {path for path, (size, linked) in sizes.items() if linked < size / 2}
+    shared = "/".join(commonprefix([path.split("/")[:-1] for path in plain]))
+    chosen = {}
+    for path in sizes:
+        before, article, _ = path.partition("/article")
+        chosen[path] = before + article if article else shared if path in plain and not stated else path.rpartition("/")[0]
+    return chosen
 
 
 def path_scores(found: list[tuple[str, str, int, int, bool]]) -> dict[str, float]:
@@ -116,14 +134,15 @@ def path_scores(found: list[tuple[str, str, int, int, bool]]) -> dict[str, float
         of[0] += max(0, len(text) - linked)
         of[1] += len(STOPS.findall(text)) if linked < len(text) / 2 else 0
         of[2] += 1 + tags
+    family = families(found)
     near: dict[str, list[float]] = {}
     for path, of in sums.items():
-        total = near.setdefault(family(path), [0.0, 0.0, 0.0])
+        total = near.setdefault(family[path], [0.0, 0.0, 0.0])
         for i in range(3):
             total[i] += of[i]
     scores = {}
     for path, of in sums.items():
-        length, stops, tags = (2 * a + b for a, b in zip(of, near[family(path)]))
+        length, stops, tags = (2 * a + b for a, b in zip(of, near[family[path]]))
         scores[path] = length / tags * (1 + stops / tags)
     return scores
 
