@@ -199,6 +199,15 @@ def test_main_text_leaves_the_furniture():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p>") == ""
 
 
+def test_a_wrapper_is_no_furniture_whatever_its_class():
+    text = [prose(i, 60) for i in range(4)]
+    body = "".join(f"<p>{t}</p>" for t in text)
+    rest = '<div class="sidebar"><p>Other things, briefly.</p></div><div id="comments"><p>Great post, really.</p></div>'
+    for name in ("no-sidebar", "with-sidebar", "has-header"):
+        for inner in (f"<article>{body}</article>{rest}", f"<main>{body}{rest}</main>", body + rest, f"<main><div class='{name}'><article>{body}</article></div></main>{rest}"):
+            assert html_text.main_text(f'<html><body><div class="{name}">{inner}</div></body></html>').split("\n\n") == text
+
+
 def test_lists_and_tables_stay_without_an_article():
     shown = [prose(i, 80) for i in range(5)], [prose(i, 8) for i in range(10, 20)], [prose(i, 3) for i in range(20, 32)]
     paragraphs, items, cells = ("".join(f"<{tag}>{t}</{tag}>" for t in texts) for tag, texts in zip(("p", "li", "td"), shown))

@@ -43,27 +43,30 @@ STOPS = re.compile(r"[.,;:!?…。、，！？]")
 def blocks(page: str) -> list[tuple[str, str, int, int, bool]]:
     """The blocks of shown text in page order: path, text, characters in links, number of tags in it, furniture or not."""
     found: list[tuple[str, str, int, int, bool]] = []
-    stack: list[tuple[str, bool]] = []
+    holders: list[list[tuple[str, int]]] = []
+    stack: list[tuple[str, bool, str, int]] = []
     parts: list[str] = []
     linked = tags = at = 0
-    where, outside = "", False
+    where, outside, within = "", False, []
 
     def end_block() -> None:
         nonlocal linked, tags
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             found.append((where, text, linked, tags, outside))
+            holders.append(within)
         parts.clear()
         linked = tags = 0
 
     def add(text: str) -> None:
-        nonlocal linked, where, outside
+        nonlocal linked, where, outside, within
         if text and not (stack and stack[-1][0] in HIDDEN):
             if not parts or not "".join(parts).strip():
-                where = "/".join(name for name, _ in stack if name not in INLINE)
-                outside = any(marked for _, marked in stack)
+                where = "/".join(name for name, *_ in stack if name not in INLINE)
+                outside = any(furniture for _, furniture, *_ in stack)
+                within = [(kind, place) for *_, kind, place in stack if kind]
             parts.append(text)
-            linked += len(text) * any(name == "a" for name, _ in stack)
+            linked += len(text) * any(name == "a" for name, *_ in stack)
 
     while tag := TAG.search(page, at):
         add(page[at:tag.start()])
@@ -77,7 +80,7 @@ def blocks(page: str) -> list[tuple[str, str, int, int, bool]]:
         elif name == "br":
             parts.append(" ")
         if tag[1]:
-            if any(name == x for x, _ in stack):
+            if any(name == x for x, *_ in stack):
                 while stack.pop()[0] != name:
                     pass
         elif name not in VOID and not tag[3].endswith("/"):
@@ -89,18 +92,40 @@ def blocks(page: str) -> list[tuple[str, str, int, int, bool]]:
                         break
                     if stack[i][0] not in INLINE:
                         break
-            inner = any(x in ("article", "main") for x, _ in stack)
+            inner = any(x in ("article", "main") for x, *_ in stack)
             names = " ".join(v.strip("\"'") for v in NAMED.findall(tag[3]))
             names = re.sub("header", "", names, flags=re.I) if inner else names
-            marked = name in FURNITURE or name == "header" and not inner or (
-                name not in ("html", "body", "article", "main") and bool(MARKS.search(names)))
-            stack.append((name, marked))
+            furniture = name in FURNITURE or name == "header" and not inner
+            kind = name if name in ("article", "main") else "marked" if name not in ("html", "body") and MARKS.search(names) else ""
+            stack.append((name, furniture, kind, at))
             if name in HIDDEN:
                 close_at = re.compile(rf"</{name}\b", re.I).search(page, at)
                 at = close_at.start() if close_at else len(page)
     add(page[at:])
     end_block()
-    return found
+    marked = marked_elements(found, holders)
+    return [(*block[:4], block[4] or not marked.isdisjoint(within)) for block, within in zip(found, holders)]
+
+
+def marked_elements(found: list[tuple[str, str, int, int, bool]], holders: list[list[tuple[str, int]]]) -> set[tuple[str, int]]:
+    """The elements that their class, id or role makes furniture.
+
+    ``holders`` has the kind and place of the elements around each block.  An
+    element that holds most of the longest article is a wrapper, whatever its
+    name says; without an article the main element counts, or else the page.
+    """
+    shown = [(len(block[1]), within) for block, within in zip(found, holders) if not block[4]]
+    sizes: dict[tuple[str, int], int] = {}
+    for size, within in shown:
+        for element in within:
+            sizes[element] = sizes.get(element, 0) + size
+    core = max((e for e in sizes if e[0] != "marked"), key=lambda e: (e[0] == "article", sizes[e]), default=None)
+    half = (sizes[core] if core else sum(size for size, _ in shown)) / 2
+    held: dict[tuple[str, int], int] = {}
+    for size, within in shown:
+        for element in within if core is None or core in within else ():
+            held[element] = held.get(element, 0) + size
+    return {e for e in sizes if e[0] == "marked" and held.get(e, 0) <= half}
 
 
 def families(found: list[tuple[str, str, int, int, bool]]) -> dict[str, str]:
