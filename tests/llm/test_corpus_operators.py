@@ -225,6 +225,17 @@ def test_urls_are_judged_by_the_longest_rule_then_by_patterns(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_the_pattern_index_loses_no_match(spark):
+    words = sorted({w for _, literals in url_filter.PATTERN_RULES for w in literals} | set("ad server click tracker room slots bets loan chat free".split()))
+    urls = [f"http://{a}.example.com/{b}-{c}" for a in ("www", "ad", "ads", "www.ad") for b in words for c in words]
+    judged = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), domain_rules=()).collect()
+    for r in judged:
+        assert (r.verdict == "block") == any(re.search(p, r.url) for p, _ in url_filter.PATTERN_RULES), r.url
+    ads = ["http://x.com/ad-server", "http://x.com/ads-click", "http://x.com/ads-tracker", "http://ad.x.com/"]
+    found = url_filter.judge_urls(spark.createDataFrame([(u,) for u in ads], "url string"), domain_rules=())
+    assert {r.verdict for r in found.collect()} == {"block"}
+
+
 def test_pipeline_runs_on_odd_and_empty_tables(spark, odd_tables):
     import corpus_pipeline
 

@@ -36,8 +36,10 @@ PATTERN_RULES = (
     (r"\bcheap-(pills|meds|viagra)\b", ("cheap",)),
     (r"\bbuy-pills-online\b", ("buy", "pills", "online")),
     (r"\bno-prescription\b", ("no", "prescription")),
-    (r"\bads?-(track|server|click)\w*\b", ("track",)),
-    (r"//(www\.)?ads?\.", ("ads",)),
+    (r"\bad-(track|server|click)\w*\b", ("ad",)),
+    (r"\bads-(track|server|click)\w*\b", ("ads",)),
+    (r"//(www\.)?ad\.", ("ad",)),
+    (r"//(www\.)?ads\.", ("ads",)),
     (r"\bdoubleclick\b", ("doubleclick",)),
     (r"\bpopunder\b", ("popunder",)),
     (r"\bpayday-loans?\b", ("payday",)),
