@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 LOCAL_OFFSET_MS = 8 * 3600 * 1000
 DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
 
 DASHED_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 COMPACT_LAYOUT = r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{3})\z"
@@ -49,6 +50,12 @@ def local_day_number(epoch_ms: Column | str) -> Column:
     return ((local - rem) / F.lit(DAY_MS)).cast("int")
 
 
+def hour_number(epoch_ms: Column | str) -> Column:
+    """Whole hours since 1970-01-01 00:00 UTC of an instant."""
+    ms = _col(epoch_ms)
+    return ((ms - F.pmod(ms, F.lit(HOUR_MS))) / F.lit(HOUR_MS)).cast("bigint")
+
+
 def local_date_text(epoch_ms: Column | str) -> Column:
     """Local (GMT+8) calendar date of an instant as ``yyyy-MM-dd``."""
     return F.date_add(F.lit("1970-01-01").cast("date"), local_day_number(epoch_ms)).cast("string")

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.json import series_to_json as _series_to_json
-from .operators import audience, events, purchases, tunes, viewing
-from .plans import export, incremental, landed_reports, reports
-from .session import broadcast_if_small, new_run_dir
+from .operators import audience, channel_audience, device_use, events, programmes, purchases, tunes, viewing
+from .plans import date_ranges, export, incremental, landed_reports, reports
+from .session import broadcast_if_small, new_run_dir, staged
 from .sinks import series as series_sink
 from .sources import channels as channel_source
 from .sources import landed
@@ -475,3 +475,59 @@ def daily_revenue_in_cny(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchases.daily_revenue_in_cny(
         t.purchase_log(spark, tables_dir, "event_id", "amount", "currency", "purchased_at", "arrived_at"),
         t.read_table(spark, tables_dir, t.CURRENCY_RATES))
+
+
+# --- audiences ----------------------------------------------------------------------
+
+_TUNED = ("event_id", "event_time", "device_id", "channel_id", "arrived_at")
+
+
+def channel_audience_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewing time, devices and share of each listed channel per local hour of day."""
+    return channel_audience.channel_audience_by_hour(_tunes(spark, tables_dir, *_TUNED), _small_dim(spark, tables_dir))
+
+
+def purchases_by_last_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, buying devices and amounts by the channel the device was last tuned to."""
+    return channel_audience.purchases_by_last_channel(
+        t.purchase_log(spark, tables_dir, "event_id", "device_id", "amount", "purchased_at", "arrived_at"),
+        _tunes(spark, tables_dir, *_TUNED), _small_dim(spark, tables_dir))
+
+
+def channel_audience_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day from which each listed channel's daily audience changed most."""
+    return channel_audience.channel_audience_shifts(
+        _tunes(spark, tables_dir, "event_time", "device_id", "channel_id"), _small_dim(spark, tables_dir))
+
+
+def frequent_channel_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of channels that at least one device in twenty steps through."""
+    return channel_audience.frequent_channel_paths(_tunes(spark, tables_dir, *_TUNED))
+
+
+def related_programmes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten programmes whose audiences overlap most with each programme's own."""
+    return programmes.related_programmes(_watch(spark, tables_dir, "device_id", "program_id"))
+
+
+def recommend_programmes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten programmes for each device that are related to those it has watched."""
+    watch = _watch(spark, tables_dir, "device_id", "program_id")
+    return programmes.recommend_programmes(watch, staged(programmes.related_programmes(watch), "related-programmes"))
+
+
+def device_survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The estimated share of devices still in use by days since first use."""
+    return device_use.device_survival_curve(
+        _tunes(spark, tables_dir, "device_id", "event_time"), _watch(spark, tables_dir, "device_id", "start_ms"))
+
+
+def overlapping_viewing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices whose viewing records overlap in time, with recorded and covered time."""
+    return device_use.overlapping_viewing(_watch(spark, tables_dir, "event_id", "start_ms", "device_id", "duration_ms", "arrived_at"))
+
+
+def viewing_over_date_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, devices and typical durations over the 7, 28 and 91 days up to each day, from stored daily summaries."""
+    watch = _watch(spark, tables_dir, "start_ms", "device_id", "duration_ms", "arrived_at")
+    return date_ranges.viewing_over_date_ranges(spark, watch, new_run_dir(spark, "viewing-summaries"))

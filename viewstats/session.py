@@ -37,6 +37,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once under the work root and read back, for results that
+    several later steps read; they start from the files, whichever executors are lost."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Hint a broadcast join for ``df`` only after counting it: a side that
     has grown past ``max_rows`` is left to a shuffled join."""
