@@ -37,12 +37,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file from the driver: to a temporary name first,
+    """Write a small UTF-8 file from the driver (see ``write_small_file``)."""
+    write_small_file(spark, path, text.encode("utf-8"))
+
+
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file from the driver: to a temporary name first,
     then renamed into place, so readers see the whole file or none."""
     fs, jpath = _fs(spark, path)
     tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{attempt_token()}.tmp")
     out = fs.create(tmp, False)
-    out.write(bytearray(text.encode("utf-8")))
+    out.write(bytearray(content))
     out.close()
     if fs.exists(jpath) or not fs.rename(tmp, jpath):
         raise OSError(f"could not commit {path}: it exists already")
