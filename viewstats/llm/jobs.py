@@ -1,7 +1,7 @@
 """One entry point per corpus job: ``job(spark, tables_dir) -> DataFrame``.
 
-``tables_dir`` holds the Parquet tables ``documents``, ``labels``, ``pages``
-and ``benchmark``.  Each job applies one operator to its whole table.
+``tables_dir`` holds the Parquet tables ``documents``, ``labels``, ``pages``,
+``benchmark``, ``conversations`` and ``embeddings``.  Each job applies one operator to its whole table.
 """
 
 from __future__ import annotations
@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from . import (
     decontamination,
+    hard_negatives,
     html_text,
     language_model,
     line_dedup,
     near_duplicates,
     pieces,
+    prefix_trie,
     quality_classifier,
     quality_rules,
     toxicity,
     url_filter,
+    word_codes,
 )
 from .common import id_fold
 
@@ -110,3 +113,38 @@ def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     left_out = id_fold(F.col("doc_id"), 7) == 2
     scored = language_model.score_texts(spark, table(spark, tables_dir, "documents").select("doc_id", "text"), ~left_out)
     return scored.select("doc_id", left_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def encode_documents_in_words(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Digests of each document's encoding with a vocabulary of whole words: doc_id, n_tokens, ids_sha256, decoded_sha256.
+
+    ``folder`` holds the tokenizer file, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        spec = file.read()
+    documents = table(spark, tables_dir, "documents")
+    words = word_codes.share_words(spark, spec, word_codes.frequent_words(documents))
+    ids = F.col("ids")
+    encoded = documents.select("doc_id", word_codes.encode_words(spark, spec, words, F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(word_codes.decode_words(spec, ids), 256).alias("decoded_sha256"))
+
+
+def build_conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trie of conversations that share their first turns, one row per node.
+
+    Conversations branch off: the first of every hundred lends each of them up to five first turns."""
+    lists = prefix_trie.turn_lists(table(spark, tables_dir, "conversations"))
+    conv_id = F.col("conv_id")
+    branched = prefix_trie.with_shared_start(lists, conv_id - conv_id % 100, F.crc32(conv_id.cast("string").cast("binary")) % 6, longest=5)
+    return prefix_trie.prefix_trie(branched)
+
+
+def mine_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector: anchor_id, positive_id, rank, negative_id and both scores.
+
+    Every seventh vector takes the next label, so that labels and neighbourhoods differ."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    labelled = table(spark, tables_dir, "embeddings").withColumn("label", moved)
+    vectors = hard_negatives.whole_vectors(labelled, F.col("embedding"), scale=256)
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
