@@ -61,9 +61,9 @@ def test_near_duplicates_are_grouped_and_one_stays(spark):
 def test_signatures_estimate_the_weighted_similarity():
     words = prose(5, 400).split()
     changed = [w if i % 40 else "x" for i, w in enumerate(words)]
-    a, b = (near_duplicates.shingles(" ".join(w)) for w in (words, changed))
-    x, y = (near_duplicates.dart_minhash(near_duplicates.regions(s), 2000) for s in (a, b))
-    assert abs((x == y).mean() - near_duplicates.weighted_jaccard(a, b)) < 0.05
+    a, b = (np.sort(near_duplicates.regions(near_duplicates.shingles(" ".join(w)))) for w in (words, changed))
+    x, y = (near_duplicates.dart_minhash(s, 2000) for s in (a, b))
+    assert abs((x == y).mean() - near_duplicates.jaccard(a, b)) < 0.05
 
 
 def test_line_dedup_matches_brute_force(spark):

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,13 @@ from .components import connected_components
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5
+# Coordinates of the signatures that tell which texts of a bucket are worth comparing, and the
+# standard errors by which those of similar texts may agree less than expected.
+LONG = 1024
+MARGIN = 4.5
+BLOCK = 2048
+# Shingles of compared texts that a Python worker keeps, 8 bytes each.
+KNOWN_SHINGLES = 1 << 22
 
 
 def shingles(text: str) -> np.ndarray:
@@ -92,10 +100,10 @@ def band_keys(text: str | None) -> np.ndarray:
     return total.view(np.int64)
 
 
-def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
-    """Shared over all occurrences of two sorted shingle lists."""
-    a, b = regions(a), regions(b)
-    shared = len(np.intersect1d(a, b, assume_unique=True))
+def jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    """Shared over all units of weight of two texts, as sorted ``regions``."""
+    at = np.minimum(np.searchsorted(b, a), max(0, len(b) - 1))
+    shared = int((b[at] == a).sum()) if len(b) else 0
     return shared / max(1, len(a) + len(b) - shared)
 
 
@@ -108,67 +116,133 @@ def text_bands(text: Column) -> Column:
     return bands(text)
 
 
+def text_coordinates(text: Column) -> Column:
+    """A long signature of a text with words: the last byte of each coordinate."""
+
+    @F.pandas_udf("binary")
+    def coordinates(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([dart_minhash(regions(shingles(t)), LONG).astype(np.uint8).tobytes() for t in texts], dtype=object)
+
+    return coordinates(text)
+
+
 def text_similarity(a: Column, b: Column) -> Column:
     @F.pandas_udf("double")
     def similarity(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        known: dict[str, np.ndarray] = {}
+        held = 0
+
+        def seen(text: str) -> np.ndarray:
+            nonlocal held
+            if text not in known:
+                found = regions(shingles(text))
+                held += len(found)
+                if held > KNOWN_SHINGLES:
+                    known.clear()
+                    held = len(found)
+                known[text] = np.sort(found)
+            return known[text]
+
         for left, right in batches:
-            last, known = None, None
-            scores = []
-            for x, y in zip(left, right):
-                if y != last:
-                    last, known = y, shingles(y)
-                scores.append(weighted_jaccard(shingles(x), known))
-            yield pd.Series(scores, dtype="float64")
+            yield pd.Series([jaccard(seen(x), seen(y)) for x, y in zip(left, right)], dtype="float64")
 
     return similarity(a, b)
 
 
+def with_text(pairs: DataFrame, end: str, texts: DataFrame) -> DataFrame:
+    """``pairs`` with ``text_<end>``, the text of their node in column ``end``.
+
+    A text that occurs in very many pairs, as the leader of a large group does,
+    is copied so that its pairs are dealt over many tasks."""
+    parts = pairs.groupBy(end).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("parts > 1")
+    other = "b" if end == "a" else "a"
+    part = F.coalesce(F.pmod(F.xxhash64(other), "parts").cast("int"), F.lit(0)).alias("part")
+    dealt = pairs.join(parts, end, "left").select(*pairs.columns, part)
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
+    copied = texts.withColumnsRenamed({"node": end, "text": f"text_{end}"}).join(parts, end, "left").select(end, f"text_{end}", copies)
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, end, "part").join(copied, [end, "part"]).drop("part")
+
+
 def text_node(text: Column) -> Column:
     """The identity of a text: 16 bytes that only equal texts share."""
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def least_agreement(size: int, similarity: float) -> float:
+    """In how many of ``size`` coordinates similar texts agree at least."""
+    return size * similarity - MARGIN * np.sqrt(size * similarity * (1 - similarity))
+
+
+def likely_pairs(rows: pa.Table, similarity: float) -> pa.Table:
+    """The pairs of texts in one bucket that are in different components and whose signatures agree as often as those of similar texts do.
+
+    ``rows`` are two blocks of the bucket, or one block with itself.  A short
+    part of the signatures is compared first."""
+    own = rows["own"].to_numpy()
+    component = pd.factorize(rows["component"].to_pandas())[0]
+    whole = np.frombuffer(b"".join(rows["coordinates"].to_pylist()), np.uint8).reshape(len(rows), LONG)
+    short = np.ascontiguousarray(whole[:, :LONG // 8])
+    one_block = rows["low"][0] == rows["high"][0]
+    left, right = [np.empty(0, int)], [np.empty(0, int)]
+    # The largest component is only looked at from outside.
+    for i in np.flatnonzero(component != np.bincount(component).argmax()):
+        likely = np.flatnonzero((component != component[i]) & (one_block | (own != own[i])))
+        for part in (short, whole):
+            likely = likely[(part[likely] == part[i]).sum(axis=1) >= least_agreement(part.shape[1], similarity)]
+        left.append(np.full(len(likely), i))
+        right.append(likely)
+    return pa.table({end: rows["node"].take(pa.array(np.concatenate(found))) for end, found in (("x", left), ("y", right))})
+
+
 def linked_texts(texts: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``component`` of every text that is similar to a different one.
 
     ``texts`` has ``node`` and ``text``; repeated rows are welcome.  Texts that
-    share a band of their signatures form a bucket.  A bucket is never paired
-    with itself: all its texts are compared with two leaders, the one that
-    meets most others in all its buckets, which is the likely original of a
-    group, and one drawn by lot.  Buckets whose texts are not yet all
-    connected draw new leaders, until a round finds no new link.
+    share a band of their signatures form a bucket.  Its texts are first
+    compared with two leaders: the one that meets most others in all its
+    buckets, which is the likely original of a group, and one drawn by lot.
+    That connects most groups.  In buckets whose texts are not yet all
+    connected, every text is then held against all those of other components,
+    and the pairs whose signatures agree are compared.
     """
     bands = texts.select("node", F.explode(text_bands(F.col("text"))).alias("band")).distinct()
     bands = saved(bands, "duplicate-bands")
     sizes = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared = saved(bands.join(sizes, "band"), "duplicate-buckets")
     met = shared.groupBy("node").agg(F.sum("size").alias("met"))
-    buckets = saved(shared.select("band", "node").join(met, "node"), "duplicate-buckets")
+    buckets = saved(shared.join(met, "node"), "duplicate-buckets")
     compared = texts.join(met.select("node"), "node", "left_semi").dropDuplicates(["node"])
     compared = saved(compared, "duplicate-texts")
-    links = seen = None
-    labels = met.select("node", F.col("node").alias("component"))
-    turn = 0
-    while True:
-        central = F.max(F.struct("met", "node", "component"))
-        drawn = F.min(F.struct(F.xxhash64(F.lit(turn), "band", "node").alias("order"), "node", "component"))
-        members = buckets.join(labels, "node")
-        leaders = members.groupBy("band").agg(central.alias("c"), drawn.alias("d"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        leaders = leaders.select("band", F.explode(F.array(
-            *[F.struct(F.col(f"{x}.node").alias("node"), F.col(f"{x}.component").alias("component")) for x in "cd"])).alias("leader"))
-        pairs = members.join(leaders, "band").where("component != leader.component").select(
-            F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
-        pairs = saved(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"), "duplicate-pairs")
-        seen = pairs if seen is None else seen.unionAll(pairs)
-        both = pairs.join(compared.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        both = both.join(compared.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        new = saved(both.where(text_similarity(F.col("text_b"), F.col("text_a")) >= similarity).select("a", "b"), "duplicate-links")
-        if new.isEmpty():
-            return labels
-        links = new if links is None else links.unionAll(new)
-        found = connected_components(links)
-        labels = saved(met.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "duplicate-labels")
-        turn += 1
+
+    def connect(labels: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The labels after the similar ones of ``pairs`` are linked."""
+        pairs = saved(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "duplicate-pairs")
+        both = with_text(with_text(pairs, "a", compared), "b", compared)
+        links = both.where(text_similarity(F.col("text_a"), F.col("text_b")) >= similarity)
+        for end in "ab":
+            links = links.join(labels.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}")), end)
+        joined = connected_components(links.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+        joined = joined.select(F.col("node").alias("component"), F.col("component").alias("new"))
+        return saved(labels.join(joined, "component", "left").select("node", F.coalesce("new", "component").alias("component")), "duplicate-labels")
+
+    # The lot is the same in all buckets, so that a group has few leaders.
+    central, drawn = (F.min(F.struct(order.alias("order"), "node"))["node"] for order in (-F.col("met"), F.xxhash64("node")))
+    leaders = buckets.groupBy("band").agg(F.array(central, drawn).alias("leaders")).select("band", F.explode("leaders").alias("y"))
+    alone = met.select("node", F.col("node").alias("component"))
+    labels = connect(alone, buckets.select("band", F.col("node").alias("x")).join(leaders, "band").where("x != y"))
+
+    members = buckets.join(labels, "node")
+    open_buckets = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    left = members.where("size > 2").join(open_buckets.select("band"), "band")
+    signatures = compared.join(left.select("node").distinct(), "node", "left_semi").select("node", text_coordinates(F.col("text")).alias("coordinates"))
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    left = left.join(signatures, "node").withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    left = left.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "component", "coordinates")
+    likely = left.groupBy("band", "low", "high").applyInArrow(lambda rows: likely_pairs(rows, similarity), "x binary, y binary")
+    return connect(labels, likely)
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -195,8 +269,10 @@ def keep_one_per_class(documents: DataFrame, similarity: float = 0.8) -> DataFra
 
     Of several rows with that id and text, one stays.
     """
-    classes = near_duplicate_classes(documents, similarity).where("node = class_node").select("node").distinct().alias("kept")
-    rows = documents.alias("d").join(classes, text_node(F.col("d.text")) == F.col("kept.node"), "left_semi")
-    order = Window.partitionBy(text_node(F.col("text"))).orderBy(F.col("doc_id").asc_nulls_last())
+    # Looked up by id and text: a text may have very many copies, but not under one id.
+    kept = near_duplicate_classes(documents, similarity).select("class_id", "class_node").distinct().alias("kept")
+    is_kept = F.col("d.doc_id").eqNullSafe(F.col("kept.class_id")) & (text_node(F.col("d.text")) == F.col("kept.class_node"))
+    rows = documents.alias("d").join(kept, is_kept, "left_semi")
+    order = Window.partitionBy("doc_id", text_node(F.col("text"))).orderBy(F.lit(1))
     name = "row_in_class" + "_" * max(map(len, documents.columns))
     return rows.withColumn(name, F.row_number().over(order)).where(F.col(name) == 1).drop(name)
