@@ -11,10 +11,11 @@ from pathlib import Path
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tests.oracle import _spark_rows
+from tests.oracle import _spark_rows, compare
 from viewstats.operators import purchases, tunes, viewing
 from viewstats.plans import incremental
 from viewstats.plans.reports import report_channel_ranking
+from viewstats.reference_sql import reference_sql
 from viewstats.sources import tables as t
 from viewstats.sources.channels import read_channel_dim
 from viewstats.streaming import running
@@ -136,3 +137,24 @@ def test_landed_text_files(spark, tmp_path):
     assert sorted(r["file_name"] for r in batch.select("file_name").distinct().collect()) == [
         "tune/20130101/a.csv", "watch/20130101/b.csv", "watch/20130102/b.csv"
     ]
+
+
+@pytest.mark.parametrize("name", ["stream_device_visits", "stream_watch_channels"])
+def test_joined_streams_resume_and_take_up_late_rows(spark, odd_tables, tmp_path, name):
+    """The logs land as files that are out of order; the stream stops after the first of them and goes on later."""
+    tables = (t.TUNE_LOG, t.WATCH_LOG) + ((t.PURCHASE_LOG,) if name == "stream_device_visits" else ())
+    sources = {table: str(tmp_path / table) for table in tables}
+
+    def land(part):
+        for table, folder in sources.items():
+            rows = t.read_table(spark, odd_tables, table)
+            rows.where(F.pmod(F.xxhash64("event_id", "arrived_at"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(folder)
+
+    run = getattr(running, name)
+    land(1)
+    before = run(spark, sources, str(tmp_path / "state")).count()
+    land(0)
+    land(2)
+    result = run(spark, sources, str(tmp_path / "state"), max_files=1)
+    assert before > 0
+    assert compare(result, reference_sql(name), odd_tables) is None

@@ -432,6 +432,20 @@ def stream_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running.stream_landed_files(spark, t.table_files_pattern(tables_dir, t.LOG_LINES), new_run_dir(spark, "stream"))
 
 
+def _log_files(tables_dir: str, *tables: str) -> dict[str, str]:
+    return {table: t.table_files_pattern(tables_dir, table) for table in tables}
+
+
+def stream_device_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits to each device with their tunes, viewings and purchases, kept by a stream over all three logs."""
+    return running.stream_device_visits(spark, _log_files(tables_dir, t.TUNE_LOG, t.WATCH_LOG, t.PURCHASE_LOG), new_run_dir(spark, "stream"))
+
+
+def stream_watch_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The channel behind each programme viewing, kept by a stream over the tune and watch logs."""
+    return running.stream_watch_channels(spark, _log_files(tables_dir, t.TUNE_LOG, t.WATCH_LOG), new_run_dir(spark, "stream"))
+
+
 # --- added reports ------------------------------------------------------------------
 
 def report_purchase_revenue_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,34 +74,41 @@ def channel_audience_by_hour(tunes: DataFrame, channels: DataFrame) -> DataFrame
         "channel_id", "hour", "channel_name", "viewing_ms", "devices", share.alias("share"))
 
 
+def with_latest_tune(rows: DataFrame, tunes: DataFrame) -> DataFrame:
+    """``rows`` (``device_id``, ``ms`` and a struct ``row``) with ``tune``, the device's latest tune at or before ``ms``.
+
+    ``tunes`` has ``device_id``, ``ms``, ``event_id`` and ``channel_id``, and
+    ``tune`` holds the last three; of tunes at one instant it is the one with
+    the highest ``event_id``.  Rows and tunes without a device or time are left out.
+
+    Rows look for a tune within their own hour first, then take the last one
+    of the device's earlier hours."""
+    known = F.col("device_id").isNotNull() & F.col("ms").isNotNull()
+    hour = hour_number("ms").alias("hour")
+    events = tunes.where(known).select("device_id", hour, "ms", F.struct("ms", "event_id", "channel_id").alias("tune")).unionByName(
+        rows.where(known).select("device_id", hour, "ms", "row"), allowMissingColumns=True)
+    so_far = Window.partitionBy("device_id", "hour").orderBy("ms").rangeBetween(Window.unboundedPreceding, 0)
+    latest = events.withColumn("latest", F.max("tune").over(so_far)).where(F.col("row").isNotNull())
+
+    earlier = Window.partitionBy("device_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = events.groupBy("device_id", "hour").agg(F.max("tune").alias("last"), F.count("row").alias("asking"))
+    before = hours.withColumn("before", F.max("last").over(earlier)).where("asking > 0").select("device_id", "hour", "before")
+    return latest.join(before, ["device_id", "hour"]).select("device_id", "ms", "row", F.coalesce("latest", "before").alias("tune"))
+
+
 def purchases_by_last_channel(purchases: DataFrame, tunes: DataFrame, channels: DataFrame) -> DataFrame:
     """``(channel_id, channel_name, purchases, devices, total_amount)`` by the channel a buying device was last tuned to.
 
-    The latest tune at or before the purchase counts, however old; of tunes at
-    one instant the one with the highest ``event_id``.  Purchases without such
-    a tune form a row with a null channel.
-
-    Purchases look for a tune within their own hour first, then take the last
-    one of the device's earlier hours."""
+    The latest tune at or before the purchase counts, however old.  Purchases
+    without such a tune form a row with a null channel."""
     bought_at = dashed_local_to_epoch_ms("purchased_at")
     bought = dedupe_events(purchases).select("device_id", "amount", bought_at.alias("ms"))
-    dated = F.col("device_id").isNotNull() & F.col("ms").isNotNull()
-    tuned = _timed_tunes(tunes).where(F.col("channel_id").isNotNull())
-    tune = F.struct("at.ms", "at.event_id", "channel_id")
-    events = tuned.select("device_id", "hour", F.col("at.ms").alias("ms"), tune.alias("tune")).unionByName(
-        bought.where(dated).select("device_id", hour_number("ms").alias("hour"), "ms", F.struct("amount").alias("purchase")),
-        allowMissingColumns=True,
-    )
-    so_far = Window.partitionBy("device_id", "hour").orderBy("ms").rangeBetween(Window.unboundedPreceding, 0)
-    latest = events.withColumn("latest", F.max("tune").over(so_far)).where(F.col("purchase").isNotNull())
-
-    earlier = Window.partitionBy("device_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = events.groupBy("device_id", "hour").agg(F.max("tune").alias("last"), F.count("purchase").alias("sold"))
-    before = hours.withColumn("before", F.max("last").over(earlier)).where("sold > 0").select("device_id", "hour", "before")
-    channel = F.coalesce("latest", "before")["channel_id"]
-    known = latest.join(before, ["device_id", "hour"]).select(channel.alias("channel_id"), "device_id", "purchase.amount")
+    tuned = _timed_tunes(tunes).where(F.col("channel_id").isNotNull()).select("device_id", "channel_id", "at.*")
+    matched = with_latest_tune(bought.select("device_id", "ms", F.struct("amount").alias("row")), tuned)
+    known = matched.select("tune.channel_id", "device_id", "row.amount")
 
-    undated = bought.where(~dated).select(F.lit(None).cast("string").alias("channel_id"), "device_id", "amount")
+    undated = bought.where(F.col("device_id").isNull() | F.col("ms").isNull()).select(
+        F.lit(None).cast("string").alias("channel_id"), "device_id", "amount")
     per_device = known.unionByName(undated).groupBy("channel_id", "device_id").agg(
         F.count(F.lit(1)).alias("purchases"), *amount_sums("amount"))
     totals = per_device.groupBy("channel_id").agg(

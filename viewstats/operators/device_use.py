@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.times import compact_local_to_epoch_ms, hour_number, local_day_number
+from ..functions.times import HOUR_MS, compact_local_to_epoch_ms, hour_number, local_day_number
 from .events import dedupe_events
 
 
@@ -63,3 +63,27 @@ def overlapping_viewing(watch: DataFrame) -> DataFrame:
         F.sum("records").alias("records"), F.sum("recorded").alias("recorded_ms"),
         F.sum(F.when(F.col("running") > 0, until - F.col("ms"))).alias("covered_ms"), F.max("running").alias("most_at_once"),
     ).where("most_at_once > 1")
+
+
+def device_visits(activities: DataFrame, gap_ms: int = 2 * HOUR_MS) -> DataFrame:
+    """``(device_id, started_ms, ended_ms, tunes, viewings, purchases)``: spells of activity on a device.
+
+    ``activities`` has ``log``, ``device_id``, ``ms`` and ``duration_ms``.  An
+    activity begins a new visit if it starts more than ``gap_ms`` after all
+    earlier ones of the device have ended.
+
+    Activities of one day are joined first, which leaves at most a dozen spans
+    a day for the pass over a whole device."""
+    counts = {"tunes": "tune", "viewings": "watch", "purchases": "purchase"}
+    length = F.greatest(F.coalesce("duration_ms", F.lit(0)), F.lit(0))
+    spans = activities.where(F.col("device_id").isNotNull() & F.col("ms").isNotNull()).select(
+        "device_id", local_day_number("ms").alias("day"), F.col("ms").alias("started_ms"), (F.col("ms") + length).alias("ended_ms"),
+        *[(F.col("log") == log).cast("bigint").alias(name) for name, log in counts.items()])
+    for keys in (["device_id", "day"], ["device_id"]):
+        in_order = Window.partitionBy(*keys).orderBy("started_ms", "ended_ms")
+        ended = F.max("ended_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.coalesce(F.col("started_ms") - ended > gap_ms, F.lit(True)).cast("int")
+        numbered = spans.withColumn("opens", opens).withColumn("nth", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        spans = numbered.groupBy(*keys, "nth").agg(
+            F.min("started_ms").alias("started_ms"), F.max("ended_ms").alias("ended_ms"), *[F.sum(c).alias(c) for c in counts]).drop("nth")
+    return spans.select("device_id", "started_ms", "ended_ms", *counts)

@@ -16,6 +16,7 @@ the same result into a folder of its own.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,14 @@ from pyspark.sql import types as T
 
 from ..folders import attempt_token, is_committed, list_children
 from ..functions.numbers import total_amount, truncating_div
+from ..functions.times import HOUR_MS, compact_local_to_epoch_ms, dashed_local_to_epoch_ms
+from ..operators.channel_audience import with_latest_tune
+from ..operators.device_use import device_visits
 from ..operators.purchases import daily_partials
 from ..plans.incremental import LandedFileLoader
 from ..plans.reports import rank_named_channels
 from ..session import broadcast_if_small
+from ..sources import tables as t
 from ..sources.landed import landed_text_stream, numbered_lines
 
 BatchFn = Callable[[DataFrame], DataFrame]
@@ -205,6 +210,60 @@ def stream_channel_ranking(
     return current_result(spark, state_dir, T.StructType.fromDDL("position bigint, label string, value bigint"))
 
 
+def _events(table: str, rows: DataFrame) -> DataFrame:
+    """Rows of any log as ``log``, ``event_id``, ``arrived_at`` and ``event``: device, time, duration, and channel, programme or product."""
+    log, ms, duration, item = {
+        t.TUNE_LOG: ("tune", compact_local_to_epoch_ms("event_time"), F.lit(None), "channel_id"),
+        t.WATCH_LOG: ("watch", F.col("start_ms"), F.col("duration_ms"), "program_id"),
+        t.PURCHASE_LOG: ("purchase", dashed_local_to_epoch_ms("purchased_at"), F.lit(None), "product_code"),
+    }[table]
+    event = F.struct("device_id", ms.alias("ms"), duration.cast("bigint").alias("duration_ms"), F.col(item).alias("item"))
+    return rows.select(F.lit(log).alias("log"), "event_id", "arrived_at", event.alias("event"))
+
+
+def first_copies(spark: SparkSession, sources: dict[str, str], max_files: int | None = None) -> DataFrame:
+    """Streams of several logs as one: ``log``, ``event_id`` and ``event`` (``device_id``, ``ms``, ``duration_ms``, ``item``).
+
+    The state store keeps the earliest-arrived copy of each event, so resends
+    change nothing and late rows take their place."""
+    logs = [_events(table, read_log_stream(spark, source, max_files)) for table, source in sources.items()]
+    return reduce(DataFrame.unionByName, logs).groupBy("log", "event_id").agg(F.min_by("event", "arrived_at").alias("event"))
+
+
+def stream_device_visits(spark: SparkSession, sources: dict[str, str], state_dir: str, max_files: int | None = None) -> DataFrame:
+    """Visits to each device, kept by a stream over all three logs (``sources``: table name to files).
+
+    Each micro-batch joins the events known so far anew, so a late row may
+    join two visits that were reported apart."""
+    run_until_caught_up(first_copies(spark, sources, max_files), state_dir, finish=lambda known: device_visits(known.select("log", "event.*")))
+    schema = "device_id string, started_ms bigint, ended_ms bigint, tunes bigint, viewings bigint, purchases bigint"
+    return current_result(spark, state_dir, T.StructType.fromDDL(schema))
+
+
+def stream_watch_channels(
+    spark: SparkSession, sources: dict[str, str], state_dir: str, max_files: int | None = None, longest_ms: int = 2 * HOUR_MS
+) -> DataFrame:
+    """The channel behind each programme viewing, kept by a stream over the tune and watch logs.
+
+    It is the device's latest tune at or before the start, if at most
+    ``longest_ms`` old.  Each micro-batch matches the events known so far anew,
+    so a late tune corrects viewings that were matched before."""
+
+    def match(known: DataFrame) -> DataFrame:
+        events = known.select("log", "event_id", "event.*")
+        tunes = events.where("log = 'tune' AND item IS NOT NULL").select("device_id", "ms", "event_id", F.col("item").alias("channel_id"))
+        viewings = events.where("log = 'watch'").select("event_id", "device_id", F.col("item").alias("program_id"), "ms")
+        found = with_latest_tune(viewings.select("device_id", "ms", F.struct("event_id", "program_id").alias("row")), tunes)
+        tune = F.when(F.col("ms") - F.col("tune.ms") <= longest_ms, F.col("tune"))
+        matched = found.select("row.event_id", "device_id", "row.program_id", tune["channel_id"].alias("channel_id"), tune["event_id"].alias("tune_event_id"))
+        unknown = viewings.where("device_id IS NULL OR ms IS NULL").select("event_id", "device_id", "program_id")
+        return matched.unionByName(unknown, allowMissingColumns=True)
+
+    run_until_caught_up(first_copies(spark, sources, max_files), state_dir, finish=match)
+    schema = "event_id bigint, device_id string, program_id string, channel_id string, tune_event_id bigint"
+    return current_result(spark, state_dir, T.StructType.fromDDL(schema))
+
+
 def stream_landed_files(spark: SparkSession, source: str, state_dir: str, max_files: int | None = None) -> DataFrame:
     """Landed lines read as a stream; each micro-batch goes through the same
     once-per-file loader as the batch ingest, so replayed batches and
