@@ -246,3 +246,13 @@ def test_pipeline_runs_on_odd_and_empty_tables(spark, odd_tables):
         if stage is not corpus_pipeline.STAGES[-1][1]:
             assert result.columns == docs.columns
         assert 0 < result.count() <= docs.count()
+
+
+def test_thousands_of_url_patterns_match_as_if_each_was_run(spark):
+    rng = random.Random(9)
+    rules = [(rf"\b{a}-({b}|{c})\b", (a,)) for a, b, c in (rng.sample(WORDS, 3) for _ in range(3000))]
+    urls = [f"https://h.org/{rng.choice(WORDS)}-{rng.choice(WORDS)}/{rng.choice(WORDS).upper()}" for _ in range(300)]
+    judged = url_filter.judge_urls(spark.createDataFrame([(u, "clash") for u in urls * 2], "url string, pattern string"), (), rules).collect()
+    assert len(judged) == 600
+    for r in judged:
+        assert r.pattern == next((p for p, _ in rules if re.search(p, r.url.lower())), None)

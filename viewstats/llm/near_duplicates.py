@@ -150,19 +150,18 @@ def text_similarity(a: Column, b: Column) -> Column:
     return similarity(a, b)
 
 
-def with_text(pairs: DataFrame, end: str, texts: DataFrame) -> DataFrame:
-    """``pairs`` with ``text_<end>``, the text of their node in column ``end``.
-
-    A text that occurs in very many pairs, as the leader of a large group does,
-    is copied so that its pairs are dealt over many tasks."""
-    parts = pairs.groupBy(end).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("parts > 1")
-    other = "b" if end == "a" else "a"
-    part = F.coalesce(F.pmod(F.xxhash64(other), "parts").cast("int"), F.lit(0)).alias("part")
-    dealt = pairs.join(parts, end, "left").select(*pairs.columns, part)
+def spread_join(rows: DataFrame, table: DataFrame, key: str, by: str) -> DataFrame:
+    """``rows`` joined with the one row that ``table`` has for their ``key``.
+
+    A key of very many rows has its row of ``table`` copied, and its rows are
+    dealt over many tasks by their column ``by``."""
+    parts = rows.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("parts > 1")
+    part = F.coalesce(F.pmod(F.xxhash64(by), "parts").cast("int"), F.lit(0)).alias("part")
+    dealt = rows.join(parts, key, "left").select(*rows.columns, part)
     copies = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
-    copied = texts.withColumnsRenamed({"node": end, "text": f"text_{end}"}).join(parts, end, "left").select(end, f"text_{end}", copies)
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(tasks, end, "part").join(copied, [end, "part"]).drop("part")
+    copied = table.join(parts, key, "left").select(*table.columns, copies)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, key, "part").join(copied, [key, "part"]).drop("part")
 
 
 def text_node(text: Column) -> Column:
@@ -219,7 +218,9 @@ def linked_texts(texts: DataFrame, similarity: float) -> DataFrame:
     def connect(labels: DataFrame, pairs: DataFrame) -> DataFrame:
         """The labels after the similar ones of ``pairs`` are linked."""
         pairs = saved(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "duplicate-pairs")
-        both = with_text(with_text(pairs, "a", compared), "b", compared)
+        both = pairs
+        for end, other in ("ab", "ba"):
+            both = spread_join(both, compared.withColumnsRenamed({"node": end, "text": f"text_{end}"}), end, other)
         links = both.where(text_similarity(F.col("text_a"), F.col("text_b")) >= similarity)
         for end in "ab":
             links = links.join(labels.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}")), end)
@@ -261,7 +262,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     ids = saved(ids, "duplicate-ids")
     first = F.min(F.struct(F.col("first_id").isNull().alias("none"), "first_id", "node"))
     classes = ids.groupBy("component").agg(first.alias("first")).select("component", F.col("first.first_id").alias("class_id"), F.col("first.node").alias("class_node"))
-    return rows.select("doc_id", "node").join(ids.join(classes, "component").select("node", "class_id", "class_node"), "node")
+    found = ids.join(classes, "component").select("node", "class_id", "class_node")
+    return spread_join(rows.select("doc_id", "node"), found, "node", "doc_id").select("doc_id", "node", "class_id", "class_node")
 
 
 def keep_one_per_class(documents: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +23,16 @@ from .common import labelled_sample
 
 # Texts are packed in blocks of this many bytes, so that a long text keeps
 # being compared with the dictionaries and not with its own beginning.
-BLOCK_BYTES = 2048
+BLOCK_BYTES = 1024
+# Dictionaries are made of pieces of this many bytes.
+PIECE_BYTES = 128
 
 
 @dataclass
 class CompressionModel:
     good: bytes
     bad: bytes
-    curve: np.ndarray  # weights of the signals, the constant last
+    curve: np.ndarray  # weight of the signal, and the constant
 
     def __getstate__(self):
         return self.good, self.bad, self.curve
@@ -58,13 +61,13 @@ def packer(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def signals(text: str, packers: list[zstandard.ZstdCompressor]) -> np.ndarray:
-    """The difference of the packed sizes over the text's size, both sizes' mean over it, and 1."""
+    """The difference of the packed sizes over the text's size, and 1."""
     raw = text.encode("utf-8", "replace")
     if not raw:
-        return np.array([0.0, 0.0, 1.0])
+        return np.array([0.0, 1.0])
     blocks = [raw[i:i + BLOCK_BYTES] for i in range(0, len(raw), BLOCK_BYTES)]
     good, bad = (sum(len(p.compress(b)) for b in blocks) for p in packers)
-    return np.array([(bad - good) / len(raw), (good + bad) / 2 / len(raw), 1.0])
+    return np.array([(bad - good) / len(raw), 1.0])
 
 
 def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3, steps: int = 50) -> np.ndarray:
@@ -77,7 +80,7 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3, steps: int =
     return w
 
 
-def train(texts: list[str], labels: list[int], dictionary_bytes: int = 1 << 18) -> CompressionModel:
+def train(texts: list[str], labels: list[int], dictionary_bytes: int = 1 << 19) -> CompressionModel:
     """Dictionaries from every second text of each class, the curve from the others.
 
     With no texts of one class, its dictionary is empty; the curve still fits.
@@ -92,7 +95,7 @@ def train(texts: list[str], labels: list[int], dictionary_bytes: int = 1 << 18)
             blocks[label].append(text.encode("utf-8", "replace"))
         seen[label] += 1
     good, bad = (b"\n".join(share(blocks[k], dictionary_bytes)) for k in (1, 0))
-    model = CompressionModel(good, bad, np.zeros(3))
+    model = CompressionModel(good, bad, np.zeros(2))
     if rest:
         x = np.array([signals(t, model.packers()) for t, _ in rest])
         model.curve = logistic_fit(x, np.array([label for _, label in rest], float))
@@ -100,9 +103,9 @@ def train(texts: list[str], labels: list[int], dictionary_bytes: int = 1 << 18)
 
 
 def share(texts: list[bytes], room: int) -> list[bytes]:
-    """As much of each text as an equal share of ``room`` holds, so that many texts are heard."""
-    each = max(256, room // max(1, len(texts)))
-    return [t[:each] for t in texts][: room // each]
+    """Pieces from hashed places all over the texts, as many as ``room`` holds; all of them if they fit."""
+    pieces = [text[i:i + PIECE_BYTES] for text in texts for i in range(0, len(text), PIECE_BYTES)]
+    return sorted(pieces, key=xxhash.xxh3_64_intdigest)[: room // PIECE_BYTES]
 
 
 def fit(documents: DataFrame, labels: DataFrame, learn: Column, label: str = "quality",

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import let
+from ..session import broadcast_if_small
 
 # Domain rules: verdict, host, start of the path.
 DOMAIN_RULES = (
@@ -78,40 +78,29 @@ def url_words(url: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(url), F.lit(r"([\p{L}\p{N}]+)"), 1))
 
 
-def pattern_index(urls: DataFrame, rules: Sequence[tuple[str, Sequence[str]]] = PATTERN_RULES) -> dict[str, list[str]]:
-    """Patterns filed under their rarest literal word among ``urls`` (column ``url``).
+def filed_patterns(urls: DataFrame, rules: Sequence[tuple[str, Sequence[str]]] = PATTERN_RULES) -> DataFrame:
+    """``(number, pattern, word)``: each rule's place and pattern, under its rarest literal word among ``urls``.
 
-    The counts cover all urls; only the rules' own words come to the driver.
-    Equally rare words: the first in the alphabet.
+    The counts cover all rows of ``urls``.  Equally rare words: the first in the alphabet.
     """
-    literals = sorted({w for _, words in rules for w in words})
-    counted = dict(
-        urls.select(F.explode(F.array_intersect(url_words(F.col("url")), F.array(*map(F.lit, literals)))).alias("word"))
-        .groupBy("word").count().collect()
-    ) if literals else {}
-    index: dict[str, list[str]] = {}
-    for pattern, words in rules:
-        index.setdefault(min(words, key=lambda w: (counted.get(w, 0), w)), []).append(pattern)
-    return index
+    rows = [(number, pattern, list(words)) for number, (pattern, words) in enumerate(rules)]
+    table = urls.sparkSession.createDataFrame(rows, "number int, pattern string, words array<string>")
+    literals = table.select("number", "pattern", F.explode("words").alias("word"))
+    words = urls.select(F.explode(url_words(F.col("url"))).alias("word"))
+    counts = words.join(broadcast_if_small(literals.select("word").distinct()), "word").groupBy("word").agg(F.count("*").alias("n"))
+    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word"))["word"]
+    return literals.join(counts, "word", "left").groupBy("number", "pattern").agg(rarest.alias("word"))
 
 
-def matched_pattern(url: Column, index: dict[str, list[str]]) -> Column:
-    """The first pattern that the url matches, or null.
+def matched_patterns(urls: DataFrame, filed: DataFrame) -> DataFrame:
+    """``(url, pattern)``: the first pattern that each distinct url matches; urls without one have no row.
 
-    The url's words fetch the candidates; a pattern runs only when its word was found.
+    The words of a url fetch the patterns filed under them, and only these run.
     """
-    if not index:
-        return F.lit(None).cast("string")
-
-    def candidates(words: Column) -> Column:
-        tried = F.lit(None).cast("string")
-        for word in sorted(index, reverse=True):
-            for pattern in reversed(index[word]):
-                hit = F.array_contains(words, word) & F.lower(url).rlike(pattern)
-                tried = F.when(hit, F.lit(pattern)).otherwise(tried)
-        return F.when(F.size(words) > 0, tried)
-
-    return let(F.array_intersect(url_words(url), F.array(*map(F.lit, sorted(index)))), candidates)
+    words = urls.select("url").where(F.col("url").isNotNull()).distinct().select("url", F.explode(url_words(F.col("url"))).alias("word"))
+    fetched = words.join(broadcast_if_small(filed), "word")
+    hits = fetched.where(F.rlike(F.lower("url"), F.col("pattern")))
+    return hits.groupBy("url").agg(F.min(F.struct("number", "pattern"))["pattern"].alias("pattern"))
 
 
 def judge_urls(pages: DataFrame, domain_rules: Sequence[tuple[str, str, str]] = DOMAIN_RULES,
@@ -122,11 +111,11 @@ def judge_urls(pages: DataFrame, domain_rules: Sequence[tuple[str, str, str]] =
     at most one of them is set.  Columns of these names are replaced.  A null
     url, or one without ``://``, has an empty host and path; a null url is allowed.
     """
-    index = pattern_index(pages, pattern_rules)
-    host, path = url_host(F.col("url")), url_path(F.col("url"))
-    judged = pages.withColumns({"host": host, "path": path})
+    url = F.col("url")
+    judged = pages.drop("host", "path", "rule", "pattern", "verdict").withColumns({"host": url_host(url), "path": url_path(url)})
     judged = judged.withColumn("rule", domain_rule(F.col("host"), F.col("path"), domain_rules))
-    judged = judged.withColumn("pattern", F.when(F.col("rule").isNull(), matched_pattern(F.col("url"), index)))
+    undecided = judged.where(F.col("rule").isNull()).select("url")
+    judged = judged.join(matched_patterns(undecided, filed_patterns(pages.select("url"), pattern_rules)), "url", "left")
     return judged.withColumn(
         "verdict", F.coalesce(F.col("rule.verdict"), F.when(F.col("pattern").isNotNull(), "block").otherwise("allow"))
     ).withColumn("rule", F.col("rule.rule"))
