@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import broadcast_if_small
 from .common import mix, saved, word_hashes
 from .components import connected_components
 
@@ -156,6 +157,7 @@ def spread_join(rows: DataFrame, table: DataFrame, key: str, by: str) -> DataFra
     A key of very many rows has its row of ``table`` copied, and its rows are
     dealt over many tasks by their column ``by``."""
     parts = rows.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("parts > 1")
+    parts = broadcast_if_small(saved(parts, "frequent-keys"))
     part = F.coalesce(F.pmod(F.xxhash64(by), "parts").cast("int"), F.lit(0)).alias("part")
     dealt = rows.join(parts, key, "left").select(*rows.columns, part)
     copies = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
