@@ -122,24 +122,50 @@ def test_classifiers_separate_held_out_texts():
 
 
 def test_benchmark_passages_are_found_with_changed_words(spark):
-    items = [(1, prose(11, 40)), (2, prose(12, 9)), (3, "too short"), (4, None)]
+    items = [(1, prose(11, 40)), (2, prose(12, 9)), (3, "too short"), (4, None), (5, "exactly these six words stand here")]
     changed = items[0][1].split()
     changed[7] = changed[19] = changed[31] = "other"
-    docs = documents(spark, [(10, prose(1, 90) + " " + " ".join(changed) + " " + prose(2, 50)), (11, items[1][1]), (12, prose(4, 400)), *ODD])
+    docs = documents(spark, [(10, prose(1, 90) + " " + " ".join(changed) + " " + prose(2, 50)), (11, items[1][1]), (12, prose(4, 400)),
+                             (13, "So: " + items[4][1].upper() + "!"), *ODD])
     bench = spark.createDataFrame(items, "item_id bigint, text string")
-    for block in (1, 100):
-        marked = decontamination.mark_contamination(spark, docs, bench, block_items=block)
-        found = {(r.doc_id, m.item_id): (m.start, m.words, m.equal) for r in marked.collect() for m in r.matches}
-        assert found == {(10, 1): (90, 40, 37), (11, 2): (0, 9, 9)}
+    # A map of few bits lets nearly every word run pass; the result is the same, with and without broadcasts.
+    for options in ({}, {"filter_bits": 1 << 15}, {"filter_bits": 1 << 15, "broadcast_rows": 0}):
+        marked = decontamination.mark_contamination(spark, docs, bench, **options).collect()
+        assert sorted(str(r[:6]) for r in marked) == sorted(str(r[:6]) for r in docs.collect())
+        found = {(r.doc_id, m.item_id): (m.start, m.words, m.equal) for r in marked for m in r.matches}
+        assert found == {(10, 1): (90, 40, 37), (11, 2): (0, 9, 9), (13, 5): (1, 6, 6)}
     assert decontamination.mark_contamination(spark, docs, bench.limit(0)).where("size(matches) > 0").count() == 0
+    assert decontamination.mark_contamination(spark, docs.limit(0), bench).count() == 0
 
 
-def test_equal_ends_beyond_a_changed_word_belong_to_the_overlap():
+def test_benchmark_matches_equal_a_search_at_every_place(spark):
+    rng = random.Random(8)
+    items = [(i, prose(100 + i, rng.randrange(8, 40))) for i in range(30)]
+
+    def copy(text: str) -> str:
+        return " ".join("other" if rng.random() < 0.08 else w for w in text.split())
+
+    texts = [(i, " ".join([prose(i, 30), copy(rng.choice(items)[1]), prose(i + 500, 20), copy(rng.choice(items)[1])])) for i in range(60)]
+    words = {i: [w.strip(",.") for w in t.split()] for i, t in texts}
+    expected = set()
+    for k, text in items:
+        item = [w.strip(",.") for w in text.split()]
+        for i, own in words.items():
+            for shift in range(1 - len(item), len(own)):
+                equal = np.array([0 <= shift + j < len(own) and own[shift + j] == w for j, w in enumerate(item)])
+                runs = "".join("1" if e else "0" for e in equal)
+                seeded = any(all(r == "1" for r, m in zip(runs[at:], mask) if m == "1") for mask in decontamination.MASKS for at in range(len(runs) - 7))
+                if seeded and decontamination.best_overlap(equal, 0.8)[1] >= min(13, 0.8 * len(item)):
+                    expected.add((i, k))
+    marked = decontamination.mark_contamination(spark, documents(spark, texts), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, m.item_id) for r in marked.collect() for m in r.matches} == expected and len(expected) > 80
+
+
+def test_equal_ends_beyond_a_changed_word_belong_to_the_overlap(spark):
     item = [f"w{i}" for i in range(15)]
-    index = decontamination.SeedIndex([(1, " ".join(item))])
-    for place in range(1, 14):
-        copy = [*item[:place], "other", *item[place + 1:]]
-        assert decontamination.find_matches("before it " + " ".join(copy) + " after", index, 13, 0.8) == [(1, 2, 15, 14)]
+    copies = [(place, " ".join(["before it", *item[:place], "other", *item[place + 1:], "after"])) for place in range(1, 14)]
+    marked = decontamination.mark_contamination(spark, documents(spark, copies), spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string"))
+    assert [[tuple(m) for m in r.matches] for r in marked.collect()] == [[(1, 2, 15, 14)]] * 13
     for seed in range(200):
         rng = random.Random(seed)
         equal = np.array([rng.random() < 0.75 for _ in range(rng.randrange(1, 30))])

@@ -1,10 +1,13 @@
 """Find passages of a benchmark in training documents, even if some words were changed.
 
 Spaced seeds are fixed masks over eight neighbouring words, of which two are
-ignored.  The seeds of every benchmark item are hashed; a document word run
-with the same hash is a hit, whatever stands at the ignored places.  Around
-each hit the document and the item are laid side by side and compared word by
-word, and the overlap counts if it is long and mostly equal.
+ignored.  The seeds of all benchmark items are hashed into a table; a document
+word run with the same hash is a hit, whatever stands at the ignored places.
+Around each hit the document and the item are laid side by side and compared
+word by word, and the overlap counts if it is long and mostly equal.
+
+A bit map of fixed size tells which word runs of a document may be in the
+table, so that only those, and only the documents that have any, are joined.
 """
 
 from __future__ import annotations
@@ -16,18 +19,23 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import mix, tokens, word_hashes
+from ..session import broadcast_if_small
+from .common import mix, saved, tokens, word_hashes
 
 # 1: the word counts, 0: it is ignored.
 MASKS = ("11011011", "11101101", "10111011")
 SPAN = len(MASKS[0])
+# Items from this length on that are too short for a mask are looked for word by word.
+SHORTEST = 5
 
-MATCH = "array<struct<item_id:bigint,start:int,words:int,equal:int>>"
+SEEDS = "array<struct<seed:bigint,place:int>>"
+# Bits of one value of bitmap_construct_agg.
+BITMAP = 1 << 15
 
 
 def seeds(words: np.ndarray, mask: str) -> np.ndarray:
-    """The hash of each run of ``SPAN`` words under one mask."""
-    n = max(0, len(words) - SPAN + 1)
+    """The hash of each run of words under one mask."""
+    n = max(0, len(words) - len(mask) + 1)
     total = np.full(n, int(mask, 2), np.uint64)
     for i, used in enumerate(mask):
         if used == "1":
@@ -35,32 +43,9 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(total)
 
 
-class SeedIndex:
-    """The hashed words of some benchmark items, and their seeds in order."""
-
-    def __init__(self, items: list[tuple[int, str]]):
-        self.ids = [i for i, _ in items]
-        self.words = [word_hashes(tokens(text)) for _, text in items]
-        parts = [(seeds(w, m), k) for k, w in enumerate(self.words) for m in MASKS]
-        keys = np.concatenate([s for s, _ in parts]) if parts else np.empty(0, np.uint64)
-        item = np.concatenate([np.full(len(s), k) for s, k in parts]) if parts else np.empty(0, np.int64)
-        place = np.concatenate([np.arange(len(s)) for s, _ in parts]) if parts else np.empty(0, np.int64)
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.item, self.place = keys[order], item[order], place[order]
-
-    def hits(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs (item, shift): the item's first word would stand at place ``shift`` of the document."""
-        found: set[tuple[int, int]] = set()
-        for mask in MASKS if len(self.keys) else ():
-            own = seeds(words, mask)
-            first = np.searchsorted(self.keys, own)
-            at = np.flatnonzero(self.keys[np.minimum(first, len(self.keys) - 1)] == own)
-            for i in at:
-                k = first[i]
-                while k < len(self.keys) and self.keys[k] == own[i]:
-                    found.add((int(self.item[k]), int(i - self.place[k])))
-                    k += 1
-        return found
+def item_masks(n_words: int) -> tuple[str, ...]:
+    """The masks for an item: all its words if it is short, none if it is an ordinary phrase."""
+    return MASKS if n_words >= SPAN else ("1" * n_words,) if n_words >= SHORTEST else ()
 
 
 def best_overlap(equal: np.ndarray, similarity: float) -> tuple[int, int, int]:
@@ -80,58 +65,126 @@ def best_overlap(equal: np.ndarray, similarity: float) -> tuple[int, int, int]:
     return int(places[first[last]]), int(length[last]), int(last + 1 - first[last])
 
 
-def find_matches(text: str | None, index: SeedIndex, min_words: int, similarity: float) -> list[tuple[int, int, int, int]]:
-    """The longest overlap of the text with each item it contains: item id, start, words, equal words."""
-    words = word_hashes(tokens(text or ""))
-    best: dict[int, tuple[int, int, int, int]] = {}
-    for item, shift in index.hits(words):
-        other = index.words[item]
-        low, high = max(0, shift), min(len(words), shift + len(other))
-        start, length, equal = best_overlap(words[low:high] == other[low - shift:high - shift], similarity)
-        row = (index.ids[item], low + start, length, equal)
-        if length >= min(min_words, len(other) * similarity) and (item not in best or (equal, -row[1]) > (best[item][3], -best[item][1])):
-            best[item] = row
-    return [best[k] for k in sorted(best)]
+def benchmark_items(benchmark: DataFrame) -> DataFrame:
+    """Each distinct item once: ``item`` (a number), ``item_id``, ``n``, its hashed ``words`` and its ``seeds``."""
 
+    @F.pandas_udf(f"struct<n:int,words:binary,seeds:{SEEDS}>")
+    def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            rows = []
+            for words in (word_hashes(tokens(text)) for text in texts):
+                found = [{"seed": seed, "place": i} for m in item_masks(len(words)) for i, seed in enumerate(seeds(words, m).view(np.int64).tolist())]
+                rows.append((len(words), words.tobytes(), found))
+            yield pd.DataFrame(rows, columns=["n", "words", "seeds"])
 
-def seed_blocks(spark: SparkSession, benchmark: DataFrame, block_items: int) -> list:
-    """The benchmark as broadcast lists of (item_id, text), each of about ``block_items`` items."""
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
-    blocks = max(1, -(-items.count() // block_items))
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return [
-        spark.sparkContext.broadcast([(r.item_id, r.text) for r in items.where(part == block).orderBy("item_id", "text").collect()])
-        for block in range(blocks)
-    ]
+    items = items.select("item_id", hashed("text").alias("hashed")).select(F.monotonically_increasing_id().alias("item"), "item_id", "hashed.*")
+    return saved(items, "benchmark-items")
+
+
+def seed_filter(table: DataFrame, bits: int) -> np.ndarray:
+    """A map of ``bits`` bits, as bytes, with those set at which a seed of the table falls."""
+    at = F.pmod(F.col("seed"), F.lit(bits)) + 1
+    parts = table.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bitmap"))
+    found = np.zeros((max(1, bits // BITMAP), BITMAP // 8), np.uint8)
+    for row in parts.toLocalIterator():
+        found[row.part - 1] = np.frombuffer(row.bitmap, np.uint8)
+    return found.ravel()
 
 
-def matches_in(text: Column, shared, min_words: int, similarity: float) -> Column:
-    """The matches of every whole text with one block of the benchmark, as an array of structs."""
+def possible_hits(text: Column, masks: list[str], shared, bits: int) -> Column:
+    """The seeds of every whole text that may be in the table, with their places."""
+
+    @F.pandas_udf(SEEDS)
+    def hits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = shared.value
+
+        def of(text: str | None) -> list[dict]:
+            words, found = word_hashes(tokens(text or "")), []
+            for mask in masks:
+                own = seeds(words, mask)
+                low = own & np.uint64(bits - 1)
+                at = np.flatnonzero(known[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1)
+                found += [{"seed": seed, "place": i} for seed, i in zip(own[at].view(np.int64).tolist(), at.tolist())]
+            return found
 
-    @F.pandas_udf(MATCH)
-    def match(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = SeedIndex(shared.value)
         for texts in batches:
-            yield pd.Series([
-                [dict(zip(("item_id", "start", "words", "equal"), m)) for m in find_matches(t, index, min_words, similarity)]
-                for t in texts
-            ], dtype=object)
+            yield pd.Series([of(text) for text in texts], dtype=object)
+
+    return hits(text)
+
 
-    return match(text)
+def cut_words(text: Column, places: Column) -> Column:
+    """The hashed words of a text beside each item that may stand in it; ``places`` has ``item``, ``shift`` and ``n``."""
+
+    @F.pandas_udf("array<struct<item:bigint,shift:int,beside:binary>>")
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, wanted in batches:
+            rows = []
+            for text, at in zip(texts, wanted):
+                words = word_hashes(tokens(text))
+                rows.append([{"item": p["item"], "shift": p["shift"], "beside": words[max(0, p["shift"]):p["shift"] + p["n"]].tobytes()} for p in at])
+            yield pd.Series(rows, dtype=object)
+
+    return cut(text, places)
+
+
+def overlaps(beside: Column, words: Column, shift: Column, min_words: int, similarity: float) -> Column:
+    """The overlap of an item with the text beside it: struct(equal, before, words), where ``before`` is minus its start; null if it is too short."""
+
+    @F.pandas_udf("struct<equal:int,before:int,words:int>")
+    def overlap(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = []
+            for text, item, at in zip(*rows):
+                text, item = np.frombuffer(text, np.uint64), np.frombuffer(item, np.uint64)
+                skipped = max(0, -at)
+                start, length, equal = best_overlap(text == item[skipped:skipped + len(text)], similarity)
+                enough = length >= min(min_words, len(item) * similarity)
+                found.append((equal, -(max(0, at) + start), length) if enough else (0, 0, 0))
+            yield pd.DataFrame(found, columns=["equal", "before", "words"])
+
+    return overlap(beside, words, shift)
 
 
 def mark_contamination(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, min_words: int = 13,
-                       similarity: float = 0.8, block_items: int = 20_000) -> DataFrame:
+                       similarity: float = 0.8, filter_bits: int = 1 << 27, broadcast_rows: int = 1_000_000) -> DataFrame:
     """The documents with an array ``matches`` of struct(item_id, start, words, equal); a column of that name is replaced.
 
     ``start`` is the document word at which the overlap begins, ``words`` its
     length and ``equal`` the number of equal words in it.  An overlap counts
-    from ``min_words`` words on, or from most of a shorter item.  Items of
-    fewer than eight words are ordinary phrases and are not looked for; null
+    from ``min_words`` words on, or from most of a shorter item.  Items of five
+    to seven words must stand in the text as they are.  Items of
+    fewer words are ordinary phrases and are not looked for; null
     and empty texts hold nothing.  Each row is judged by its own text, so
-    repeated ids do not matter.  The benchmark is taken in blocks of about
-    ``block_items`` items, so that what a task holds is bounded, and every
-    block meets all documents.
+    repeated ids do not matter.
+
+    A task holds the bit map of ``filter_bits`` bits (a power of two from 2^15 on), and
+    the seeds or items only if they are at most ``broadcast_rows``; a larger
+    benchmark is joined by shuffles.  The documents are written once to the
+    session's work folder with their possible hits, and those without any are not moved again.
     """
-    found = [matches_in(F.col("text"), shared, min_words, similarity) for shared in seed_blocks(spark, benchmark, block_items)]
-    return documents.withColumn("matches", F.concat(*found))
+    items = benchmark_items(benchmark)
+    table = items.select("item", "n", F.explode("seeds").alias("at")).select("item", "n", "at.seed", F.col("at.place").alias("item_place"))
+    short = [r.n for r in items.where(F.col("n").between(SHORTEST, SPAN - 1)).select("n").distinct().collect()]
+    shared = spark.sparkContext.broadcast(seed_filter(table, filter_bits))
+    hits = possible_hits(F.col("text"), [*MASKS, *("1" * n for n in sorted(short))], shared, filter_bits)
+    rows = saved(documents.select(F.struct("*").alias("row"), hits.alias("hits"), F.monotonically_increasing_id().alias("number")), "benchmark-hits")
+    hit = F.size("hits") > 0
+
+    places = rows.where(hit).select("number", F.explode("hits").alias("at")).select("number", "at.seed", "at.place")
+    places = places.join(broadcast_if_small(table, broadcast_rows), "seed").select("number", "item", "n", (F.col("place") - F.col("item_place")).alias("shift"))
+    places = places.groupBy("number").agg(F.collect_set(F.struct("item", "shift", "n")).alias("places"))
+    beside = rows.select("number", F.col("row.text").alias("text"), "hits").where(hit).join(places, "number")
+    beside = beside.select("number", F.explode(cut_words(F.col("text"), F.col("places"))).alias("cut")).select("number", "cut.*")
+    compared = beside.join(broadcast_if_small(items.select("item", "item_id", "words"), broadcast_rows // 10), "item")
+    compared = compared.select("number", "item", "item_id", overlaps(F.col("beside"), F.col("words"), F.col("shift"), min_words, similarity).alias("found"))
+    best = compared.where("found.words > 0").groupBy("number", "item").agg(F.first("item_id").alias("item_id"), F.max("found").alias("found"))
+    match = F.struct("item_id", (-F.col("found.before")).alias("start"), "found.words", "found.equal")
+    matches = best.groupBy("number").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+
+    none = F.array().cast(matches.schema["matches"].dataType)
+    marked = rows.where(hit).select("number", "row").join(matches, "number", "left").select("row", F.coalesce("matches", none).alias("matches"))
+    marked = marked.unionAll(rows.where(~hit).select("row", none.alias("matches")))
+    kept = [F.col("matches") if name == "matches" else F.col("row")[name].alias(name) for name in documents.columns]
+    return marked.select(*kept, *([] if "matches" in documents.columns else ["matches"]))
