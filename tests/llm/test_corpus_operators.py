@@ -109,6 +109,20 @@ def test_cutoffs_keep_their_promise(spark):
     assert quality_rules.apply_quality_rules(docs.limit(0), labels.limit(0)).count() == 0
 
 
+def test_chosen_cutoffs_rarely_break_the_promise(spark):
+    """Good texts of which 4 % are turned away by the third level on: that level may pass in at most 5 of 100 draws."""
+    rng = random.Random(4)
+    few, many = ("struct(100L n_words, 500L word_chars, {}L n_symbols, 10L n_lines, 0L n_dup_lines, 0L n_repeat_words)".format(n) for n in (0, 80))
+    draws = [(400 * d + i, str(d), rng.random() < 0.04) for d in range(40) for i in range(400)]
+    rows = spark.createDataFrame(draws, "doc_id bigint, lang string, odd boolean")
+    measured = rows.select("doc_id", "lang", F.col("doc_id").alias("same_text"), F.expr(f"if(odd, {many}, {few})").alias("measures"))
+    labels = rows.select("doc_id", F.lit(1).alias("quality"))
+    chosen = quality_rules.choose_cutoffs(measured, labels)
+    assert len(chosen) == 40 and sum(c["symbols_per_word"] < 0.8 for c in chosen.values()) <= 2
+    copies = measured.where("lang = '0'").withColumn("same_text", F.col("doc_id") % 100)
+    assert quality_rules.choose_cutoffs(copies, labels) == {}
+
+
 def test_classifiers_separate_held_out_texts():
     insults = ["dreadful", "vermin"]
     texts = [prose(i, 80) + (" " + insults[i % 4 // 2] if i % 2 else "") for i in range(800)]

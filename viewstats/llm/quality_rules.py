@@ -2,16 +2,18 @@
 
 A document fails the base rule when it is very short or mostly repeats itself.
 For the others, simple measures (symbols per word, repeated lines, ...) are
-compared with cutoffs.  Labelled documents decide which cutoff each language
-may use: an exact binomial test must show that the cutoff turns away at most a
+compared with cutoffs, which come in levels from lenient to strict.  Labelled documents decide which level each language
+may use: an exact binomial test must show that its cutoffs together turn away at most a
 small share of the good documents of that language.  The tests are corrected
-for their number, so all chosen cutoffs together keep the promise with the
+for their number, so all languages keep the promise with the
 stated confidence.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +22,13 @@ from .common import SPACE, let, saved
 
 SYMBOLS = "#*$%&|<>"
 
-# Measures of a document, and the cutoffs that may be chosen for each, from
-# lenient to strict.  A document is turned away if a measure exceeds its cutoff.
+# Measures of a document, and the cutoff of each level.  A document is turned
+# away if any measure exceeds its cutoff.
 CUTOFFS: dict[str, tuple[float, ...]] = {
     "symbols_per_word": (2.0, 1.0, 0.7, 0.5, 0.35, 0.25, 0.15, 0.1, 0.05),
-    "repeated_words": (0.45, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1),
-    "repeated_lines": (0.8, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1),
-    "letters_per_word": (20.0, 16.0, 14.0, 12.0, 11.0, 10.0, 9.0),
+    "repeated_words": (0.45, 0.45, 0.4, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15),
+    "repeated_lines": (0.8, 0.8, 0.6, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1),
+    "letters_per_word": (20.0, 20.0, 16.0, 16.0, 14.0, 14.0, 12.0, 11.0, 10.0),
 }
 
 
@@ -109,34 +111,36 @@ def binomial_tail(k: int, n: int, p: float) -> float:
 
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", label: str = "quality",
                    max_rejected: float = 0.02, confidence: float = 0.95) -> dict[str, dict[str, float]]:
-    """For each stratum and measure, the strictest cutoff that is proven safe.
+    """For each stratum the cutoffs of the strictest level that is proven safe.
 
-    ``measured`` has ``doc_id``, the stratum and the struct ``measures``.  Each
-    measure may turn away an equal part of ``max_rejected`` of a stratum's good
-    documents.  Cutoffs are tested from lenient to strict and the first that
+    ``measured`` has ``doc_id``, the stratum, the struct ``measures`` and
+    ``same_text``, which only copies of one text share; copies count once.  All
+    cutoffs of a level together may turn away ``max_rejected`` of a stratum's
+    good documents.  Levels are tested from lenient to strict and the first that
     fails ends the series, which needs no correction within a series; between
-    the series of all strata and measures the error is divided evenly.
+    the strata the error is divided evenly.
     A stratum with too few labelled documents gets no cutoffs.  Only one row of
     counts for each stratum that could pass comes to the driver.
     """
-    share = max_rejected / len(CUTOFFS)
     good = (
         labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
         .agg(F.min(label).alias("label")).where("label = 1").select("doc_id")
     )
     rows = measured.join(good, "doc_id").where(~base_failed(F.col("measures"))).withColumn("stratum", F.col(stratum))
-    counts = [F.count_if(value > cutoff).alias(f"{name}_{i}")
-              for name, value in ratios(F.col("measures")).items() for i, cutoff in enumerate(CUTOFFS[name])]
-    least = math.log((1 - confidence) / len(CUTOFFS)) / math.log1p(-share)
+    rows = rows.groupBy("stratum", "same_text").agg(F.first("measures").alias("measures"))
+    levels = list(zip(*CUTOFFS.values()))
+    values = ratios(F.col("measures"))
+    counts = [F.count_if(reduce(or_, [values[name] > cutoff for name, cutoff in zip(CUTOFFS, level)])).alias(f"rejected_{i}")
+              for i, level in enumerate(levels)]
+    least = math.log(1 - confidence) / math.log1p(-max_rejected)
     strata = rows.groupBy("stratum").agg(F.count("*").alias("n"), *counts).where(F.col("n") >= least).collect()
-    error = (1 - confidence) / max(1, len(strata) * len(CUTOFFS))
+    error = (1 - confidence) / max(1, len(strata))
     chosen: dict[str, dict[str, float]] = {}
     for row in strata:
-        for name, cutoffs in CUTOFFS.items():
-            for i, cutoff in enumerate(cutoffs):
-                if binomial_tail(row[f"{name}_{i}"], row["n"], share) > error:
-                    break
-                chosen.setdefault(row["stratum"], {})[name] = cutoff
+        for i, level in enumerate(levels):
+            if binomial_tail(row[f"rejected_{i}"], row["n"], max_rejected) > error:
+                break
+            chosen[row["stratum"]] = dict(zip(CUTOFFS, level))
     return chosen
 
 
@@ -156,9 +160,9 @@ def apply_quality_rules(documents: DataFrame, labels: DataFrame, stratum: str =
     twice, for the cutoffs and for the verdicts.  A null text has no words and
     fails the base rule.  Repeated rows each get their verdict.
     """
-    measured = documents.select("doc_id", stratum, text_measures(F.col("text")).alias("measures"))
+    measured = documents.select("doc_id", stratum, text_measures(F.col("text")).alias("measures"), F.xxhash64("text").alias("same_text"))
     measured = saved(measured, "quality-measures")
     chosen = choose_cutoffs(measured, labels, stratum, **options)
     return measured.withColumn("base_failed", base_failed(F.col("measures"))).withColumn(
         "broken_rule", F.when(~F.col("base_failed"), over_cutoff(F.col(stratum), F.col("measures"), chosen))
-    ).withColumn("kept", ~F.col("base_failed") & F.col("broken_rule").isNull())
+    ).withColumn("kept", ~F.col("base_failed") & F.col("broken_rule").isNull()).drop("same_text")
