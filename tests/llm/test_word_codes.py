@@ -49,6 +49,15 @@ def test_transducer_holds_its_words_and_no_others(spec, tmp_path):
     assert len(transducer.ends) < sum(len(w.encode()) for w in held) / 3
 
 
+def test_frequent_words_are_counted_over_all_texts(spark):
+    """A word that stands in few of very many texts is counted in full."""
+    texts = spark.range(60_000).selectExpr("CASE WHEN id % 2000 = 7 THEN 'Rare, common' ELSE 'common' END AS text")
+    assert word_codes.frequent_words(texts) == ["common", "rare"]
+    rarest = texts.unionAll(spark.sql("SELECT explode(array('fig', 'kiwi', 'lime', 'pear', 'plum')) AS text"))
+    assert word_codes.frequent_words(rarest) == ["common", "rare", "fig", "kiwi", "lime", "pear", "plum"]
+    assert word_codes.frequent_words(rarest, size=1) == ["common"]
+
+
 @pytest.mark.parametrize("words", [[], ["hello", "word", "café"]])
 def test_encoding_equals_the_library(spark, spec, library, words):
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(TEXTS)], "doc_id int, text string, ids string")
