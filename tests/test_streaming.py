@@ -16,6 +16,7 @@ from viewstats.operators import purchases, tunes, viewing
 from viewstats.plans import incremental
 from viewstats.plans.reports import report_channel_ranking
 from viewstats.reference_sql import reference_sql
+from viewstats.session import staged
 from viewstats.sources import tables as t
 from viewstats.sources.channels import read_channel_dim
 from viewstats.streaming import running
@@ -158,3 +159,10 @@ def test_joined_streams_resume_and_take_up_late_rows(spark, odd_tables, tmp_path
     result = run(spark, sources, str(tmp_path / "state"), max_files=1)
     assert before > 0
     assert compare(result, reference_sql(name), odd_tables) is None
+    # Events lie in a table, not in a state store that each batch writes anew; a replayed batch adds copies only.
+    assert not list((tmp_path / "state").glob("checkpoint-*/state"))
+    events = spark.read.parquet(str(tmp_path / "state" / "events"))
+    staged(events, "replayed").write.mode("append").parquet(str(tmp_path / "state" / "events"))
+    again = t.read_table(spark, odd_tables, t.TUNE_LOG).limit(1)
+    again.write.mode("append").parquet(sources[t.TUNE_LOG])
+    assert compare(run(spark, sources, str(tmp_path / "state")), reference_sql(name), odd_tables) is None

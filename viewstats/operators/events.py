@@ -16,16 +16,16 @@ from pyspark.sql.window import Window
 SKETCH_LG_K = 16
 
 
-def dedupe_events(log: DataFrame) -> DataFrame:
-    """One row per ``event_id``: the earliest-arriving copy, all columns
-    unchanged.  Rows equal in ``event_id`` and ``arrived_at`` are exact
+def dedupe_events(log: DataFrame, *within: str) -> DataFrame:
+    """One row per ``event_id``, or per id and columns ``within``: the
+    earliest-arriving copy, all columns unchanged.  Rows equal in ``event_id`` and ``arrived_at`` are exact
     copies, so which of them is kept does not matter.
 
     Planned as one shuffle on ``event_id`` and a sort within partitions; the
     ``row_number() = 1`` filter lets Spark keep only the first row per id
     before the shuffle (window group limit).  Each id has a handful of
     copies, so no partition is skewed by it."""
-    first = Window.partitionBy("event_id").orderBy("arrived_at")
+    first = Window.partitionBy(*within, "event_id").orderBy("arrived_at")
     return log.withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") == 1).drop("_copy")
 
 

@@ -27,10 +27,11 @@ from ..functions.numbers import total_amount, truncating_div
 from ..functions.times import HOUR_MS, compact_local_to_epoch_ms, dashed_local_to_epoch_ms
 from ..operators.channel_audience import with_latest_tune
 from ..operators.device_use import device_visits
+from ..operators.events import dedupe_events
 from ..operators.purchases import daily_partials
 from ..plans.incremental import LandedFileLoader
 from ..plans.reports import rank_named_channels
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, staged
 from ..sources import tables as t
 from ..sources.landed import landed_text_stream, numbered_lines
 
@@ -211,33 +212,43 @@ def stream_channel_ranking(
 
 
 def _events(table: str, rows: DataFrame) -> DataFrame:
-    """Rows of any log as ``log``, ``event_id``, ``arrived_at`` and ``event``: device, time, duration, and channel, programme or product."""
+    """Rows of any log as ``log``, ``event_id``, ``arrived_at``, ``device_id``, ``ms``, ``duration_ms`` and ``item``: channel, programme or product."""
     log, ms, duration, item = {
         t.TUNE_LOG: ("tune", compact_local_to_epoch_ms("event_time"), F.lit(None), "channel_id"),
         t.WATCH_LOG: ("watch", F.col("start_ms"), F.col("duration_ms"), "program_id"),
         t.PURCHASE_LOG: ("purchase", dashed_local_to_epoch_ms("purchased_at"), F.lit(None), "product_code"),
     }[table]
-    event = F.struct("device_id", ms.alias("ms"), duration.cast("bigint").alias("duration_ms"), F.col(item).alias("item"))
-    return rows.select(F.lit(log).alias("log"), "event_id", "arrived_at", event.alias("event"))
+    return rows.select(
+        F.lit(log).alias("log"), "event_id", "arrived_at", "device_id", ms.alias("ms"), duration.cast("bigint").alias("duration_ms"),
+        F.col(item).alias("item"))
 
 
-def first_copies(spark: SparkSession, sources: dict[str, str], max_files: int | None = None) -> DataFrame:
-    """Streams of several logs as one: ``log``, ``event_id`` and ``event`` (``device_id``, ``ms``, ``duration_ms``, ``item``).
+def _run_joined(
+    spark: SparkSession, sources: dict[str, str], state_dir: str, join: BatchFn, schema: str, max_files: int | None
+) -> DataFrame:
+    """The result of ``join`` over the first copies of all events of several logs, kept by one stream.
 
-    The state store keeps the earliest-arrived copy of each event, so resends
-    change nothing and late rows take their place."""
+    Each micro-batch adds its rows to a table of events and joins those known
+    so far anew.  Of each event the earliest-arrived copy counts, so resends
+    and replayed batches change nothing and late rows take their place."""
     logs = [_events(table, read_log_stream(spark, source, max_files)) for table, source in sources.items()]
-    return reduce(DataFrame.unionByName, logs).groupBy("log", "event_id").agg(F.min_by("event", "arrived_at").alias("event"))
+    stream = reduce(DataFrame.unionByName, logs)
+    events = f"{state_dir}/events"
+
+    def take_up(batch: DataFrame) -> DataFrame:
+        batch.write.mode("append").parquet(events)
+        return join(dedupe_events(spark.read.schema(stream.schema).parquet(events), "log"))
+
+    run_until_caught_up(stream, state_dir, "append", finish=take_up, name="joined")
+    return current_result(spark, state_dir, T.StructType.fromDDL(schema), name="joined")
 
 
 def stream_device_visits(spark: SparkSession, sources: dict[str, str], state_dir: str, max_files: int | None = None) -> DataFrame:
     """Visits to each device, kept by a stream over all three logs (``sources``: table name to files).
 
-    Each micro-batch joins the events known so far anew, so a late row may
-    join two visits that were reported apart."""
-    run_until_caught_up(first_copies(spark, sources, max_files), state_dir, finish=lambda known: device_visits(known.select("log", "event.*")))
+    A late row may join two visits that were reported apart."""
     schema = "device_id string, started_ms bigint, ended_ms bigint, tunes bigint, viewings bigint, purchases bigint"
-    return current_result(spark, state_dir, T.StructType.fromDDL(schema))
+    return _run_joined(spark, sources, state_dir, device_visits, schema, max_files)
 
 
 def stream_watch_channels(
@@ -246,11 +257,10 @@ def stream_watch_channels(
     """The channel behind each programme viewing, kept by a stream over the tune and watch logs.
 
     It is the device's latest tune at or before the start, if at most
-    ``longest_ms`` old.  Each micro-batch matches the events known so far anew,
-    so a late tune corrects viewings that were matched before."""
+    ``longest_ms`` old.  A late tune corrects viewings that were matched before."""
 
     def match(known: DataFrame) -> DataFrame:
-        events = known.select("log", "event_id", "event.*")
+        events = staged(known.select("log", "event_id", "device_id", "ms", "item"), "first-copies")
         tunes = events.where("log = 'tune' AND item IS NOT NULL").select("device_id", "ms", "event_id", F.col("item").alias("channel_id"))
         viewings = events.where("log = 'watch'").select("event_id", "device_id", F.col("item").alias("program_id"), "ms")
         found = with_latest_tune(viewings.select("device_id", "ms", F.struct("event_id", "program_id").alias("row")), tunes)
@@ -259,9 +269,8 @@ def stream_watch_channels(
         unknown = viewings.where("device_id IS NULL OR ms IS NULL").select("event_id", "device_id", "program_id")
         return matched.unionByName(unknown, allowMissingColumns=True)
 
-    run_until_caught_up(first_copies(spark, sources, max_files), state_dir, finish=match)
     schema = "event_id bigint, device_id string, program_id string, channel_id string, tune_event_id bigint"
-    return current_result(spark, state_dir, T.StructType.fromDDL(schema))
+    return _run_joined(spark, sources, state_dir, match, schema, max_files)
 
 
 def stream_landed_files(spark: SparkSession, source: str, state_dir: str, max_files: int | None = None) -> DataFrame:
