@@ -40,3 +40,10 @@ def test_layouts_are_strict(spark):
     compact = spark.createDataFrame([("2013010210000000",), ("20130102100000000",), ("2013010210000000a",)], "s string")
     got = [r[0] for r in compact.select(times.compact_local_to_epoch_ms("s")).collect()]
     assert got == [None, 1357092000000, None]
+
+
+def test_only_real_dates_and_times_are_read(spark):
+    texts = ["20130230100000000", "20130101240000000", "20130101006000000", "20130101000060000", "20130101000000000\n", "20120229235959999"]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "i int, s string")
+    got = [r[0] for r in rows.orderBy("i").select(times.compact_local_to_epoch_ms("s")).collect()]
+    assert got == [None] * 5 + [1330531199999]

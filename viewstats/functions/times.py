@@ -24,8 +24,8 @@ def _col(c: Column | str) -> Column:
 
 
 def _dashed_with_offset_to_ms(dashed: Column) -> Column:
-    ts = F.try_to_timestamp(F.concat(dashed, F.lit("+08:00")), F.lit("yyyy-MM-dd HH:mm:ss.SSSXXX"))
-    return F.unix_millis(ts)
+    # The caller has checked the layout; a cast is much faster than a pattern.
+    return F.unix_millis(F.concat(dashed, F.lit("+08:00")).try_cast("timestamp"))
 
 
 def dashed_local_to_epoch_ms(text: Column | str) -> Column:
@@ -39,7 +39,8 @@ def compact_local_to_epoch_ms(text: Column | str) -> Column:
     """Epoch milliseconds of compact local time text (17 digits); null for
     anything else."""
     t = _col(text)
-    dashed = F.regexp_replace(t, COMPACT_LAYOUT, "$1-$2-$3 $4:$5:$6.$7")
+    parts = [(1, 4, "-"), (5, 2, "-"), (7, 2, " "), (9, 2, ":"), (11, 2, ":"), (13, 2, "."), (15, 3, "")]
+    dashed = F.concat(*[piece for at, length, after in parts for piece in (F.substring(t, at, length), F.lit(after))])
     return F.when(t.rlike(COMPACT_LAYOUT), _dashed_with_offset_to_ms(dashed))
 
 
