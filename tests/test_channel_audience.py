@@ -3,7 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
-from viewstats.operators import channel_audience, device_use, programmes
+from viewstats import session
+from viewstats.operators import audience, channel_audience, device_use, programmes
 from viewstats.plans import date_ranges
 from viewstats.plans.incremental import VersionedTable
 
@@ -140,3 +141,11 @@ def test_ranges_come_from_summaries_that_late_rows_update(spark, tmp_path):
             assert sum(n <= value for _, n in held) >= (q - 0.01) * len(held) and sum(n < value for _, n in held) <= (q + 0.01) * len(held)
     whole = date_ranges.viewing_between(summaries, "2013-01-01", "2013-02-09").first()
     assert whole.records == len(rows)
+
+
+def test_tasks_stay_small_as_the_log_grows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    log = tune_frame(spark, made_up_tunes())  # 520 events
+    for result in [audience.device_tune_sessions(log)]:
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert plan.count(", 11), REPARTITION_BY_NUM") == 2

@@ -18,6 +18,7 @@ from ..functions.times import (
     local_date_text,
     local_day_number,
 )
+from ..session import dealt
 
 SESSION_GAP_MS = 2 * 3600 * 1000
 
@@ -40,9 +41,10 @@ def device_tune_sessions(tunes: DataFrame, gap_ms: int = SESSION_GAP_MS) -> Data
         F.col("device_id").isNotNull() & F.col("start").isNotNull()
     )
     events = events.select("device_id", local_day_number("start").alias("on_day"), "start", F.col("start").alias("end"))
-    spans = _joined(events, ["device_id", "on_day"], gap_ms).drop("on_day")
+    rows = tunes.count()
+    spans = _joined(dealt(events, rows, "device_id", "on_day"), ["device_id", "on_day"], gap_ms).drop("on_day")
     length = F.col("end") - F.col("start")
-    return _joined(spans, ["device_id"], gap_ms).groupBy("device_id", local_date_text("start").alias("day")).agg(
+    return _joined(dealt(spans, rows, "device_id"), ["device_id"], gap_ms).groupBy("device_id", local_date_text("start").alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"), F.sum(length).alias("total_ms"), F.max(length).alias("longest_ms")
     )
 
