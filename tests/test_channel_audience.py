@@ -146,6 +146,6 @@ def test_ranges_come_from_summaries_that_late_rows_update(spark, tmp_path):
 def test_tasks_stay_small_as_the_log_grows(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
     log = tune_frame(spark, made_up_tunes())  # 520 events
-    for result in [audience.device_tune_sessions(log)]:
+    for result in (audience.device_tune_sessions(log), channel_audience.channel_audience_by_hour(log, channels(spark))):
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert plan.count(", 11), REPARTITION_BY_NUM") == 2

@@ -22,7 +22,7 @@ from ..functions.times import (
     hour_number,
     local_date_text,
 )
-from ..session import broadcast_if_small, staged
+from ..session import broadcast_if_small, dealt, staged
 from .events import dedupe_events
 
 LONGEST_VIEW_HOURS = 2
@@ -45,26 +45,24 @@ def channel_audience_by_hour(tunes: DataFrame, channels: DataFrame) -> DataFrame
     is split at full hours.  ``share`` is the channel's part of all viewing of
     listed channels in that hour of day.
 
-    Viewing that ends within its hour is summed there.  Only the last tune of
-    an hour looks at the device's next two hours."""
+    Most tunes end with the next one of their hour.  Only the last tune of an
+    hour looks at the device's next two hours."""
+    rows = tunes.count()
     in_hour = Window.partitionBy("device_id", "hour").orderBy("at")
-    events = _timed_tunes(tunes).withColumn("ended", F.lead("at.ms").over(in_hour) - F.col("at.ms"))
-    hours = events.groupBy("device_id", "hour", "channel_id").agg(
-        F.sum("ended").alias("ended"), F.min("at.ms").alias("first"), F.max("at").alias("last")
-    )
-    by_hour = Window.partitionBy("device_id").orderBy("hour")
-    following = F.min("first").over(by_hour.rangeBetween(1, LONGEST_VIEW_HOURS))
-    final = F.max("last").over(by_hour.rangeBetween(0, 0)) == F.col("last")
-    latest_end = F.col("last.ms") + LONGEST_VIEW_HOURS * HOUR_MS
-    hours = hours.withColumn("until", F.when(final, F.least(following, latest_end)))
-
-    start, until = F.col("last.ms"), F.col("until")
-    open_hours = F.when(until > start, F.sequence("hour", hour_number(until - 1)))
-    split = F.transform(open_hours, lambda h: F.struct(
-        h.alias("hour"), (F.least(until, (h + 1) * HOUR_MS) - F.greatest(start, h * HOUR_MS)).alias("ms")))
-    parts = F.concat(
-        F.array(F.struct("hour", F.coalesce("ended", F.lit(0)).alias("ms"))), F.coalesce(split, F.array()))
-    views = hours.select("device_id", "channel_id", F.explode(parts).alias("part")).where("part.ms > 0")
+    events = dealt(_timed_tunes(tunes), rows, "device_id", "hour").select(
+        "device_id", "hour", "channel_id", F.col("at.ms").alias("ms"),
+        F.lead("at.ms").over(in_hour).alias("next"), F.first("at.ms").over(in_hour).alias("first"))
+
+    # The last tunes of all hours of a device meet; the others stay with those of their hour.
+    events = events.withColumn("ended_in", F.when(F.col("next").isNotNull(), F.col("hour")))
+    following = Window.partitionBy("device_id", "ended_in").orderBy("hour").rangeBetween(1, LONGEST_VIEW_HOURS)
+    latest_end = F.col("ms") + LONGEST_VIEW_HOURS * HOUR_MS
+    until = F.coalesce("next", F.least(F.min("first").over(following), latest_end))
+    views = dealt(events, rows, "device_id", "ended_in").withColumn("until", until).where(F.col("until") > F.col("ms"))
+
+    split = F.transform(F.sequence("hour", hour_number(F.col("until") - 1)), lambda h: F.struct(
+        h.alias("hour"), (F.least("until", (h + 1) * HOUR_MS) - F.greatest("ms", h * HOUR_MS)).alias("ms")))
+    views = views.select("device_id", "channel_id", F.explode(split).alias("part"))
 
     hour_of_day = F.pmod(F.col("part.hour") + LOCAL_OFFSET_MS // HOUR_MS, F.lit(24)).cast("int")
     per_device = views.groupBy("channel_id", hour_of_day.alias("hour"), "device_id").agg(F.sum("part.ms").alias("ms"))
