@@ -149,3 +149,8 @@ def test_tasks_stay_small_as_the_log_grows(spark, monkeypatch):
     for result in (audience.device_tune_sessions(log), channel_audience.channel_audience_by_hour(log, channels(spark))):
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert plan.count(", 11), REPARTITION_BY_NUM") == 2
+
+
+def test_channel_steps_read_the_log_once(spark):
+    steps = channel_audience._channel_steps(tune_frame(spark, made_up_tunes()))
+    assert "arrived_at" not in steps._jdf.queryExecution().executedPlan().toString()

@@ -172,6 +172,7 @@ def _channel_steps(tunes: DataFrame) -> DataFrame:
     in_hour = Window.partitionBy("device_id", "hour").orderBy("at")
     moved = ~F.lag("channel_id").over(in_hour).eqNullSafe(F.col("channel_id"))
     runs = events.withColumn("moved", moved).where("moved").withColumn("nth", F.row_number().over(in_hour))
+    runs = staged(runs.select("device_id", "hour", "channel_id", "nth"), "channel-runs")
     hours = runs.groupBy("device_id", "hour").agg(
         F.count(F.lit(1)).alias("runs"), F.min_by("channel_id", "nth").alias("first"), F.max_by("channel_id", "nth").alias("last"))
     by_device = Window.partitionBy("device_id").orderBy("hour")
