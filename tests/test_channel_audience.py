@@ -154,3 +154,15 @@ def test_tasks_stay_small_as_the_log_grows(spark, monkeypatch):
 def test_channel_steps_read_the_log_once(spark):
     steps = channel_audience._channel_steps(tune_frame(spark, made_up_tunes()))
     assert "arrived_at" not in steps._jdf.queryExecution().executedPlan().toString()
+
+
+def test_programme_pairs_are_counted_in_bounded_shares(spark, monkeypatch):
+    rows = [(f"d{i}", f"p{j:02d}") for i in range(30) for j in range(40) if (i * j) % 7 < 3]
+    log = spark.createDataFrame(rows, "device_id string, program_id string")
+    few = programmes.related_programmes(log).collect()
+    monkeypatch.setattr(programmes, "PAIRS_PER_TASK", 100)
+    result = programmes.related_programmes(log)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 16), REPARTITION_BY_NUM") == 1  # 40 * 40 pairs
+    assert "Exchange" not in plan[:plan.index("REPARTITION_BY_NUM")].replace("BroadcastExchange", "").rpartition("Exchange")[0]
+    assert sorted(result.collect()) == sorted(few)

@@ -13,8 +13,8 @@ from pyspark.sql.window import Window
 
 from ..session import broadcast_if_small, staged
 
-# Audiences of a size ratio below this are compared only for programmes that need it.
-NEAR_IN_SIZE = 0.2
+# Pairs of programmes that a task counts at once.
+PAIRS_PER_TASK = 2_000_000
 
 
 def _audiences(watch: DataFrame) -> DataFrame:
@@ -22,50 +22,39 @@ def _audiences(watch: DataFrame) -> DataFrame:
     return watch.where(F.col("device_id").isNotNull() & F.col("program_id").isNotNull()).select("device_id", "program_id").distinct()
 
 
-def _shared_devices(left: DataFrame, right: DataFrame, wanted: str) -> DataFrame:
-    """How many devices the programmes ``a`` of ``left`` and ``b`` of ``right`` share, and their score, where ``wanted`` holds."""
-    a = left.withColumnsRenamed({"number": "a", "size": "size_a"})
-    b = right.select("device_id", F.col("number").alias("b"), F.col("size").alias("size_b"))
-    shared = a.join(b, "device_id").where(wanted).groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"))
-    return shared.select("a", "b", "shared", (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("score"))
-
-
-def _ranked(pairs: DataFrame, top: int) -> DataFrame:
-    in_order = Window.partitionBy("a").orderBy(F.col("score").desc(), "b")
-    return pairs.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= top)
-
-
 def related_programmes(watch: DataFrame, top: int = 10) -> DataFrame:
     """``(program_id, rank, related_id, shared_devices, score)``: the ``top`` programmes whose audiences overlap most.
 
     ``score`` is the devices that watched both over the devices that watched
     either; ties go to the lesser ``related_id``.
 
-    A score is at most the smaller audience over the larger.  So programmes of
-    similar audience are compared first; the score of a programme's last place
-    then tells how different an audience could still beat it, and only
-    programmes for which that leaves a chance are compared further."""
+    Each task counts all pairs of its own share of the programmes, for which it
+    gets the whole list of every device that watched one of them.  So pairs
+    are never shuffled, and a task's memory depends on the number of its pairs
+    and not on the length of the log."""
     audiences = staged(_audiences(watch), "programme-audiences")
     sizes = audiences.groupBy("program_id").agg(F.count(F.lit(1)).alias("size"))
     sizes = staged(sizes.withColumn("number", F.row_number().over(Window.orderBy("program_id"))), "programmes")
-    watched = audiences.join(broadcast_if_small(sizes), "program_id").select("device_id", "number", "size")
-
-    near = _shared_devices(watched, watched, f"a < b AND least(size_a, size_b) >= {NEAR_IN_SIZE} * greatest(size_a, size_b)")
-    sides = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    first = staged(_ranked(near.select(sides.alias("p"), "shared", "score").select("p.*", "shared", "score"), top), "programme-relatives")
-
-    reached = first.where(F.col("rank") == top).select(F.col("a").alias("number"), F.col("score").alias("least"))
-    seeking = watched.join(broadcast_if_small(reached), "number", "left").withColumn("least", F.coalesce("least", F.lit(0.0)))
-    far = _shared_devices(
-        seeking.where(F.col("least") < NEAR_IN_SIZE), watched,
-        f"least(size_a, size_b) < {NEAR_IN_SIZE} * greatest(size_a, size_b) AND least(size_a, size_b) >= least * greatest(size_a, size_b)")
-    names = broadcast_if_small(sizes.select("number", "program_id"))
-    return (
-        _ranked(first.drop("rank").unionByName(far), top)
-        .join(names.withColumnRenamed("number", "a"), "a")
-        .join(names.select(F.col("number").alias("b"), F.col("program_id").alias("related_id")), "b")
-        .select("program_id", F.col("rank").cast("int"), "related_id", F.col("shared").alias("shared_devices"), "score")
+    shares = max(watch.sparkSession.sparkContext.defaultParallelism, -(-sizes.count() ** 2 // PAIRS_PER_TASK))
+
+    numbered = audiences.join(broadcast_if_small(sizes), "program_id")
+    devices = numbered.groupBy("device_id").agg(F.collect_list("number").alias("watched"))
+    shared = (
+        devices.select("watched", F.explode(F.array_distinct(F.transform("watched", lambda n: n % shares))).alias("share"))
+        .repartitionById(shares, "share")
+        .select("share", "watched", F.explode(F.filter("watched", lambda n: n % shares == F.col("share"))).alias("a"))
+        .select("share", "a", F.explode("watched").alias("b"))
+        .where("a != b")
+        .groupBy("share", "a", "b")
+        .agg(F.count(F.lit(1)).alias("shared_devices"))
     )
+    a = broadcast_if_small(sizes.select(F.col("number").alias("a"), "program_id", F.col("size").alias("size_a")))
+    b = broadcast_if_small(sizes.select(F.col("number").alias("b"), F.col("program_id").alias("related_id"), F.col("size").alias("size_b")))
+    score = F.col("shared_devices") / (F.col("size_a") + F.col("size_b") - F.col("shared_devices"))
+    scored = shared.join(a.select("a", "size_a"), "a").join(b.select("b", "size_b"), "b").select("share", "a", "b", "shared_devices", score.alias("score"))
+    in_order = Window.partitionBy("share", "a").orderBy(F.col("score").desc(), "b")
+    ranked = scored.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= top)
+    return ranked.join(a, "a").join(b, "b").select("program_id", F.col("rank").cast("int"), "related_id", "shared_devices", "score")
 
 
 def recommend_programmes(watch: DataFrame, related: DataFrame, top: int = 10) -> DataFrame:
