@@ -166,3 +166,11 @@ def test_programme_pairs_are_counted_in_bounded_shares(spark, monkeypatch):
     assert plan.count(", 16), REPARTITION_BY_NUM") == 1  # 40 * 40 pairs
     assert "Exchange" not in plan[:plan.index("REPARTITION_BY_NUM")].replace("BroadcastExchange", "").rpartition("Exchange")[0]
     assert sorted(result.collect()) == sorted(few)
+
+
+def test_recommendations_are_dealt_over_more_tasks_as_the_log_grows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    log = spark.createDataFrame([(f"d{i % 90}", f"p{i % 7}") for i in range(520)], "device_id string, program_id string")
+    related = spark.createDataFrame([("p0", "p1", 5)], "program_id string, related_id string, shared_devices bigint")
+    plan = programmes.recommend_programmes(log, related)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 11), REPARTITION_BY_NUM") == 1

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..session import broadcast_if_small, staged
+from ..session import broadcast_if_small, dealt, staged
 
 # Pairs of programmes that a task counts at once.
 PAIRS_PER_TASK = 2_000_000
@@ -69,7 +69,7 @@ def recommend_programmes(watch: DataFrame, related: DataFrame, top: int = 10) ->
     entry = F.struct(F.col("related_id").alias("program_id"), F.lit(1).alias("votes"), "shared_devices", F.lit(False).alias("seen"))
     lists = related.groupBy("program_id").agg(F.collect_list(entry).alias("listed"))
     own = F.array(F.struct("program_id", F.lit(0).alias("votes"), F.lit(0).cast("bigint").alias("shared_devices"), F.lit(True).alias("seen")))
-    watched = _audiences(watch).repartition("device_id").join(broadcast_if_small(lists), "program_id", "left")
+    watched = dealt(_audiences(watch), watch.count(), "device_id").join(broadcast_if_small(lists), "program_id", "left")
     entries = watched.select("device_id", F.explode(F.concat(own, F.coalesce("listed", F.array()))).alias("e")).select("device_id", "e.*")
     candidates = entries.groupBy("device_id", "program_id").agg(
         F.sum("votes").alias("votes"), F.sum("shared_devices").alias("shared_devices"), F.max("seen").alias("seen")).where("NOT seen")
