@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import broadcast_if_small
-from .common import mix, saved, word_hashes
+from .common import in_pieces, mix, saved, word_hashes
 from .components import connected_components
 
 SHINGLE = 5
@@ -29,7 +29,9 @@ BANDS, ROWS = 25, 5
 # standard errors by which those of similar texts may agree less than expected.
 LONG = 1024
 MARGIN = 4.5
+# Texts, and shingles of texts, that a task holds of one bucket at once, twice.
 BLOCK = 2048
+BLOCK_SHINGLES = 1 << 21
 # Shingles of compared texts that a Python worker keeps, 8 bytes each.
 KNOWN_SHINGLES = 1 << 22
 
@@ -117,15 +119,21 @@ def text_bands(text: Column) -> Column:
     return bands(text)
 
 
-def text_coordinates(text: Column) -> Column:
-    """A long signature of a text with words: the last byte of each coordinate."""
+def text_details(text: Column) -> Column:
+    """What texts with words are compared by inside a bucket, as bytes: the last byte of each
+    coordinate of a long signature, the bands, and the sorted regions."""
 
-    @F.pandas_udf("binary")
-    def coordinates(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("coordinates binary, bands binary, units binary")
+    def details(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.Series([dart_minhash(regions(shingles(t)), LONG).astype(np.uint8).tobytes() for t in texts], dtype=object)
+            for some in in_pieces(texts):
+                units = [regions(shingles(t)) for t in some]
+                yield pd.DataFrame({
+                    "coordinates": [dart_minhash(u, LONG).astype(np.uint8).tobytes() for u in units],
+                    "bands": [band_keys(t).tobytes() for t in some],
+                    "units": [np.sort(u).tobytes() for u in units]})
 
-    return coordinates(text)
+    return details(text)
 
 
 def text_similarity(a: Column, b: Column) -> Column:
@@ -176,25 +184,35 @@ def least_agreement(size: int, similarity: float) -> float:
     return size * similarity - MARGIN * np.sqrt(size * similarity * (1 - similarity))
 
 
-def likely_pairs(rows: pa.Table, similarity: float) -> pa.Table:
-    """The pairs of texts in one bucket that are in different components and whose signatures agree as often as those of similar texts do.
+def links_between(rows: pa.Table, similarity: float) -> pa.Table:
+    """Links ``a``, ``b`` between similar texts of one bucket, as few as connect all components that have any.
 
-    ``rows`` are two blocks of the bucket, or one block with itself.  A short
-    part of the signatures is compared first."""
+    ``rows`` are two blocks of the bucket, or one block with itself.  Texts of
+    different components are compared if their signatures agree as often as
+    those of similar texts do; a short part of the signatures is looked at
+    first.  Two texts that share several bands are compared in the first."""
     own = rows["own"].to_numpy()
     component = pd.factorize(rows["component"].to_pandas())[0]
     whole = np.frombuffer(b"".join(rows["coordinates"].to_pylist()), np.uint8).reshape(len(rows), LONG)
     short = np.ascontiguousarray(whole[:, :LONG // 8])
+    bands = np.frombuffer(b"".join(rows["bands"].to_pylist()), np.int64).reshape(len(rows), BANDS)
+    earlier = bands[:, :int(np.argmax(bands[0] == rows["band"][0].as_py()))]
+    units = [np.frombuffer(u.as_buffer(), np.uint64) for u in rows["units"]]
     one_block = rows["low"][0] == rows["high"][0]
-    left, right = [np.empty(0, int)], [np.empty(0, int)]
     # The largest component is only looked at from outside.
-    for i in np.flatnonzero(component != np.bincount(component).argmax()):
-        likely = np.flatnonzero((component != component[i]) & (one_block | (own != own[i])))
+    outside = component != np.bincount(component).argmax()
+    later = np.arange(len(rows))
+    links = []
+    for i in np.flatnonzero(outside):
+        likely = np.flatnonzero((component != component[i]) & (one_block | (own != own[i])) & (~outside | (later > i)))
         for part in (short, whole):
             likely = likely[(part[likely] == part[i]).sum(axis=1) >= least_agreement(part.shape[1], similarity)]
-        left.append(np.full(len(likely), i))
-        right.append(likely)
-    return pa.table({end: rows["node"].take(pa.array(np.concatenate(found))) for end, found in (("x", left), ("y", right))})
+        for j in likely[~(earlier[likely] == earlier[i]).any(axis=1)]:
+            if component[j] != component[i] and jaccard(units[i], units[j]) >= similarity:
+                component[component == component[j]] = component[i]
+                links.append((i, j))
+    ends = np.array(links, int).reshape(-1, 2)
+    return pa.table({end: rows["node"].take(pa.array(ends[:, k])) for k, end in enumerate("ab")})
 
 
 def linked_texts(texts: DataFrame, similarity: float) -> DataFrame:
@@ -205,8 +223,8 @@ def linked_texts(texts: DataFrame, similarity: float) -> DataFrame:
     compared with two leaders: the one that meets most others in all its
     buckets, which is the likely original of a group, and one drawn by lot.
     That connects most groups.  In buckets whose texts are not yet all
-    connected, every text is then held against all those of other components,
-    and the pairs whose signatures agree are compared.
+    connected, every text is then held against all those of other components.
+    That happens within tasks, which return only the links that connect these.
     """
     bands = texts.select("node", F.explode(text_bands(F.col("text"))).alias("band")).distinct()
     bands = saved(bands, "duplicate-bands")
@@ -217,13 +235,8 @@ def linked_texts(texts: DataFrame, similarity: float) -> DataFrame:
     compared = texts.join(met.select("node"), "node", "left_semi").dropDuplicates(["node"])
     compared = saved(compared, "duplicate-texts")
 
-    def connect(labels: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The labels after the similar ones of ``pairs`` are linked."""
-        pairs = saved(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "duplicate-pairs")
-        both = pairs
-        for end, other in ("ab", "ba"):
-            both = spread_join(both, compared.withColumnsRenamed({"node": end, "text": f"text_{end}"}), end, other)
-        links = both.where(text_similarity(F.col("text_a"), F.col("text_b")) >= similarity)
+    def connect(labels: DataFrame, links: DataFrame) -> DataFrame:
+        """The labels after the texts ``a`` and ``b`` of each link are connected."""
         for end in "ab":
             links = links.join(labels.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}")), end)
         joined = connected_components(links.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
@@ -234,18 +247,24 @@ def linked_texts(texts: DataFrame, similarity: float) -> DataFrame:
     central, drawn = (F.min(F.struct(order.alias("order"), "node"))["node"] for order in (-F.col("met"), F.xxhash64("node")))
     leaders = buckets.groupBy("band").agg(F.array(central, drawn).alias("leaders")).select("band", F.explode("leaders").alias("y"))
     alone = met.select("node", F.col("node").alias("component"))
-    labels = connect(alone, buckets.select("band", F.col("node").alias("x")).join(leaders, "band").where("x != y"))
+    pairs = buckets.select("band", F.col("node").alias("x")).join(leaders, "band").where("x != y")
+    pairs = saved(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "duplicate-pairs")
+    for end, other in ("ab", "ba"):
+        pairs = spread_join(pairs, compared.withColumnsRenamed({"node": end, "text": f"text_{end}"}), end, other)
+    labels = connect(alone, pairs.where(text_similarity(F.col("text_a"), F.col("text_b")) >= similarity))
 
     members = buckets.join(labels, "node")
     open_buckets = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     left = members.where("size > 2").join(open_buckets.select("band"), "band")
-    signatures = compared.join(left.select("node").distinct(), "node", "left_semi").select("node", text_coordinates(F.col("text")).alias("coordinates"))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    left = left.join(signatures, "node").withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-    left = left.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "component", "coordinates")
-    likely = left.groupBy("band", "low", "high").applyInArrow(lambda rows: likely_pairs(rows, similarity), "x binary, y binary")
-    return connect(labels, likely)
+    details = compared.join(left.select("node").distinct(), "node", "left_semi").select("node", text_details(F.col("text")).alias("d"))
+    details = saved(details.select("node", "d.*"), "duplicate-details")
+    weights = left.join(details.select("node", (F.length("units") / 8).alias("shingles")), "node").groupBy("band").agg(F.sum("shingles").alias("weight"))
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("weight") / BLOCK_SHINGLES)).cast("int")
+    left = left.join(weights, "band").withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    left = left.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(details, "node").select(
+        "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "component", "coordinates", "bands", "units")
+    links = left.groupBy("band", "low", "high").applyInArrow(lambda rows: links_between(rows, similarity), "a binary, b binary")
+    return connect(labels, saved(links, "duplicate-links"))
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
