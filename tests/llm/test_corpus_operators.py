@@ -6,6 +6,7 @@ All texts, pages and urls here are made up for the tests.
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -188,6 +189,13 @@ def test_equal_ends_beyond_a_changed_word_belong_to_the_overlap(spark):
         assert (length, same) == (max(stretches, default=0), equal[start:start + length].sum())
 
 
+def test_overlaps_with_benchmark_items_are_computed_once(spark):
+    bench = spark.createDataFrame([(1, prose(1, 20))], "item_id bigint, text string")
+    marked = decontamination.mark_contamination(spark, documents(spark, [(1, prose(1, 30))]), bench)
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"ArrowEvalPython \[overlap\(", plan)) == 1
+
+
 def test_pieces_match_the_library_and_restore_the_text():
     import sentencepiece
 
@@ -198,6 +206,26 @@ def test_pieces_match_the_library_and_restore_the_text():
         assert ours.decode(ours.encode(text)) == text
 
 
+def test_remembered_words_take_little_memory():
+    transducer = pieces.PieceTransducer(pieces.read_model(os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model"))
+    rng = random.Random(5)
+    text = " ".join("".join(rng.choices("abdefgiklmnorstuv", k=9)) for _ in range(40_000))
+    tracemalloc.start()
+    transducer.encode(text)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 16e6
+
+
+def test_only_the_latest_results_are_remembered():
+    asked = []
+    squares = pieces.Recent(lambda n: asked.append(n) or n * n, 10)
+    for n in [*range(100), *range(90, 100), 0]:
+        assert squares[n] == n * n
+        assert len(squares) + len(squares.older) <= 20
+    assert asked == [*range(100), 0]
+
+
 def test_language_model_matches_its_definition(spark):
     docs = documents(spark, [(i, prose(i, 40)) for i in range(30)] + ODD)
     learn = F.coalesce(F.col("doc_id") < 20, F.lit(False))

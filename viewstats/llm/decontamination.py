@@ -130,10 +130,10 @@ def cut_words(text: Column, places: Column) -> Column:
 
 
 def overlaps(beside: Column, words: Column, shift: Column, min_words: int, similarity: float) -> Column:
-    """The overlap of an item with the text beside it: struct(equal, before, words), where ``before`` is minus its start; null if it is too short."""
+    """The overlap of an item with the text beside it: struct(equal, before, words), where ``before`` is minus its start, as an array that is empty if it is too short."""
 
-    @F.pandas_udf("struct<equal:int,before:int,words:int>")
-    def overlap(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("array<struct<equal:int,before:int,words:int>>")
+    def overlap(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for rows in batches:
             found = []
             for text, item, at in zip(*rows):
@@ -141,8 +141,8 @@ def overlaps(beside: Column, words: Column, shift: Column, min_words: int, simil
                 skipped = max(0, -at)
                 start, length, equal = best_overlap(text == item[skipped:skipped + len(text)], similarity)
                 enough = length >= min(min_words, len(item) * similarity)
-                found.append((equal, -(max(0, at) + start), length) if enough else (0, 0, 0))
-            yield pd.DataFrame(found, columns=["equal", "before", "words"])
+                found.append([{"equal": equal, "before": -(max(0, at) + start), "words": length}] if enough else [])
+            yield pd.Series(found, dtype=object)
 
     return overlap(beside, words, shift)
 
@@ -178,8 +178,9 @@ def mark_contamination(spark: SparkSession, documents: DataFrame, benchmark: Dat
     beside = rows.select("number", F.col("row.text").alias("text"), "hits").where(hit).join(places, "number")
     beside = beside.select("number", F.explode(cut_words(F.col("text"), F.col("places"))).alias("cut")).select("number", "cut.*")
     compared = beside.join(broadcast_if_small(items.select("item", "item_id", "words"), broadcast_rows // 10), "item")
-    compared = compared.select("number", "item", "item_id", overlaps(F.col("beside"), F.col("words"), F.col("shift"), min_words, similarity).alias("found"))
-    best = compared.where("found.words > 0").groupBy("number", "item").agg(F.first("item_id").alias("item_id"), F.max("found").alias("found"))
+    # Exploded, not filtered: Spark would compute the overlaps once more for a filter.
+    found = F.explode(overlaps(F.col("beside"), F.col("words"), F.col("shift"), min_words, similarity))
+    best = compared.select("number", "item", "item_id", found.alias("found")).groupBy("number", "item").agg(F.first("item_id").alias("item_id"), F.max("found").alias("found"))
     match = F.struct("item_id", (-F.col("found.before")).alias("start"), "found.words", "found.equal")
     matches = best.groupBy("number").agg(F.sort_array(F.collect_list(match)).alias("matches"))
 

@@ -17,7 +17,8 @@ the text pair by pair arrives at.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,6 +33,24 @@ SPACE = "▁"
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
 
+class Recent(dict):
+    """What a function gave for its latest arguments: at least ``room`` of them, less than twice as many."""
+
+    def __init__(self, function: Callable, room: int):
+        super().__init__()
+        self.function, self.room, self.older = function, room, {}
+
+    def __missing__(self, argument):
+        value = self.older.get(argument)
+        if value is None:
+            value = self.function(argument)
+        if len(self) >= self.room:
+            self.older = dict(self)
+            self.clear()
+        self[argument] = value
+        return value
+
+
 class PieceTransducer:
     """The compiled vocabulary of one SentencePiece model."""
 
@@ -56,80 +75,123 @@ class PieceTransducer:
             for letter in piece:
                 state = state.setdefault(letter, {})
             state[""] = piece
+        # The next shorter piece with which a piece begins, at least its first letter.
+        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 1, -1) if p[:n] in self.ids), p[0]) for p in self.ids if len(p) > 1}
         # The text may be cut where no piece reaches across: before a run of
         # marks, and between letters and other signs if no piece mixes them.
         mixed = any(re.search(r"[^\W\d_][^\w▁]|[^\w▁][^\W\d_]", p) for p in self.ids)
         self.parts = re.compile(r"▁*[^▁]+|▁+" if mixed else r"▁*(?:[\w]+|[^\w▁]+)|▁+")
-        self.apart = lru_cache(1 << 17)(self.stay_apart)
-        self.cut = lru_cache(1 << 18)(self.shortest_path)
+        self.edges = Recent(self.merged_edges, 1 << 12)
+        self.apart = Recent(self.stay_apart, 1 << 15)
+        self.cut = Recent(self.shortest_path, 1 << 17)
 
     def normalise(self, text: str) -> str:
         text = text.replace(" ", SPACE)
         return SPACE + text if text and self.leading_space else text
 
-    def merged(self, text: str) -> list[str]:
-        """The pieces left when the best neighbours are merged until none can be."""
+    def merged_edges(self, piece: str) -> tuple[list, list]:
+        """The first and the last parts of ``piece`` while its best neighbours are merged until none can be.
+
+        Each part comes with the greatest weight merged before it grows, which
+        is infinite for the whole piece.  Both lists are empty if merging ends
+        with more than one part.
+        """
         weight = self.weights.get
-        parts = list(text)
+        parts = list(piece)
         joined = [weight(a + b, np.inf) for a, b in zip(parts, parts[1:])]
+        first, last, most_first, most_last = [], [], -np.inf, -np.inf
         while joined and (least := min(joined)) < np.inf:
             i = joined.index(least)
+            most_first, most_last = max(most_first, least), max(most_last, least)
+            if i == 0:
+                first.append((parts[0], most_first))
+                most_first = -np.inf
+            if i == len(joined) - 1:
+                last.append((parts[-1], most_last))
+                most_last = -np.inf
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
             del joined[i]
             if i:
                 joined[i - 1] = weight(parts[i - 1] + parts[i], np.inf)
             if i < len(joined):
                 joined[i] = weight(parts[i] + parts[i + 1], np.inf)
-        return parts
-
-    def stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the text of two pieces ends with just these two."""
-        return left + right not in self.ids and self.merged(left + right) == [left, right]
-
-    def arcs(self, text: str, start: int) -> list[str]:
-        """Pieces that the text offers from ``start`` on, the longest last; an unknown character stands alone."""
-        found = []
-        state = self.start
+        return ([*first, (piece, np.inf)], [*last, (piece, np.inf)]) if len(parts) == 1 else ([], [])
+
+    def stay_apart(self, pair: tuple[str, str]) -> bool:
+        """Whether merging the text of two pieces ends with just these two.
+
+        It does if at no time the parts on both sides of the border are the
+        best to merge; of equal ones the leftmost are merged first.
+        """
+        left, right = self.edges[pair[0]][1], self.edges[pair[1]][0]
+        if not left or not right:
+            return False
+        i = j = 0
+        while True:
+            (a, before), (b, after) = left[i], right[j]
+            across = self.weights.get(a + b, np.inf)
+            if across < before and across <= after:
+                return False
+            if before == after == np.inf:
+                return True
+            if before <= after:
+                i += 1
+            else:
+                j += 1
+
+    def longest_arc(self, text: str, start: int) -> str:
+        """The longest piece that the text offers from ``start`` on; an unknown character stands alone."""
+        state, found = self.start, text[start]
         for letter in text[start:start + self.longest]:
             state = state.get(letter)
             if state is None:
                 break
             if "" in state:
-                found.append(state[""])
-        return found if found and len(found[0]) == 1 else [text[start], *found]
+                found = state[""]
+        return found
 
-    def shortest_path(self, text: str) -> tuple[int, ...]:
-        """Piece numbers of the path of least weight through ``text``."""
+    def shortest_path(self, text: str) -> bytes:
+        """Piece numbers of the path of least weight through ``text``, of four bytes each."""
         path = self.finite_path(text) if self.merges else self.lightest_path(text)
-        return tuple(i for piece in path for i in ((self.ids[piece],) if piece in self.ids else self.as_bytes(piece)))
+        numbers = array("i")
+        for piece in path:
+            if piece in self.ids:
+                numbers.append(self.ids[piece])
+            else:
+                numbers.extend(self.as_bytes(piece))
+        return numbers.tobytes()
 
     def finite_path(self, text: str) -> list[str]:
         """The one path on which no merge would join two neighbours; dead ends are left once and for all."""
+        apart, shorter = self.apart, self.shorter
         path: list[str] = []
-        at, dead = 0, set()
-        options = [self.arcs(text, 0)]
-        while at < len(text):
-            if not options[-1]:
-                options.pop()
-                dead.add((at, path[-1]))
-                at -= len(path.pop())
+        at, last, dead = 0, None, set()
+        piece = self.longest_arc(text, 0)
+        while True:
+            if (last is None or apart[last, piece]) and not (dead and (at, piece) in dead):
+                path.append(piece)
+                at += len(piece)
+                if at == len(text):
+                    return path
+                last, piece = piece, self.longest_arc(text, at)
                 continue
-            piece = options[-1].pop()
-            if path and not self.apart(path[-1], piece) or (at + len(piece), piece) in dead:
-                continue
-            path.append(piece)
-            at += len(piece)
-            options.append(self.arcs(text, at) if at < len(text) else [])
-        return path
+            piece = shorter.get(piece)
+            while piece is None:
+                piece = path.pop()
+                at -= len(piece)
+                dead.add((at, piece))
+                last, piece = path[-1] if path else None, shorter.get(piece)
 
     def lightest_path(self, text: str) -> list[str]:
         """The path of least summed weight; unknown characters weigh more than any piece."""
         unknown = max(self.weights.values(), default=0.0) + 10
         best: list[tuple[float, int]] = [(0.0, 0)] + [(np.inf, 0)] * len(text)
         for start in range(len(text)):
-            for piece in self.arcs(text, start):
+            piece = self.longest_arc(text, start)
+            while piece:
                 end = start + len(piece)
                 best[end] = min(best[end], (best[start][0] + self.weights.get(piece, unknown), start))
+                piece = self.shorter.get(piece)
         path, end = [], len(text)
         while end:
             path.append(text[best[end][1]:end])
@@ -141,11 +203,13 @@ class PieceTransducer:
             return [self.unknown]
         return [self.bytes[b] for b in character.encode("utf-8", "replace")]
 
+    def numbers(self, text: str | None) -> np.ndarray:
+        """The text's piece numbers."""
+        parts = self.parts.findall(self.normalise(text or ""))
+        return np.frombuffer(b"".join(map(self.cut.__getitem__, parts)), np.int32)
+
     def encode(self, text: str | None) -> list[int]:
-        ids: list[int] = []
-        for part in self.parts.findall(self.normalise(text or "")):
-            ids += self.cut(part)
-        return ids
+        return self.numbers(text).tolist()
 
     def decode(self, ids) -> str:
         """The text of the pieces; bytes that form no character become U+FFFD."""
@@ -179,9 +243,9 @@ def encode_text(spark: SparkSession, model: bytes, text: Column) -> Column:
         transducer = compiled(shared.value)
         for texts in batches:
             for some in in_pieces(texts):
-                ids = [transducer.encode(t) for t in some]
-                restored = [transducer.decode(i) == (t or "") for i, t in zip(ids, some)]
-                yield pd.DataFrame({"pieces": pd.Series([np.array(i, np.int32) for i in ids], dtype=object), "restored": restored})
+                ids = [transducer.numbers(t) for t in some]
+                restored = [transducer.decode(i.tolist()) == (t or "") for i, t in zip(ids, some)]
+                yield pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "restored": restored})
 
     return encode(text)
 
