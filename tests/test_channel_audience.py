@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from viewstats import session
 from viewstats.operators import audience, channel_audience, device_use, programmes
 from viewstats.plans import date_ranges
@@ -78,14 +80,43 @@ def test_purchases_take_the_latest_tune_however_old(spark):
     assert {r.channel_id: r.channel_name for r in got}["3"] is None
 
 
-def test_paths_equal_a_plain_loop(spark):
-    tunes = made_up_tunes(seed=4)
-    having = defaultdict(set)
+def channel_steps(tunes):
+    """The channels of each device in order, repeats in a row as one."""
+    steps = defaultdict(list)
     for device, events in by_device(tunes).items():
-        steps = []
         for _, _, channel in events:
-            if channel is not None and steps[-1:] != [channel]:
-                steps.append(channel)
+            if channel is not None and steps[device][-1:] != [channel]:
+                steps[device].append(channel)
+    return steps
+
+
+@pytest.mark.parametrize("at_once", [0, 100, 20_000])
+def test_steps_know_the_next_channel_of_busy_and_quiet_devices(spark, monkeypatch, at_once):
+    monkeypatch.setattr(channel_audience, "TUNES_AT_ONCE", at_once)
+    tunes = made_up_tunes(seed=8) + [(900, START, None, "1"), (901, START, "", "2"), (902, START, "", "2"), (903, START + HOUR, "", "2")]
+    got = channel_audience._channel_steps(tune_frame(spark, tunes + tunes[:50])).collect()
+    expected = {(device, place, *step) for device, steps in channel_steps([t for t in tunes if t[2] is not None]).items()
+                for place, step in enumerate(zip(steps, steps[1:] + [None]), 1)}
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
+
+
+def test_tunes_of_quiet_devices_need_no_summary_per_hour(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(channel_audience, "staged", lambda df, job: kept.setdefault(job, session.staged(df, job)))
+    channel_audience._channel_steps(tune_frame(spark, made_up_tunes(seed=8))).collect()
+    assert kept["channel-hours"].isEmpty()
+    monkeypatch.setattr(channel_audience, "TUNES_AT_ONCE", 100)
+    kept.clear()
+    channel_audience._channel_steps(tune_frame(spark, made_up_tunes(seed=8))).collect()
+    assert {r.device_id for r in kept["channel-hours"].collect()} == {"busy"}
+
+
+@pytest.mark.parametrize("at_once", [100, 20_000])
+def test_paths_equal_a_plain_loop(spark, monkeypatch, at_once):
+    monkeypatch.setattr(channel_audience, "TUNES_AT_ONCE", at_once)
+    tunes = made_up_tunes(seed=4)
+    having = defaultdict(set)
+    for device, steps in channel_steps(tunes).items():
         for i in range(len(steps)):
             for j in range(i + 2, min(i + 30, len(steps)) + 1):
                 having[tuple(steps[i:j])].add(device)

frequent_channel_paths: quiet devices are put in order at once

Symptom: finding channel paths shuffled nine times the size of the tune log, and shuffle grew faster than the log (2.9 to 46.2 MB for ten times the rows at small sizes).
Evidence: tunes were ordered within hours for every device, though most send less than one tune an hour, so a summary nearly as long as the log was sorted and joined back. The first pairs of channels then came from joining all steps with themselves.
Fix: only devices with over 20,000 tunes are split by the hour. The next channel is read while the tunes are in order, so the join of all steps is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1141 -> 779 s, shuffle 4.97 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.07 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 5787 -> 3633 s, shuffle 29.94 -> 14.65 GB, spill 2.29 -> 1.52 GB, read 10.37 -> 6.62 GB, longest task 57 -> 50 s, peak JVM execution memory of a task 919 -> 910 MB; with hot keys, at 1 GB of input CPU 1201 -> 820 s, shuffle 4.62 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.12 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -22,10 +22,12 @@ from ..functions.times import (
     hour_number,
     local_date_text,
 )
-from ..session import broadcast_if_small, dealt, staged
+from ..session import ROWS_PER_TASK, broadcast_if_small, dealt, staged
 from .events import dedupe_events
 
 LONGEST_VIEW_HOURS = 2
+# Tunes of one device that are sorted together, see ``_channel_steps``.
+TUNES_AT_ONCE = ROWS_PER_TASK // 25
 
 
 def _timed_tunes(tunes: DataFrame) -> DataFrame:
@@ -167,21 +169,33 @@ def channel_audience_shifts(tunes: DataFrame, channels: DataFrame) -> DataFrame:
 
 
 def _channel_steps(tunes: DataFrame) -> DataFrame:
-    """The channels of each device in order, repeats in a row as one: ``device_id``, ``place`` (from 1, without gaps), ``channel_id``."""
-    events = _timed_tunes(tunes).where(F.col("channel_id").isNotNull())
-    in_hour = Window.partitionBy("device_id", "hour").orderBy("at")
-    moved = ~F.lag("channel_id").over(in_hour).eqNullSafe(F.col("channel_id"))
-    runs = events.withColumn("moved", moved).where("moved").withColumn("nth", F.row_number().over(in_hour))
-    runs = staged(runs.select("device_id", "hour", "channel_id", "nth"), "channel-runs")
-    hours = runs.groupBy("device_id", "hour").agg(
-        F.count(F.lit(1)).alias("runs"), F.min_by("channel_id", "nth").alias("first"), F.max_by("channel_id", "nth").alias("last"))
+    """The channels of each device in order, repeats in a row as one: ``device_id``, ``place`` (from 1, without gaps),
+    ``channel_id`` and ``next``, the channel after it (null at the end).
+
+    Tunes of a device are put in order at once.  Only those of a very busy one
+    are ordered within its hours, and a summary per hour links these."""
+    busy = tunes.groupBy("device_id").agg(F.count(F.lit(1)).alias("tunes")).where(F.col("tunes") > TUNES_AT_ONCE)
+    # At most one device for each TUNES_AT_ONCE rows of the log, so the list stays small.
+    events = _timed_tunes(tunes).where(F.col("channel_id").isNotNull()).join(F.broadcast(busy), "device_id", "left")
+    events = events.select("device_id", F.when(F.col("tunes").isNotNull(), F.col("hour")).alias("hour"), "channel_id", "at.*")
+
+    together = Window.partitionBy("device_id", "hour").orderBy("ms", "event_id")
+    moved = ~F.lag("channel_id").over(together).eqNullSafe(F.col("channel_id"))
+    runs = events.withColumn("moved", moved).where("moved").select(
+        "device_id", "hour", "channel_id", F.row_number().over(together).alias("nth"), F.lead("channel_id").over(together).alias("next"))
+    runs = staged(runs, "channel-runs")
+
+    hours = runs.where("hour IS NOT NULL").groupBy("device_id", "hour").agg(
+        F.count(F.lit(1)).alias("runs"), F.min_by("channel_id", "nth").alias("first"), F.min_by("next", "nth").alias("second"),
+        F.max_by("channel_id", "nth").alias("last"))
     by_device = Window.partitionBy("device_id").orderBy("hour")
     same = F.coalesce((F.lag("last").over(by_device) == F.col("first")).cast("int"), F.lit(0))
-    hours = hours.withColumn("same", same)
+    hours = hours.withColumn("same", same).where("runs > same")
     before = F.sum(F.col("runs") - F.col("same")).over(by_device) - F.col("runs")
-    hours = hours.select("device_id", "hour", "same", before.alias("before"))
-    return runs.join(hours, ["device_id", "hour"]).where("nth > same").select(
-        "device_id", (F.col("before") + F.col("nth")).alias("place"), "channel_id")
+    after = F.lead(F.when(F.col("same") == 1, F.col("second")).otherwise(F.col("first"))).over(by_device)
+    hours = staged(hours.select("device_id", "hour", "same", before.alias("before"), after.alias("after")), "channel-hours")
+    return runs.join(broadcast_if_small(hours), ["device_id", "hour"], "left").where("hour IS NULL OR nth > same").select(
+        "device_id", (F.coalesce("before", F.lit(0)) + F.col("nth")).alias("place"), "channel_id", F.coalesce("next", "after").alias("next"))
 
 
 def frequent_channel_paths(tunes: DataFrame, least_percent: int = 5, least_devices: int = 2) -> DataFrame:
@@ -196,16 +210,16 @@ def frequent_channel_paths(tunes: DataFrame, least_percent: int = 5, least_devic
     last round's frequent paths."""
     steps = staged(_channel_steps(tunes), "channel-steps")
     needed = max(-(-steps.select("device_id").distinct().count() * least_percent // 100), least_devices)
-    places = steps.select("device_id", "place", F.array("channel_id").alias("path"))
+    paths = steps.where("next IS NOT NULL").select("device_id", "place", F.array("channel_id", "next").alias("path"))
     found = None
     while True:
-        following = places.select("device_id", (F.col("place") - 1).alias("place"), F.element_at("path", -1).alias("next"))
-        longer = places.join(following, ["device_id", "place"]).select(
-            "device_id", "place", F.concat("path", F.array("next")).alias("path"))
-        longer = staged(longer, "channel-paths")
-        devices = longer.select("path", "device_id").distinct().groupBy("path").agg(F.count(F.lit(1)).alias("devices"))
+        devices = paths.select("path", "device_id").distinct().groupBy("path").agg(F.count(F.lit(1)).alias("devices"))
         frequent = staged(devices.where(F.col("devices") >= needed), "frequent-paths")
         found = frequent if found is None else found.unionByName(frequent)
         if frequent.isEmpty():
             return found
-        places = longer.join(broadcast_if_small(frequent.select("path")), "path", "left_semi")
+        places = paths.join(broadcast_if_small(frequent.select("path")), "path", "left_semi")
+        following = places.select("device_id", (F.col("place") - 1).alias("place"), F.element_at("path", -1).alias("next"))
+        longer = places.join(following, ["device_id", "place"]).select(
+            "device_id", "place", F.concat("path", F.array("next")).alias("path"))
+        paths = staged(longer, "channel-paths")
