@@ -80,6 +80,28 @@ def test_purchases_take_the_latest_tune_however_old(spark):
     assert {r.channel_id: r.channel_name for r in got}["3"] is None
 
 
+def test_recent_tunes_are_found_in_one_pass(spark, tmp_path):
+    tunes = made_up_tunes(seed=9) + [(900, START + 24 * HOUR - 1, "late", "1"), (901, START + 24 * HOUR - 1, "late", "2"), (902, START, None, "3")]
+    rng = random.Random(10)
+    asked = [(i, rng.choice(["busy", "d1", "d2", "none", "", None]), START + rng.randrange(4 * 48) * HOUR // 2) for i in range(400)]
+    asked += [(401, "late", START + 25 * HOUR), (402, "late", START + 26 * HOUR - 1), (403, "late", START + 26 * HOUR), (404, "busy", None),
+              (405, None, None), (406, "busy", 2**63 - 1), (407, "busy", -(2**63)), (401, "late", START + 25 * HOUR)]
+    events, expected = by_device([tune for tune in tunes if tune[2] is not None and tune[3] is not None]), []
+    for i, device, ms in asked:
+        recent = [e for e in events.get(device, []) if ms is not None and ms - 2 * HOUR <= e[0] <= ms]
+        expected.append((i, device, ms, recent[-1] if recent else None))
+    spark.createDataFrame(tunes, "event_id bigint, ms bigint, device_id string, channel_id string").where("channel_id IS NOT NULL").write.parquet(
+        str(tmp_path / "tunes"))
+    spark.createDataFrame(asked, "id bigint, device_id string, ms bigint").selectExpr("device_id", "ms", "struct(id) AS row").write.parquet(
+        str(tmp_path / "asked"))
+    found = channel_audience.with_latest_tune(
+        spark.read.parquet(str(tmp_path / "asked")), spark.read.parquet(str(tmp_path / "tunes")), longest_ms=2 * HOUR)
+    got = [(r.row.id, r.device_id, r.ms, tuple(r.tune) if r.tune else None) for r in found.collect()]
+    assert sorted(map(str, got)) == sorted(map(str, expected))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 2 and "Join" not in plan
+
+
 def channel_steps(tunes):
     """The channels of each device in order, repeats in a row as one."""
     steps = defaultdict(list)

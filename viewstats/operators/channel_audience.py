stream_watch_channels: viewings meet their tunes in one pass

Symptom: each batch of the stream read the known events five times and shuffled them five times.
Evidence: first copies of all events were written to files and read back for the tunes, for the viewings, for a summary of each device's hours, and for viewings without a device or time; the summary was then joined to the events again.
Fix: a tune counts for two hours only, so viewings are ordered together with the tunes of their day and those shortly before it. The summary, its join, the extra files and the separate pass over viewings without a device or time are gone. Purchases, which take a tune of any age, are matched as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1317 -> 900 s, shuffle 4.80 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.06 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 5643 -> 3624 s, shuffle 29.81 -> 16.38 GB, spill 0.00 -> 0.00 GB, read 25.03 -> 12.94 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 1210 -> 804 s, shuffle 4.48 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.04 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -3,8 +3,8 @@
 Input columns of the tune log: ``event_id``, ``event_time``, ``device_id``,
 ``channel_id`` and ``arrived_at``.  Device and channel ids compare as exact
 text, ``''`` included.  One box may send a large share of all events, so no
-step sorts a whole device: events are ordered within (device, hour), and only
-one summary per hour meets the device's other hours.
+step sorts all events of such a device at once: they are ordered within its
+hours or days, and at most one summary per hour meets its other hours.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from ..functions.numbers import amount_sums, sum_amount_sums, total_amount
 from ..functions.times import (
+    DAY_MS,
     HOUR_MS,
     LOCAL_OFFSET_MS,
     compact_local_to_epoch_ms,
@@ -74,7 +75,7 @@ def channel_audience_by_hour(tunes: DataFrame, channels: DataFrame) -> DataFrame
         "channel_id", "hour", "channel_name", "viewing_ms", "devices", share.alias("share"))
 
 
-def with_latest_tune(rows: DataFrame, tunes: DataFrame) -> DataFrame:
+def with_latest_tune(rows: DataFrame, tunes: DataFrame, longest_ms: int | None = None) -> DataFrame:
     """``rows`` (``device_id``, ``ms`` and a struct ``row``) with ``tune``, the device's latest tune at or before ``ms``.
 
     ``tunes`` has ``device_id``, ``ms``, ``event_id`` and ``channel_id``, and
@@ -82,7 +83,13 @@ def with_latest_tune(rows: DataFrame, tunes: DataFrame) -> DataFrame:
     the highest ``event_id``.  Rows and tunes without a device or time are left out.
 
     Rows look for a tune within their own hour first, then take the last one
-    of the device's earlier hours."""
+    of the device's earlier hours.
+
+    With ``longest_ms`` only tunes at most that old count, and all rows stay,
+    ``tune`` being null for those without a device or time.  This needs one
+    pass: rows meet the tunes of their day and those shortly before it."""
+    if longest_ms is not None:
+        return _with_recent_tune(rows, tunes, longest_ms)
     known = F.col("device_id").isNotNull() & F.col("ms").isNotNull()
     hour = hour_number("ms").alias("hour")
     events = tunes.where(known).select("device_id", hour, "ms", F.struct("ms", "event_id", "channel_id").alias("tune")).unionByName(
@@ -96,6 +103,25 @@ def with_latest_tune(rows: DataFrame, tunes: DataFrame) -> DataFrame:
     return latest.join(before, ["device_id", "hour"]).select("device_id", "ms", "row", F.coalesce("latest", "before").alias("tune"))
 
 
+def _with_recent_tune(rows: DataFrame, tunes: DataFrame, longest_ms: int) -> DataFrame:
+    def day(ms: Column) -> Column:
+        return F.floor(ms / DAY_MS)
+
+    ms = F.col("ms")
+    # A tune also counts on a later day that starts before it is too old.
+    days = F.explode(F.sequence(day(ms), day(ms + longest_ms)))
+    recent = tunes.where("device_id IS NOT NULL AND ms IS NOT NULL").select(
+        "device_id", days.alias("day"), "ms", F.struct("ms", "event_id", "channel_id").alias("tune"))
+    # Rows without a device or time meet no tune; they are spread over all tasks.
+    unknown = F.col("device_id").isNull() | ms.isNull()
+    asking = rows.select("device_id", F.when(unknown, F.xxhash64("row")).otherwise(day(ms)).alias("day"), "ms", "row")
+
+    so_far = Window.partitionBy("device_id", "day").orderBy("ms").rangeBetween(Window.unboundedPreceding, 0)
+    latest = recent.unionByName(asking, allowMissingColumns=True).withColumn("latest", F.max("tune").over(so_far))
+    tune = F.when(ms - F.col("latest.ms") <= longest_ms, F.col("latest"))
+    return latest.where(F.col("row").isNotNull()).select("device_id", "ms", "row", tune.alias("tune"))
+
+
 def purchases_by_last_channel(purchases: DataFrame, tunes: DataFrame, channels: DataFrame) -> DataFrame:
     """``(channel_id, channel_name, purchases, devices, total_amount)`` by the channel a buying device was last tuned to.
 

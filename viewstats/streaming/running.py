@@ -31,7 +31,7 @@ from ..operators.events import dedupe_events
 from ..operators.purchases import daily_partials
 from ..plans.incremental import LandedFileLoader
 from ..plans.reports import rank_named_channels
-from ..session import broadcast_if_small, staged
+from ..session import broadcast_if_small
 from ..sources import tables as t
 from ..sources.landed import landed_text_stream, numbered_lines
 
@@ -259,15 +259,11 @@ def stream_watch_channels(
     It is the device's latest tune at or before the start, if at most
     ``longest_ms`` old.  A late tune corrects viewings that were matched before."""
 
-    def match(known: DataFrame) -> DataFrame:
-        events = staged(known.select("log", "event_id", "device_id", "ms", "item"), "first-copies")
+    def match(events: DataFrame) -> DataFrame:
         tunes = events.where("log = 'tune' AND item IS NOT NULL").select("device_id", "ms", "event_id", F.col("item").alias("channel_id"))
         viewings = events.where("log = 'watch'").select("event_id", "device_id", F.col("item").alias("program_id"), "ms")
-        found = with_latest_tune(viewings.select("device_id", "ms", F.struct("event_id", "program_id").alias("row")), tunes)
-        tune = F.when(F.col("ms") - F.col("tune.ms") <= longest_ms, F.col("tune"))
-        matched = found.select("row.event_id", "device_id", "row.program_id", tune["channel_id"].alias("channel_id"), tune["event_id"].alias("tune_event_id"))
-        unknown = viewings.where("device_id IS NULL OR ms IS NULL").select("event_id", "device_id", "program_id")
-        return matched.unionByName(unknown, allowMissingColumns=True)
+        found = with_latest_tune(viewings.select("device_id", "ms", F.struct("event_id", "program_id").alias("row")), tunes, longest_ms)
+        return found.select("row.event_id", "device_id", "row.program_id", "tune.channel_id", F.col("tune.event_id").alias("tune_event_id"))
 
     schema = "event_id bigint, device_id string, program_id string, channel_id string, tune_event_id bigint"
     return _run_joined(spark, sources, state_dir, match, schema, max_files)
