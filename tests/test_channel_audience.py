@@ -80,6 +80,16 @@ def test_purchases_take_the_latest_tune_however_old(spark):
     assert {r.channel_id: r.channel_name for r in got}["3"] is None
 
 
+def test_time_texts_are_read_once(spark):
+    tunes = tune_frame(spark, [(1, START, "d", "1"), (2, START, None, "1"), (2, START, "d", "1")])
+    odd = tunes.selectExpr("event_id + 2 AS event_id", "'20130231000000000' AS event_time", "device_id", "channel_id", "arrived_at")
+    early = odd.selectExpr("1L AS event_id", "CAST(NULL AS STRING) AS event_time", "'early' AS device_id", "channel_id", "timestamp '2013-12-31' AS arrived_at")
+    assert channel_audience._timed_tunes(tunes.unionAll(odd).unionAll(early).where("event_id <> 2")).isEmpty()
+    timed = channel_audience._timed_tunes(tunes)
+    assert timed.where("at.event_id = 1").count() == 1
+    assert timed._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
 def test_recent_tunes_are_found_in_one_pass(spark, tmp_path):
     tunes = made_up_tunes(seed=9) + [(900, START + 24 * HOUR - 1, "late", "1"), (901, START + 24 * HOUR - 1, "late", "2"), (902, START, None, "3")]
     rng = random.Random(10)

frequent_channel_paths: the time text of a tune is read once

Symptom: reading time texts and dropping repeated tunes was the largest part of the work left in finding channel paths.
Evidence: the plan read each time text twice, once to leave out tunes without a valid time and once for the time itself, and the texts were shuffled to find repeated tunes.
Fix: texts become numbers before repeated tunes are dropped. Channel audiences by hour and purchases by last channel use the same step; their cost was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1141 -> 779 s, shuffle 4.97 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.07 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 5787 -> 3633 s, shuffle 29.94 -> 14.65 GB, spill 2.29 -> 1.52 GB, read 10.37 -> 6.62 GB, longest task 57 -> 50 s, peak JVM execution memory of a task 919 -> 910 MB; with hot keys, at 1 GB of input CPU 1201 -> 820 s, shuffle 4.62 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.12 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -35,7 +35,7 @@ def _timed_tunes(tunes: DataFrame) -> DataFrame:
     """Each tune event of a known device and time once: ``device_id``, ``hour``, ``channel_id``
     and ``at``, which orders the events of a device."""
     ms = compact_local_to_epoch_ms("event_time")
-    events = dedupe_events(tunes).select("device_id", "channel_id", "event_id", ms.alias("ms"))
+    events = dedupe_events(tunes.select("device_id", "channel_id", "event_id", "arrived_at", ms.alias("ms")))
     return events.where(F.col("device_id").isNotNull() & F.col("ms").isNotNull()).select(
         "device_id", hour_number("ms").alias("hour"), "channel_id", F.struct("ms", "event_id").alias("at")
     )
